@@ -50,14 +50,20 @@ def written_date(ts: str | Column = "event_timestamp") -> Column:
     return F.when(event_instant(c).isNotNull(), F.substring(c, 1, 10).try_cast("date"))
 
 
-def valid_amount(amount: str | Column = "total_amount") -> Column:
-    """True for a non-null, finite, positive amount.
+def amount_in_range(amount: str | Column = "total_amount") -> Column:
+    """Filter predicate for a positive finite amount; null for a null amount.
 
-    In Spark NaN compares greater than +Infinity, so ``< inf`` excludes both;
-    a null amount makes the comparison null, which filters treat as false.
+    In Spark NaN compares greater than +Infinity, so ``< inf`` excludes both.
+    Written as two plain comparisons so the Parquet scan can use them to
+    skip row groups; a filter drops the null result like false.
     """
     a = _col(amount)
-    return F.coalesce((a > 0) & (a < F.lit(POSITIVE_INFINITY)), F.lit(False))
+    return (a > 0) & (a < F.lit(POSITIVE_INFINITY))
+
+
+def valid_amount(amount: str | Column = "total_amount") -> Column:
+    """True for a non-null, finite, positive amount, false otherwise (never null)."""
+    return F.coalesce(amount_in_range(amount), F.lit(False))
 
 
 def is_valid_event(
@@ -66,11 +72,7 @@ def is_valid_event(
     amount: str | Column = "total_amount",
 ) -> Column:
     """A row curation keeps: a key, a readable instant and a positive finite amount."""
-    return (
-        _col(order_id).isNotNull()
-        & event_instant(ts).isNotNull()
-        & valid_amount(amount)
-    )
+    return _col(order_id).isNotNull() & event_instant(ts).isNotNull() & amount_in_range(amount)
 
 
 def invalid_reason(
@@ -103,16 +105,11 @@ def cents_sum(amount: str | Column = "total_amount") -> Column:
 
 # Precedence of events of one order: later instant first, then status,
 # amount, customer and the raw string, each descending with nulls last.
-# A struct compares field by field with null lowest, so the greatest struct
-# is exactly the first event in that precedence.
+# A struct of these fields compares field by field with null lowest, so its
+# maximum is also the first event in that precedence.
 PRECEDENCE_FIELDS = ("event_ts", "status", "total_amount", "customer_id", "event_timestamp")
 
 
-def precedence_struct(prefix: str = "") -> Column:
-    """The struct whose maximum is the winning event of an order."""
-    return F.struct(*[F.col(prefix + f).alias(f) for f in PRECEDENCE_FIELDS])
-
-
 def utc_hour_start(ts: str | Column) -> Column:
     """Start of the UTC hour holding an instant, independent of the session time zone."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(_col(ts)) / 3600) * 3600)

@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.latest import descending, first_per_key
+
 
 def customer_dimension_current(customers: DataFrame) -> DataFrame:
     """One row per ``customer_id``: its greatest (name, segment), null lowest.
 
-    A grouped ``max`` over a struct, combined map-side, so repeated or
-    conflicting rows can never multiply orders in a later join.
+    Reduced per id before any join (limited map-side, see ``first_per_key``),
+    so repeated or conflicting rows can never multiply orders.
     """
-    return (
-        customers.groupBy("customer_id")
-        .agg(F.max(F.struct("customer_name", "customer_segment")).alias("c"))
-        .select("customer_id", "c.customer_name", "c.customer_segment")
+    return first_per_key(
+        customers.select("customer_id", "customer_name", "customer_segment"),
+        "customer_id",
+        descending(["customer_name", "customer_segment"]),
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.events import (
+    amount_in_range,
     event_instant,
     invalid_reason,
     is_valid_event,
@@ -41,7 +42,7 @@ def filter_valid_events(events: DataFrame) -> DataFrame:
 def valid_events_with_instant(events: DataFrame) -> DataFrame:
     """Valid events with their parsed ``event_ts``."""
     return parse_event_time(events).where(
-        F.col("order_id").isNotNull() & F.col("event_ts").isNotNull() & valid_amount("total_amount")
+        F.col("order_id").isNotNull() & F.col("event_ts").isNotNull() & amount_in_range("total_amount")
     )
 
 

@@ -1,33 +1,45 @@
 """Reduce the event log to the newest state of each order.
 
 The winner of an order is its greatest valid event by (instant, status,
-amount, customer, raw timestamp), each descending with nulls last.  The
-reduction is a ``max`` over a struct of those fields grouped by order id:
-an associative, commutative aggregate, so Spark combines map-side before the
-shuffle.  A hot order therefore reaches the exchange as one row per map
-task, not as all its events, and the same fold serves batch, incremental and
-streaming loads, which is what makes them agree.
+amount, customer, raw timestamp), each descending with nulls last: a total
+order, so exactly one row survives even on ties, and the result does not
+depend on arrival order or partitioning.  The same reduction serves batch,
+incremental and streaming loads, which is what makes them agree.
+
+``first_per_key`` keeps the first row per key with ``row_number() == 1``.
+Spark plans that as a partial ``WindowGroupLimit`` in every map task before
+the shuffle, so a hot key reaches the exchange as one row per task, not as
+all its rows, and the final sort only sees those survivors.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.events import PRECEDENCE_FIELDS, precedence_struct
+from tidemark.functions.events import PRECEDENCE_FIELDS
 from tidemark.operators.events import valid_events_with_instant
 
 WINNER_COLUMNS = ("order_id", "customer_id", "event_timestamp", "status", "total_amount", "event_ts")
 
 
+def descending(columns: Sequence[str]) -> list[Column]:
+    """Sort keys for "greatest first, nulls last" on each column."""
+    return [F.col(c).desc_nulls_last() for c in columns]
+
+
+def first_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The first row of each ``key`` group under ``order`` (a total order)."""
+    keys = [key] if isinstance(key, str) else list(key)
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+
+
 def winners(valid: DataFrame) -> DataFrame:
     """One row per order: its winning event among ``valid`` (which carries ``event_ts``)."""
-    return (
-        valid.groupBy("order_id")
-        .agg(F.max(precedence_struct()).alias("w"))
-        .select("order_id", *[F.col("w." + f).alias(f) for f in PRECEDENCE_FIELDS])
-        .select(*WINNER_COLUMNS)
-    )
+    return first_per_key(valid.select(*WINNER_COLUMNS), "order_id", descending(PRECEDENCE_FIELDS))
 
 
 def latest_order_state(events: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Parquet has no transactions and cannot be overwritten while the same plan
 reads it, so a merge returns a DataFrame that the caller writes to a new
-location.  The merge is the same ``max`` fold as curation, with current rows
-entering the fold as contenders: merging events in any number of batches
-gives the same table as one full refresh, and a replay changes nothing.
+location.  The merge is the same reduction as curation, with current rows
+entering it as contenders: merging events in any number of batches gives
+the same table as one full refresh, and a replay changes nothing.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.events import PRECEDENCE_FIELDS, event_instant, written_date
 from tidemark.operators.curate import shape_curated
 from tidemark.operators.events import valid_events_with_instant
-from tidemark.operators.latest import WINNER_COLUMNS
+from tidemark.operators.latest import WINNER_COLUMNS, descending, first_per_key
 from tidemark.schemas import CURATED_COLUMNS
 
 # Contender fields after the precedence fields: a current row outranks an
@@ -25,7 +25,7 @@ _CARRIED = ("held", "customer_name", "customer_segment", "order_date")
 
 
 def _contender(df: DataFrame, held: int) -> DataFrame:
-    fields = [F.col(f).alias(f) for f in PRECEDENCE_FIELDS] + [F.lit(held).alias("held")]
+    fields = ["order_id", *[F.col(f) for f in PRECEDENCE_FIELDS], F.lit(held).alias("held")]
     if held:
         fields += [F.col("customer_name"), F.col("customer_segment"), F.col("order_date")]
     else:
@@ -34,19 +34,14 @@ def _contender(df: DataFrame, held: int) -> DataFrame:
             F.lit(None).cast("string").alias("customer_segment"),
             F.lit(None).cast("date").alias("order_date"),
         ]
-    return df.select("order_id", F.struct(*fields).alias("c"))
+    return df.select(*fields)
 
 
 def _best_contenders(current: DataFrame, new_events: DataFrame) -> DataFrame:
     held = current.select(*CURATED_COLUMNS).withColumn("event_ts", event_instant("event_timestamp"))
     fresh = valid_events_with_instant(new_events.select(*WINNER_COLUMNS[:-1]))
-    return (
-        _contender(held, 1)
-        .unionByName(_contender(fresh, 0))
-        .groupBy("order_id")
-        .agg(F.max("c").alias("c"))
-        .select("order_id", "c.*")
-    )
+    contenders = _contender(held, 1).unionByName(_contender(fresh, 0))
+    return first_per_key(contenders, "order_id", descending(PRECEDENCE_FIELDS + _CARRIED))
 
 
 def upsert_orders(current: DataFrame, new_events: DataFrame, customers: DataFrame | None = None) -> DataFrame:
