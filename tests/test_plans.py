@@ -8,7 +8,8 @@ def test_flagship_is_a_partial_aggregate_and_a_bounded_top_k(spark, sf001):
     plan = plan_text(reports.top_customers_by_shipped_revenue(spark, sf001))
     assert "TakeOrderedAndProject" in plan
     assert plan.count("hashpartitioning(order_id") == 1
-    assert "partial_max(struct(event_ts" in plan
+    # One group limit runs in the map tasks before the shuffle, one after it.
+    assert plan.count("WindowGroupLimit (") == 2
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert "ReadSchema: struct<order_id:string,customer_id:string,event_timestamp:string,status:string,total_amount:double>" in plan
 
@@ -20,7 +21,9 @@ def test_per_segment_top_three_limits_before_the_shuffle(spark, sf001):
 
 def test_filters_reach_the_scan(spark, sf001):
     plan = plan_text(event_log.filter_valid_events(spark, sf001))
-    assert "PushedFilters: [IsNotNull(order_id), IsNotNull(event_timestamp), IsNotNull(total_amount)" in plan
+    pushed = next(line for line in plan.splitlines() if line.startswith("PushedFilters"))
+    for f in ("IsNotNull(order_id)", "GreaterThan(total_amount,0.0)", "LessThan(total_amount,Infinity)"):
+        assert f in pushed
 
 
 def test_no_job_uses_python_row_functions(spark, sf001):
