@@ -17,25 +17,30 @@ CREATED = "CREATED"
 def order_status_history(events: DataFrame) -> DataFrame:
     """One version per order and distinct valid instant, with its validity interval.
 
-    Versions are first reduced per (order, instant) with a map-side-combined
-    ``max``; the ``lead`` window then runs over one row per version, not per
-    raw event.  ``valid_to`` is the next instant (exclusive), null for the
-    current version.
+    One shuffle on ``order_id`` and one sort: rows are ordered by instant and
+    then by precedence, so the first row at each instant is that instant's
+    version (its predecessor has an earlier instant).  ``lead`` over the
+    versions, on the same partitioning and ordering, gives ``valid_to``, the
+    next instant (exclusive), null for the current version.
     """
-    at_instant = (
-        valid_events_with_instant(events)
-        .groupBy("order_id", "event_ts")
-        .agg(F.max(F.struct(*[F.col(f) for f in PRECEDENCE_FIELDS[1:]])).alias("v"))
+    valid = valid_events_with_instant(events).select(
+        "order_id", "customer_id", "event_timestamp", "status", "total_amount", "event_ts"
     )
-    w = Window.partitionBy("order_id").orderBy("event_ts")
-    return at_instant.select(
+    by_instant = Window.partitionBy("order_id").orderBy(
+        F.col("event_ts").asc(), *[F.col(f).desc_nulls_last() for f in PRECEDENCE_FIELDS[1:]]
+    )
+    heads = valid.withColumn("_prev_ts", F.lag("event_ts").over(by_instant)).where(
+        F.col("_prev_ts").isNull() | (F.col("_prev_ts") != F.col("event_ts"))
+    )
+    versions = Window.partitionBy("order_id").orderBy(F.col("event_ts").asc())
+    return heads.select(
         "order_id",
-        F.col("v.customer_id").alias("customer_id"),
-        F.col("v.event_timestamp").alias("event_timestamp"),
-        F.col("v.status").alias("status"),
-        F.col("v.total_amount").alias("total_amount"),
+        "customer_id",
+        "event_timestamp",
+        "status",
+        "total_amount",
         F.col("event_ts").alias("valid_from"),
-        F.lead("event_ts").over(w).alias("valid_to"),
+        F.lead("event_ts").over(versions).alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
@@ -110,20 +115,32 @@ def late_arriving_events(events: DataFrame) -> DataFrame:
 
 
 def landing_file_stats(events: DataFrame) -> DataFrame:
-    """Per landed file: landing time, rows, valid rows, distinct orders, event-time range."""
+    """Per landed file: landing time, rows, valid rows, distinct orders, event-time range.
+
+    Two aggregations, first per (file, order) and then per file, so the
+    distinct order count needs no row expansion and each shuffle carries
+    pre-reduced rows.
+    """
     parsed = parse_event_time(events).withColumn(
         "_valid",
         F.col("order_id").isNotNull() & F.col("event_ts").isNotNull() & valid_amount("total_amount"),
     )
     valid_ts = F.when(F.col("_valid"), F.col("event_ts"))
-    return parsed.groupBy("source_file").agg(
+    per_order = parsed.groupBy("source_file", "order_id").agg(
         F.min("ingested_at").alias("ingested_at"),
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("_valid"), 1)).alias("valid_rows"),
-        F.count_distinct("order_id").alias("distinct_orders"),
         F.min(valid_ts).alias("min_event_ts"),
         F.max(valid_ts).alias("max_event_ts"),
     )
+    return per_order.groupBy("source_file").agg(
+        F.min("ingested_at").alias("ingested_at"),
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.sum("valid_rows").cast("bigint").alias("valid_rows"),
+        F.count("order_id").alias("distinct_orders"),
+        F.min("min_event_ts").alias("min_event_ts"),
+        F.max("max_event_ts").alias("max_event_ts"),
+    )
 
 
 def latest_status(events: DataFrame) -> DataFrame:
