@@ -16,17 +16,17 @@ def project_curated(df: DataFrame) -> DataFrame:
     return df.select(*CURATED_COLUMNS)
 
 
-def shape_curated(latest: DataFrame, customers: DataFrame | None) -> DataFrame:
+def shape_curated(latest: DataFrame, customers: DataFrame | None, reduced: bool = False) -> DataFrame:
     """Winners to curated rows: add the written date and customer attributes."""
     dated = latest.withColumn("order_date", written_date("event_timestamp"))
-    return project_curated(enrich_with_customers(dated, customers))
+    return project_curated(enrich_with_customers(dated, customers, reduced))
 
 
 def curate_orders(events: DataFrame, customers: DataFrame | None = None) -> DataFrame:
     """Filter valid events, keep each order's winner, date it and enrich it.
 
-    One lazy plan: scan, filter, partial aggregate, shuffle on ``order_id``,
-    final aggregate, then the customer join.  The status of an order is only
+    One lazy plan: scan, filter, a group limit in each map task, one
+    shuffle on ``order_id``, the final pick, then the customer join.  The status of an order is only
     known after the reduction, so no status filter is ever moved before it.
     """
     return shape_curated(latest_order_state(events), customers)

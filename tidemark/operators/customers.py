@@ -21,7 +21,7 @@ def customer_dimension_current(customers: DataFrame) -> DataFrame:
     )
 
 
-def enrich_with_customers(orders: DataFrame, customers: DataFrame | None) -> DataFrame:
+def enrich_with_customers(orders: DataFrame, customers: DataFrame | None, reduced: bool = False) -> DataFrame:
     """Left-join orders to the current dimension, replacing name and segment.
 
     Every order row survives exactly once: the dimension is unique per id
@@ -29,13 +29,18 @@ def enrich_with_customers(orders: DataFrame, customers: DataFrame | None) -> Dat
     broadcasts the dimension only when its measured size is under the
     broadcast threshold; otherwise it sort-merge joins, and adaptive execution
     splits the partition of a customer that owns a large share of orders.
+
+    ``reduced=True`` says ``customers`` is already one row per id (for
+    example written once by ``customer_dimension_current`` before a loop of
+    merges), so it is joined as it is.
     """
     base = orders.drop("customer_name", "customer_segment")
     if customers is None:
         return base.withColumn("customer_name", F.lit(None).cast("string")).withColumn(
             "customer_segment", F.lit(None).cast("string")
         )
-    return base.join(customer_dimension_current(customers), "customer_id", "left")
+    dim = customers if reduced else customer_dimension_current(customers)
+    return base.join(dim.select("customer_id", "customer_name", "customer_segment"), "customer_id", "left")
 
 
 def duplicate_customer_keys(customers: DataFrame) -> DataFrame:

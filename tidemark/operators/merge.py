@@ -44,7 +44,12 @@ def _best_contenders(current: DataFrame, new_events: DataFrame) -> DataFrame:
     return first_per_key(contenders, "order_id", descending(PRECEDENCE_FIELDS + _CARRIED))
 
 
-def upsert_orders(current: DataFrame, new_events: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+def upsert_orders(
+    current: DataFrame,
+    new_events: DataFrame,
+    customers: DataFrame | None = None,
+    customers_reduced: bool = False,
+) -> DataFrame:
     """Merge new events into curated rows by ``order_id``.
 
     New orders are inserted; an existing order is replaced only when one of
@@ -52,11 +57,13 @@ def upsert_orders(current: DataFrame, new_events: DataFrame, customers: DataFram
     rebuilt from that event (customer attributes from the dimension, date as
     written).  A current row that wins or ties is kept unchanged, and
     repeated current rows of one order collapse to the best one.  Only
-    replaced or inserted rows go through the customer join.
+    replaced or inserted rows go through the customer join;
+    ``customers_reduced`` skips reducing a dimension that is already one row
+    per id.
     """
     best = _best_contenders(current, new_events)
     kept = best.where(F.col("held") == 1).select(*CURATED_COLUMNS)
-    replaced = shape_curated(best.where(F.col("held") == 0).select(*WINNER_COLUMNS), customers)
+    replaced = shape_curated(best.where(F.col("held") == 0).select(*WINNER_COLUMNS), customers, customers_reduced)
     return kept.unionByName(replaced)
 
 

@@ -123,3 +123,14 @@ def curated_partition_stats(curated: DataFrame) -> DataFrame:
             "total_amount",
         )
     )
+
+
+def cancellation_rate_by_segment(curated: DataFrame) -> DataFrame:
+    """Per customer segment: orders, cancelled orders and the cancelled share."""
+    per_segment = curated.groupBy("customer_segment").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count(F.when(F.col("status") == F.lit(CANCELLED), 1)).alias("cancelled_orders"),
+    )
+    return per_segment.withColumn(
+        "cancelled_share", (F.col("cancelled_orders") / F.col("orders")).cast("double")
+    )

@@ -15,6 +15,7 @@ from tidemark.functions.events import utc_date
 from tidemark.operators import events as E
 from tidemark.operators import merge as M
 from tidemark.operators.curate import curate_orders
+from tidemark.operators.customers import customer_dimension_current
 from tidemark.sources import curated_store as store
 from tidemark.sources import landed_json as J
 from tidemark.plans import inputs
@@ -105,12 +106,16 @@ def apply_daily_upserts(
     """
     configure(spark)
     staged = stage_by_landing_day(events, f"{root}/events")
+    dimension = None
+    if customers is not None:
+        customer_dimension_current(customers).write.mode("overwrite").parquet(f"{root}/customers")
+        dimension = spark.read.parquet(f"{root}/customers")
     current = start if start is not None else spark.createDataFrame([], CURATED_SCHEMA)
     last = f"{root}/empty"
     for day in landing_days(staged):
         last = f"{root}/day={day.isoformat()}"
         todays = staged.where(F.col(LANDING_DAY) == F.lit(day))
-        M.upsert_orders(current, todays, customers).write.mode("overwrite").parquet(last)
+        M.upsert_orders(current, todays, dimension, customers_reduced=True).write.mode("overwrite").parquet(last)
         current = spark.read.schema(CURATED_SCHEMA).parquet(last)
     if start is None and not landing_days(staged):
         current.write.mode("overwrite").parquet(last)

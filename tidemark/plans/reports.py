@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.operators import audit as A
 from tidemark.operators import curate as C
 from tidemark.operators import revenue as R
 from tidemark.operators import sketches as S
@@ -78,3 +79,18 @@ def approx_amount_percentiles_by_segment(spark: SparkSession, tables_dir: str) -
 
 def approx_heavy_hitter_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.approx_heavy_hitter_customers(inputs.events(spark, tables_dir))
+
+
+def cancellation_rate_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cancelled share of current orders per customer segment."""
+    return R.cancellation_rate_by_segment(_curated(spark, tables_dir))
+
+
+def curated_snapshot_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the stored curated snapshot disagrees with a fresh full refresh."""
+    return A.curated_snapshot_drift(inputs.curated(spark, tables_dir), _curated(spark, tables_dir))
+
+
+def order_amount_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose amount was edited between valid events."""
+    return A.order_amount_revisions(inputs.events(spark, tables_dir))

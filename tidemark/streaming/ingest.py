@@ -25,6 +25,7 @@ from pyspark.sql.types import (
 )
 
 from tidemark.functions.events import cents
+from tidemark.operators.customers import customer_dimension_current
 from tidemark.operators.events import valid_events_with_instant
 from tidemark.operators.latest import WINNER_COLUMNS, winners
 from tidemark.operators.merge import upsert_orders
@@ -60,16 +61,22 @@ def ingest_order_stream(
     the table is published, partitioned by ``order_date``, as a new version
     under ``output_root`` (see ``VersionedTable``); read the newest with
     ``curated_versions(spark, output_root).current()``.  The customer
-    dimension is reduced once per batch, so it must not change during a run
-    for the stream to equal a full refresh.
+    dimension is reduced once when the query starts and reused by every
+    batch, so it must not change during a run for the stream to equal a
+    full refresh.
     """
     configure(spark)
     table = curated_versions(spark, output_root)
     table.initialise()
+    dimension = None
+    if customers is not None:
+        dimension_path = f"{output_root.rstrip('/')}/_customers"
+        customer_dimension_current(customers).write.mode("overwrite").parquet(dimension_path)
+        dimension = spark.read.parquet(dimension_path)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         current = table.before(batch_id)
-        table.publish(upsert_orders(current, batch, customers), batch_id)
+        table.publish(upsert_orders(current, batch, dimension, customers_reduced=True), batch_id)
 
     return _start(events, fold, checkpoint, available_now, name)
 
