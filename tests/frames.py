@@ -2,7 +2,7 @@
 
 from tidemark.schemas import CUSTOMER_SCHEMA, EVENT_SCHEMA, LANDED_EVENT_SCHEMA
 
-# The sample order log of the original exercise: nine events of five orders.
+# A small made-up order log: nine events of five orders, and four customers.
 SAMPLE_EVENTS = [
     ("o-100", "c-001", "2024-05-01T09:00:00Z", "CREATED", 120.50),
     ("o-100", "c-001", "2024-05-01T12:30:00Z", "SHIPPED", 120.50),

@@ -1,4 +1,4 @@
-"""Curation on hand-built logs: the original sample and the edge cases."""
+"""Curation on hand-built logs: a small sample and the edge cases."""
 
 import datetime as dt
 
