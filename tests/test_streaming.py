@@ -91,3 +91,19 @@ def test_retried_batch_rewrites_its_own_version(spark, scratch):
     table.publish(base.limit(2), 1)
     assert table.before(1).count() == 3
     assert table.current().count() == 2
+
+
+def test_stream_into_catalog_table_equals_batch(spark, scratch):
+    from tidemark.sources.curated_store import create_curated_table
+
+    landing = f"{scratch}/landing"
+    table = "stream_target_" + scratch.rsplit("-", 1)[-1][:10]
+    create_curated_table(spark, f"{scratch}/empty", table)
+    cust = frames.customers(spark, frames.SAMPLE_CUSTOMERS + frames.EDGE_CUSTOMERS)
+    first, second = frames.SAMPLE_EVENTS[:8] + frames.EDGE_EVENTS[:5], frames.SAMPLE_EVENTS[8:] + frames.EDGE_EVENTS[5:]
+    for i, rows in enumerate((first, second, first)):
+        _land(spark, landing, rows, f"drop-{i}")
+        events = landed_event_stream(spark, f"{landing}/*", max_files_per_trigger=1, file_format="json")
+        I.ingest_into_catalog_table(spark, events, cust, table, f"{scratch}/versions", f"{scratch}/cp").awaitTermination()
+    expected = curate_orders(frames.events(spark, first + second), cust)
+    assert _rows(spark.table(table)) == _rows(expected)

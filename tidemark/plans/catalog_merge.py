@@ -53,6 +53,7 @@ def merge_into_catalog_table(
     new_events: DataFrame,
     customers: DataFrame | None,
     version_path: str,
+    customers_reduced: bool = False,
 ) -> list[dt.date]:
     """Upsert ``new_events`` into catalog ``table``, rewriting only touched dates.
 
@@ -77,7 +78,7 @@ def merge_into_catalog_table(
     touched = sorted(r[PARTITION_COLUMN] for r in dates.collect())
     if not touched:
         return []
-    merged = upsert_orders(touched_current, new_events, customers)
+    merged = upsert_orders(touched_current, new_events, customers, customers_reduced)
 
     in_touched = F.col(PARTITION_COLUMN).isin([F.lit(d) for d in touched])
     untouched_rows = current.where(in_touched).join(keys, "order_id", "left_anti")

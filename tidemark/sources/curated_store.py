@@ -96,6 +96,12 @@ def compact_curated(
     writer.parquet(path)
 
 
+def create_curated_table(spark: SparkSession, path: str, name: str) -> str:
+    """Create an empty partitioned curated catalog table whose files live under ``path``."""
+    write_curated(spark.createDataFrame([], CURATED_SCHEMA), path)
+    return register_curated_table(spark, path, name)
+
+
 def register_curated_table(spark: SparkSession, path: str, name: str) -> str:
     """Register ``path`` as a partitioned catalog table and discover its partitions.
 

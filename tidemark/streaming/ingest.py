@@ -29,6 +29,7 @@ from tidemark.operators.customers import customer_dimension_current
 from tidemark.operators.events import valid_events_with_instant
 from tidemark.operators.latest import WINNER_COLUMNS, winners
 from tidemark.operators.merge import upsert_orders
+from tidemark.plans.catalog_merge import merge_into_catalog_table
 from tidemark.schemas import CURATED_SCHEMA
 from tidemark.session import configure
 from tidemark.streaming.landing import VersionedTable
@@ -170,3 +171,38 @@ def stream_shipped_revenue_by_customer(
         revenue_table.publish(revenue, batch_id)
 
     return _start(events, fold, checkpoint, available_now, name)
+
+
+def ingest_into_catalog_table(
+    spark: SparkSession,
+    events: DataFrame,
+    customers: DataFrame | None,
+    table: str,
+    version_root: str,
+    checkpoint: str,
+    available_now: bool = True,
+    name: str | None = None,
+) -> StreamingQuery:
+    """Start a query that merges each micro-batch into partitioned catalog ``table``.
+
+    Each batch rewrites only the date partitions it touches, into
+    ``<version_root>/batch=<id>``, and repoints them (see
+    ``merge_into_catalog_table``), so the cost of a batch follows the dates
+    it changes rather than the size of the table.  The merge is idempotent:
+    a retried batch rewrites its own folder and leaves the same table.
+    ``table`` must exist (for example created empty with
+    ``create_curated_table``).
+    """
+    configure(spark)
+    dimension = None
+    if customers is not None:
+        dimension_path = f"{version_root.rstrip('/')}/_customers"
+        customer_dimension_current(customers).write.mode("overwrite").parquet(dimension_path)
+        dimension = spark.read.parquet(dimension_path)
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        merge_into_catalog_table(
+            spark, table, batch, dimension, f"{version_root.rstrip('/')}/batch={batch_id}", customers_reduced=True
+        )
+
+    return _start(events, fold, checkpoint, available_now, name)
