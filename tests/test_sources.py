@@ -92,3 +92,27 @@ def test_scan_prunes_partitions_and_columns(spark, scratch):
     plan = plan_text(df)
     assert "PartitionFilters: [isnotnull(order_date" in plan
     assert "ReadSchema: struct<order_id:string>" in plan
+
+
+def test_readers_of_landed_files_on_storage(spark, scratch):
+    # Made-up landed files: two JSON Lines drops (one line broken) and two
+    # customer array files, one of them with a stray comma.
+    lines = [
+        '{"order_id":"o-1","customer_id":"c-1","event_timestamp":"2024-01-01T00:00:00Z","status":"SHIPPED","total_amount":5.5}',
+        '{"order_id":"o-2","customer_id":"c-2","event_tim',
+        "",
+    ]
+    spark.createDataFrame([(t,) for t in lines], "value string").coalesce(1).write.text(f"{scratch}/events/a")
+    spark.createDataFrame([(lines[0].replace("o-1", "o-3"),)], "value string").write.text(f"{scratch}/events/b")
+    good = '[\n {"customer_id": "c-1", "customer_name": "Alder", "customer_segment": "SMB"}\n]'
+    bad = '[\n {"customer_id": "c-2"},\n]'
+    for name, text in (("good", good), ("bad", bad)):
+        spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(f"{scratch}/customers/{name}")
+
+    events = J.read_order_events(spark, f"{scratch}/events/*")
+    rows = sorted(((r.order_id, r.malformed) for r in events.collect()), key=repr)
+    assert rows == [("o-1", False), ("o-3", False), (None, True)]
+    assert all(r.source_file.startswith("file:") for r in events.collect())
+
+    customers = J.read_customers(spark, f"{scratch}/customers/*")
+    assert [tuple(r) for r in customers.collect()] == [("c-1", "Alder", "SMB")]
