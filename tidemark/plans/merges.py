@@ -47,10 +47,17 @@ def upsert_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def partitions_touched_by_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Date partitions a merge of the event log would change, before writing it."""
+    """Date partitions a merge of the event log would change, before writing it.
+
+    Only orders the merge can change are merged and compared, so the
+    comparison never shuffles the untouched bulk of the table.
+    """
     current = inputs.curated(spark, tables_dir)
-    merged = M.upsert_orders(current, inputs.events(spark, tables_dir), inputs.customers(spark, tables_dir))
-    return M.partitions_touched_by_upsert(current, merged)
+    events = inputs.events(spark, tables_dir)
+    candidates = M.orders_a_merge_can_change(current, events)
+    affected = current.join(candidates, "order_id", "left_semi")
+    merged = M.upsert_orders(affected, events, inputs.customers(spark, tables_dir))
+    return M.partitions_touched_by_upsert(affected, merged)
 
 
 def stale_incoming_events(spark: SparkSession, tables_dir: str) -> DataFrame:
