@@ -94,21 +94,6 @@ def partitions_touched_by_upsert(current: DataFrame, merged: DataFrame) -> DataF
     )
 
 
-def orders_a_merge_can_change(current: DataFrame, new_events: DataFrame) -> DataFrame:
-    """Order ids whose rows a merge of ``new_events`` into ``current`` may change.
-
-    Those with a new valid event, and those ``current`` holds more than once
-    (a merge collapses them).  Every other order keeps its single row, and the
-    merge treats each order on its own, so planning can be restricted to
-    these.  Only order ids cross the shuffles.
-    """
-    with_events = valid_events_with_instant(new_events.select(*WINNER_COLUMNS[:-1])).select("order_id")
-    repeated = (
-        current.groupBy("order_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("order_id")
-    )
-    return with_events.union(repeated).distinct()
-
-
 def stale_incoming_events(current: DataFrame, new_events: DataFrame) -> DataFrame:
     """Incoming valid events older than the state the curated table already holds.
 
