@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.events import PRECEDENCE_FIELDS, event_instant
@@ -23,12 +23,14 @@ def curated_snapshot_drift(snapshot: DataFrame, refreshed: DataFrame) -> DataFra
     holds the order more than once), ``only_in_snapshot``,
     ``only_in_refresh``, or ``state_differs`` (one row each, not identical
     in all eight columns, nulls equal).  The snapshot's representative row is
-    its best by the usual event precedence.  One full outer join on
-    ``order_id`` after reducing the snapshot to one row per order.
+    its best by the usual event precedence.  Row counts are a map-side
+    combined aggregate and the best row a group limit, so a heavily repeated
+    order is pre-reduced before any shuffle; then one full outer join on
+    ``order_id``.
     """
     snap = snapshot.select(*CURATED_COLUMNS).withColumn("event_ts", event_instant("event_timestamp"))
-    counted = snap.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("order_id")))
-    best = first_per_key(counted, "order_id", descending(PRECEDENCE_FIELDS)).drop("event_ts")
+    counts = snap.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n"))
+    best = first_per_key(snap, "order_id", descending(PRECEDENCE_FIELDS)).drop("event_ts").join(counts, "order_id")
     left = best.select("order_id", "_n", *[F.col(c).alias("s_" + c) for c in CURATED_COLUMNS[1:]])
     right = refreshed.select("order_id", *[F.col(c).alias("r_" + c) for c in CURATED_COLUMNS[1:]]).withColumn(
         "_in_refresh", F.lit(True)

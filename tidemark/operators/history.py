@@ -17,41 +17,76 @@ CREATED = "CREATED"
 def order_status_history(events: DataFrame) -> DataFrame:
     """One version per order and distinct valid instant, with its validity interval.
 
-    One shuffle on ``order_id`` and one sort: rows are ordered by instant and
-    then by precedence, so the first row at each instant is that instant's
-    version (its predecessor has an earlier instant).  ``lead`` over the
-    versions, on the same partitioning and ordering, gives ``valid_to``, the
-    next instant (exclusive), null for the current version.
+    ``valid_to`` is the order's next instant (exclusive), null for the current
+    version.  Work is partitioned by (order, UTC hour of the instant), so even
+    an order holding a large share of the log is spread over many tasks:
+
+    1. Within each (order, hour), rows sorted by instant and then precedence;
+       the first row at each instant is that instant's version, and ``lead``
+       gives the next instant inside the same hour.
+    2. A summary of one row per (order, hour) with its first instant; ``lead``
+       over an order's hours gives the first instant of its next active hour.
+    3. The last version of each hour takes that as ``valid_to``.
+
+    Steps 1 and 3 share one shuffle of the events; only the small summary is
+    shuffled again.
     """
-    valid = valid_events_with_instant(events).select(
-        "order_id", "customer_id", "event_timestamp", "status", "total_amount", "event_ts"
+    part = ["order_id", "_hour"]
+    valid = (
+        valid_events_with_instant(events)
+        .select("order_id", "customer_id", "event_timestamp", "status", "total_amount", "event_ts")
+        .withColumn("_hour", F.floor(F.unix_seconds("event_ts") / 3600))
     )
-    by_instant = Window.partitionBy("order_id").orderBy(
+    by_instant = Window.partitionBy(*part).orderBy(
         F.col("event_ts").asc(), *[F.col(f).desc_nulls_last() for f in PRECEDENCE_FIELDS[1:]]
     )
-    heads = valid.withColumn("_prev_ts", F.lag("event_ts").over(by_instant)).where(
-        F.col("_prev_ts").isNull() | (F.col("_prev_ts") != F.col("event_ts"))
+    heads = (
+        valid.withColumn("_prev_ts", F.lag("event_ts").over(by_instant))
+        .where(F.col("_prev_ts").isNull() | (F.col("_prev_ts") != F.col("event_ts")))
+        .withColumn("_next_ts", F.lead("event_ts").over(Window.partitionBy(*part).orderBy("event_ts")))
+    )
+    hours = heads.groupBy(*part).agg(F.min("event_ts").alias("_first_ts"))
+    next_hour = hours.select(
+        *part, F.lead("_first_ts").over(Window.partitionBy("order_id").orderBy("_hour")).alias("_next_hour_ts")
+    )
+    return (
+        heads.join(next_hour, part, "left")
+        .select(
+            "order_id",
+            "customer_id",
+            "event_timestamp",
+            "status",
+            "total_amount",
+            F.col("event_ts").alias("valid_from"),
+            F.coalesce("_next_ts", "_next_hour_ts").alias("valid_to"),
+        )
+        .withColumn("is_current", F.col("valid_to").isNull())
     )
-    versions = Window.partitionBy("order_id").orderBy(F.col("event_ts").asc())
-    return heads.select(
-        "order_id",
-        "customer_id",
-        "event_timestamp",
-        "status",
-        "total_amount",
-        F.col("event_ts").alias("valid_from"),
-        F.lead("event_ts").over(versions).alias("valid_to"),
-    ).withColumn("is_current", F.col("valid_to").isNull())
 
 
 def status_transition_counts(history: DataFrame) -> DataFrame:
     """Counts of consecutive (from_status, to_status) pairs over each order's versions.
 
-    The first version of an order comes from a null status.
+    Each version with a successor is paired with the version that starts at
+    its ``valid_to``: an equi-join on (order, instant), whose keys are unique
+    per version, so no order is gathered into one task.  The first version
+    of an order (no version ends where it starts) comes from a null status.
     """
-    w = Window.partitionBy("order_id").orderBy("valid_from")
+    v = history.select("order_id", "valid_from", "valid_to", "status")
+    successors = v.select(
+        "order_id", F.col("valid_from").alias("valid_to"), F.col("status").alias("to_status")
+    )
+    pairs = (
+        v.where(F.col("valid_to").isNotNull())
+        .join(successors, ["order_id", "valid_to"], "inner")
+        .select(F.col("status").alias("from_status"), "to_status")
+    )
+    ends = v.where(F.col("valid_to").isNotNull()).select("order_id", F.col("valid_to").alias("valid_from"))
+    firsts = v.join(ends, ["order_id", "valid_from"], "left_anti").select(
+        F.lit(None).cast("string").alias("from_status"), F.col("status").alias("to_status")
+    )
     return (
-        history.select(F.lag("status").over(w).alias("from_status"), F.col("status").alias("to_status"))
+        pairs.unionByName(firsts)
         .groupBy("from_status", "to_status")
         .agg(F.count(F.lit(1)).alias("transitions"))
     )
@@ -99,16 +134,32 @@ def shipped_then_cancelled_orders(events: DataFrame) -> DataFrame:
 def late_arriving_events(events: DataFrame) -> DataFrame:
     """Distinct valid events that landed after a newer event of their order had landed.
 
-    Per order, a running ``max`` of instants over rows landed strictly
-    earlier (a range frame ending one microsecond before the row's landing
-    time) tells whether a newer event was already there.
+    A row is late when the newest instant among rows of its order landed
+    strictly earlier exceeds its own.  That newest instant is the larger of
+    two maxima, so work is partitioned by (order, UTC landing hour) and no
+    order is gathered into one task:
+
+    - within the row's landing hour, a running ``max`` over rows landed
+      strictly earlier (a range frame ending one microsecond before);
+    - over earlier landing hours, a running ``max`` across a summary of one
+      row per (order, landing hour), joined back on that pair.
     """
-    valid = valid_events_with_instant(events).withColumn("_landed", F.unix_micros("ingested_at"))
-    earlier = Window.partitionBy("order_id").orderBy("_landed").rangeBetween(Window.unboundedPreceding, -1)
+    part = ["order_id", "_hour"]
     cols = ["order_id", "customer_id", "event_timestamp", "status", "total_amount", "source_file", "ingested_at"]
+    valid = (
+        valid_events_with_instant(events)
+        .withColumn("_landed", F.unix_micros("ingested_at"))
+        .withColumn("_hour", F.floor(F.col("_landed") / 3_600_000_000))
+    )
+    earlier_same_hour = Window.partitionBy(*part).orderBy("_landed").rangeBetween(Window.unboundedPreceding, -1)
+    within = valid.withColumn("_newest_in_hour", F.max("event_ts").over(earlier_same_hour))
+    hours = within.groupBy(*part).agg(F.max("event_ts").alias("_hour_max"))
+    earlier_hours = Window.partitionBy("order_id").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    before = hours.select(*part, F.max("_hour_max").over(earlier_hours).alias("_newest_before_hour"))
+    newest = F.greatest("_newest_in_hour", "_newest_before_hour")
     return (
-        valid.withColumn("_newest_before", F.max("event_ts").over(earlier))
-        .where(F.col("_newest_before") > F.col("event_ts"))
+        within.join(before, part, "left")
+        .where(newest > F.col("event_ts"))
         .select(*cols)
         .distinct()
     )
