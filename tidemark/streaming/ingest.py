@@ -3,10 +3,10 @@
 Spark's streaming state stores cannot hold "the newest row per order"
 without a window function (rejected on streams) or unbounded state, so the
 state lives in the published table itself.  Each micro-batch merges its
-events into the newest committed version with the same ``max`` fold as the
-batch refresh, which is why the stream's final table equals the full
-refresh however the files were split into batches.  Late events are
-compared, never dropped.
+events into the newest committed version with the same winner rule as the
+batch refresh (a total order, so merging is associative), which is why the
+stream's final table equals the full refresh however the files were split
+into batches.  Late events are compared, never dropped.
 """
 
 from __future__ import annotations
