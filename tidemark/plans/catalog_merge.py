@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.events import written_date
 from tidemark.operators.events import valid_events_with_instant
 from tidemark.operators.merge import upsert_orders
-from tidemark.schemas import CURATED_COLUMNS
+from tidemark.schemas import CURATED_COLUMNS, EVENT_SCHEMA
 from tidemark.plans import inputs
 from tidemark.session import configure, fresh_location
 from tidemark.sources.curated_store import PARTITION_COLUMN, register_curated_table, write_curated
@@ -109,7 +109,7 @@ def merge_events_into_catalog_table(spark: SparkSession, tables_dir: str) -> Dat
     """
     root = fresh_location(spark, "catalog-merge")
     snapshot = inputs.curated(spark, tables_dir)
-    no_events = inputs.events(spark, tables_dir).limit(0)
+    no_events = spark.createDataFrame([], EVENT_SCHEMA)
     write_curated(upsert_orders(snapshot, no_events, None), f"{root}/v0")
     table = "curated_orders_" + root.rsplit("-", 1)[-1][:12]
     register_curated_table(spark, f"{root}/v0", table)
