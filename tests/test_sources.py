@@ -116,3 +116,17 @@ def test_readers_of_landed_files_on_storage(spark, scratch):
 
     customers = J.read_customers(spark, f"{scratch}/customers/*")
     assert [tuple(r) for r in customers.collect()] == [("c-1", "Alder", "SMB")]
+
+
+def test_replacement_ignores_dynamic_overwrite_sessions(spark, scratch):
+    from tidemark.operators.curate import curate_orders
+
+    curated = curate_orders(frames.events(spark, frames.SAMPLE_EVENTS), None)
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        store.write_curated(curated, scratch)
+        store.write_curated(curated.where("order_id = 'o-100'"), scratch)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    assert [r.order_id for r in store.read_curated(spark, scratch).collect()] == ["o-100"]

@@ -18,9 +18,6 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Write only the partitions a job produces when it overwrites a folder of
-    # its own; whole-table replacement is done into fresh folders instead.
-    "spark.sql.sources.partitionOverwriteMode": "static",
 }
 
 

@@ -24,12 +24,16 @@ def write_curated(df: DataFrame, path: str, compression: str | None = None) -> N
     ``rebalance`` on the date groups each date's rows into few tasks (adaptive
     execution splits a large date into advisory-sized pieces and merges small
     ones), so a job writes a handful of files per date instead of one per
-    task and date.
+    task and date.  Every earlier date at ``path`` is removed, whatever the
+    session's partition overwrite mode; Spark clears the location when the
+    write starts, so write to a new folder when the previous content must
+    survive a failed run.
     """
     writer = (
         df.select(*CURATED_COLUMNS)
         .hint("rebalance", PARTITION_COLUMN)
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(PARTITION_COLUMN)
     )
     if compression:
@@ -88,6 +92,7 @@ def compact_curated(
         .hint("rebalance", PARTITION_COLUMN)
         .sortWithinPartitions(*COMPACT_SORT)
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(PARTITION_COLUMN)
         .option("compression", compression)
     )
