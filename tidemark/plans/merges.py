@@ -145,7 +145,9 @@ def load_landing(
     left unchanged.  Returns the merged table read back.
     """
     configure(spark)
-    parsed = J.parse_event_lines(lines)
+    # Parse the landing once: both the quarantine and the merge read the
+    # checkpointed result, so no JSON line is parsed twice.
+    parsed = J.parse_event_lines(lines).checkpoint()
     parsed.where(F.col("malformed")).write.mode("overwrite").parquet(quarantine_path)
     return merge_into_new_location(current, parsed, customers, output_path)
 
