@@ -79,7 +79,7 @@ def test_dedupe_stream_drops_replayed_rows(spark, scratch):
     df.union(df).write.mode("append").parquet(f"{landing}/b")
     events = landed_event_stream(spark, f"{landing}/*", max_files_per_trigger=1)
     W.stream_dedupe_replayed_events(spark, events, f"{scratch}/out", f"{scratch}/c").awaitTermination()
-    assert _rows(spark.read.parquet(f"{scratch}/out")) == _rows(df)
+    assert _rows(W.read_deduplicated(spark, f"{scratch}/out")) == _rows(df)
 
 
 def test_retried_batch_rewrites_its_own_version(spark, scratch):

@@ -2,10 +2,10 @@
 
 These use Spark's own state store: event-time windows with a watermark, so
 window state older than the lateness bound is dropped, and a watermarked
-``dropDuplicates``.  Results that keep changing (update mode) are merged by
-window key into a versioned table; results that are final when emitted
-(append mode) go to a Parquet file sink, whose commit log makes them
-exactly-once.
+aggregation keyed on whole rows for de-duplication.  Results that keep
+changing (update mode) are merged by key into a versioned table or written
+per micro-batch; results that are final when emitted (append mode) go to a
+Parquet file sink, whose commit log makes them exactly-once.
 """
 
 from __future__ import annotations
@@ -183,18 +183,42 @@ def stream_dedupe_replayed_events(
 ) -> StreamingQuery:
     """Emit each distinct landed row once, dropping exact replays.
 
-    A re-landed file repeats its rows with the same landing time, so the
-    landing time is part of the key and also the watermark: state for rows
-    landed more than ``lateness`` before the newest landing is dropped.
+    A watermarked streaming aggregation keyed on all seven columns: copies
+    are combined in each map task before the shuffle (so even a row copied a
+    huge number of times costs one state update per task), and the state
+    store, kept in the checkpoint, remembers rows already seen.  A re-landed
+    file repeats its rows with the same landing time, so the landing time is
+    both a key and the watermark: state for rows landed more than
+    ``lateness`` before the newest landing is dropped.
+
+    The aggregate records the micro-batch time of a row's first and latest
+    sighting (``current_timestamp()`` is fixed within a micro-batch); each
+    batch writes the rows first seen in it to ``<output_path>/batch=<id>``,
+    replacing that folder if the batch is retried.  Read the result with
+    ``read_deduplicated``.
     """
     configure(spark)
-    writer = (
-        events.select(*LANDED_EVENT_COLUMNS)
+    cols = list(LANDED_EVENT_COLUMNS)
+    seen = (
+        events.select(*cols)
+        .withColumn("_seen_at", F.current_timestamp())
         .withWatermark("ingested_at", lateness)
-        .dropDuplicates(list(LANDED_EVENT_COLUMNS))
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", output_path)
+        .groupBy(*cols)
+        .agg(F.min("_seen_at").alias("_first_seen"), F.max("_seen_at").alias("_last_seen"))
+    )
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.where(F.col("_first_seen") == F.col("_last_seen")).select(*cols)
+        fresh.write.mode("overwrite").parquet(f"{output_path.rstrip('/')}/batch={batch_id}")
+
+    writer = (
+        seen.writeStream.outputMode("update")
+        .foreachBatch(emit)
         .option("checkpointLocation", checkpoint)
     )
     return _trigger(writer, available_now).start()
+
+
+def read_deduplicated(spark: SparkSession, output_path: str) -> DataFrame:
+    """The rows written by ``stream_dedupe_replayed_events`` so far."""
+    return spark.read.parquet(output_path).select(*LANDED_EVENT_COLUMNS)
