@@ -74,9 +74,9 @@ def validate_curated(curated: DataFrame, audits: DataFrame | None = None) -> Dat
     """One row per check: ``check_name``, ``violations`` and ``passed``.
 
     Columns are checked first from the schema.  A check whose columns are
-    missing reports null violations and fails instead of raising.  The counts
-    are scalar subqueries of one final projection, so the checks are planned
-    together and each returns a single number to the result, never rows.
+    missing reports null violations and fails instead of raising.  Each count
+    is a scalar subquery in a one-row result, so every check runs as a
+    distributed count and only one number per check leaves the executors.
     """
     spark: SparkSession = curated.sparkSession
     present = set(curated.columns)
