@@ -35,3 +35,18 @@ def test_no_job_uses_python_row_functions(spark, sf001):
     ):
         plan = plan_text(job(spark, sf001))
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_per_order_time_work_is_split_by_hour(spark, sf001):
+    import re
+
+    for job in (event_log.order_status_history, event_log.late_arriving_events):
+        plan = plan_text(job(spark, sf001))
+        assert re.search(r"hashpartitioning\(order_id#\d+, _hour#\d+", plan), job.__name__
+
+
+def test_upsert_reduces_before_its_shuffle(spark, sf001):
+    from tidemark.plans import merges
+
+    plan = plan_text(merges.partitions_touched_by_upsert(spark, sf001))
+    assert plan.count("WindowGroupLimit (") >= 2
