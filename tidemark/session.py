@@ -9,6 +9,7 @@ after their real size is known).
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,21 +33,28 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and work tables.
 
     Reads the session's checkpoint directory (``spark.checkpoint.dir`` or one
-    set with ``SparkContext.setCheckpointDir``).  There is no fallback to a
-    machine-local folder: on a cluster every executor must see the path.
+    set with ``SparkContext.setCheckpointDir``).  Where none is set, a session
+    that runs in one process gets a new temporary folder; on a cluster that is
+    an error, as each executor would write to its own disk.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "no shared checkpoint folder: start the session with spark.checkpoint.dir "
-            "or call SparkContext.setCheckpointDir"
-        )
+        if not runs_in_one_process(sc.master):
+            raise RuntimeError(
+                "no shared checkpoint folder: start the session with spark.checkpoint.dir "
+                "or call SparkContext.setCheckpointDir"
+            )
+        root = tempfile.mkdtemp(prefix="tidemark-checkpoints-")
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def runs_in_one_process(master: str) -> bool:
+    """Whether driver and executors share one process and so one disk: ``local``, ``local[8]``."""
+    return master == "local" or master.startswith("local[")
+
+
 def fresh_location(spark: SparkSession, purpose: str) -> str:
     """A new, never-used folder under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/tidemark/{purpose}-{uuid.uuid4().hex}"
