@@ -1,0 +1,83 @@
+"""Find credentials in documents: known token shapes, and values too costly to guess."""
+
+from __future__ import annotations
+
+import re
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidemark.llm.guess_cost import guess_bits
+from tidemark.llm.storage import documents
+
+#: Shapes that are secrets wherever they stand; an assigned value needs a least length too.
+ASSIGNMENT = re.compile(
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
+)
+LEAST_ASSIGNED = 8
+ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{12,}")
+HEXADECIMAL = re.compile(r"[0-9a-f]{32,}")
+KINDS = ("assign", "access", "hex", "guess")
+
+#: A word that announces a credential, then its value up to white space or a quote.
+CREDENTIAL = re.compile(
+    r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|private|auth)[_-]?key)["']?"""
+    r"""[ \t]*(?::=|=>|[:=])[ \t]*["']?([^\s"'<>]{6,128})""",
+    re.ASCII | re.IGNORECASE,
+)
+#: Values that take 2 to this power guesses or more count as secrets.
+LEAST_GUESS_BITS = 36.0
+
+
+def secret_spans(text: str | None, least_guess_bits: float = LEAST_GUESS_BITS) -> list[tuple[str, int, int]]:
+    """Spans (kind, start, end) of a text in code points, by start and then kind.
+
+    ``assign``, ``access`` and ``hex`` are found by their shapes, each kind on its own.
+    ``guess`` marks the value after a credential word where no assignment was found and where
+    its cheapest split into words, dates, repeats, keyboard walks and random characters still
+    takes many guesses; placeholders such as ``changeme`` or ``12345678`` don't.
+    """
+    text = text or ""
+    assigned = [m.span() for m in ASSIGNMENT.finditer(text) if m.end(2) - m.start(2) >= LEAST_ASSIGNED]
+    spans = [("assign", *span) for span in assigned]
+    spans += [("access", *m.span()) for m in ACCESS_KEY.finditer(text)]
+    spans += [("hex", *m.span()) for m in HEXADECIMAL.finditer(text)]
+    ends = {end for _, end in assigned}
+    covered = {start for start, _ in assigned}
+    for m in CREDENTIAL.finditer(text):
+        if m.start() not in covered and m.end() not in ends and guess_bits(m[1]) >= least_guess_bits:
+            spans.append(("guess", *m.span(1)))
+    return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
+
+
+def find_secrets(docs: DataFrame, least_guess_bits: float = LEAST_GUESS_BITS) -> DataFrame:
+    """All secret spans of every document, in one pass over the texts without a shuffle.
+
+    Returns one row per input row: doc_id and ``spans``, an array of (kind, start, end) in
+    code points, end exclusive.  Null texts have none.  No rows give no rows; other columns
+    are ignored.
+    """
+
+    @F.pandas_udf("array<struct<kind: string, start: int, end: int>>")
+    def of_batch(texts: pd.Series) -> pd.Series:
+        return pd.Series([[dict(zip(("kind", "start", "end"), s)) for s in secret_spans(t, least_guess_bits)] for t in texts], dtype=object)
+
+    return docs.select("doc_id", of_batch("text").alias("spans"))
+
+
+def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: spans of each kind counted, and listed as kind:start:end."""
+    found = find_secrets(documents(spark, tables_dir))
+    of_kind = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    shaped = F.filter("spans", lambda s: s["kind"] != "guess")
+    return found.select(
+        "doc_id",
+        of_kind("assign").alias("n_assign"),
+        of_kind("access").alias("n_access"),
+        of_kind("hex").alias("n_hex"),
+        of_kind("guess").alias("n_guess"),
+        F.sha2(F.encode(listed(shaped), "UTF-8"), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.session import fresh_location
 
@@ -21,3 +22,15 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     path = fresh_location(spark, purpose)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+#: A table of at most this size, as measured, is sent whole to every executor to join with texts.
+MOST_BROADCAST_BYTES = 32 << 20
+
+
+def sent_whole_if_small(frame: DataFrame, n_bytes: int) -> DataFrame:
+    """``frame`` with a broadcast hint if its measured size allows it, else as it is.
+
+    Joining texts with a small table then moves no text; with a large one Spark shuffles both.
+    """
+    return F.broadcast(frame) if n_bytes <= MOST_BROADCAST_BYTES else frame
