@@ -1,3 +1,77 @@
 """From raw documents to packed training sequences, one written table per stage."""
 
-STAGES = []
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidemark.llm.line_dedup import without_repeated_lines
+from tidemark.llm.mixing import mixed_documents
+from tidemark.llm.packing import pack_documents
+from tidemark.llm.quality import fitted_on, judge_documents
+from tidemark.llm.simhash import near_duplicate_groups
+from tidemark.llm.storage import documents, sent_whole_if_small, stored
+
+ROW_BYTES = 32
+
+
+def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents that the quality rules reject; null and empty texts are among them."""
+    labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
+    return judge_documents(docs, fitted_on(docs, labels)).where("kept").select(*docs.columns)
+
+
+def line_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Shorten texts by lines that stand earlier; documents of which nothing is left go."""
+    short = without_repeated_lines(docs)
+    left = (F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    return short.where(left).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+
+
+def simhash_near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    Rows without id all stay.  Of rows repeated under one id one stays.
+    """
+    groups = near_duplicate_groups(docs)
+    first = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count(F.lit(1)).alias("_rows"))
+    first = stored(first, "kept-documents")
+    rows, most = first.agg(F.count(F.lit(1)), F.max("_rows")).first()
+    kept = docs.join(sent_whole_if_small(first, ROW_BYTES * rows), "doc_id", "left").where("doc_id is null or _rows is not null")
+    if (most or 1) > 1:
+        kept = kept.where("_rows = 1 or _rows is null").unionByName(kept.where("_rows > 1").dropDuplicates(["doc_id"]))
+    return kept.select(*docs.columns)
+
+
+def source_mixing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Repeat or drop documents so that each source has its target share of words.
+
+    A document taken three times gives three equal rows.  Documents without words and rows
+    without id go.  Rows that share an id are used equally often, as the most used of them.
+    """
+    times = F.max(F.expr("taken div size")).cast("int").alias("_times")
+    taken = stored(mixed_documents(docs).where("taken > 0 and doc_id is not null").groupBy("doc_id").agg(times), "mixture")
+    repeated = docs.join(sent_whole_if_small(taken, ROW_BYTES * taken.count()), "doc_id")
+    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns)
+
+
+def best_fit_packing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Tokenise the documents and pack them into training sequences."""
+    return pack_documents(docs)
+
+
+STAGES = [
+    ("quality rules", quality_rules),
+    ("line dedup", line_dedup),
+    ("simhash near-dedup", simhash_near_dedup),
+    ("mixing sources to target weights", source_mixing),
+    ("best-fit packing", best_fit_packing),
+]
+
+
+def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply all stages to the documents table; each stage's result is written and read again."""
+    docs = documents(spark, tables_dir)
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+    return docs
