@@ -2,18 +2,19 @@ from pyspark.sql import functions as F
 from texts import ODD
 
 from tidemark.llm.guess_cost import guess_bits
-from tidemark.llm.secrets import find_secrets, secret_spans
+from tidemark.llm.secret_scan import find_secrets, secret_spans
 
 # All credentials below are made up for these tests.
 
 
 def found(text):
-    return [(kind, text[start:end]) for kind, start, end in secret_spans(text)]
+    return [(kind, text[start:end]) for kind, start, end, _ in secret_spans(text)]
 
 
 def test_known_shapes():
     assert found("x PassWord = 'abcdefgh' y") == [("assign", "PassWord = 'abcdefgh")]
-    assert found("secret=short token=token:abcdefghijk") == []
+    # The assigned value ends at the colon and is too short, but the whole value is costly to guess.
+    assert found("secret=short token=token:abcdefghijk") == [("guess", "token:abcdefghijk")]
     assert found("é AKIAABCDEFGHIJKL AKIASHORT") == [("access", "AKIAABCDEFGHIJKL")]
     assert found("0123456789abcdef" * 2 + " " + "f" * 31) == [("hex", "0123456789abcdef" * 2)]
     assert found("api_key: " + "ab12" * 9) == [("assign", "api_key: " + "ab12" * 9), ("hex", "ab12" * 9)]
@@ -31,6 +32,7 @@ def test_guess_cost_prefers_the_cheapest_split():
     assert guess_bits("password") < guess_bits("password1987") < guess_bits("pasxword1987") < guess_bits("q7#Vz!m2Lx9@")
     assert guess_bits("abcabcabcabc") < guess_bits("abcabdabeabf")
     assert guess_bits("p4ssw0rd") < guess_bits("p4sxw0rd")
+    assert guess_bits("a" * 50_000) < 30 < guess_bits("xK3$9!" * 2)
     assert guess_bits("asdfghjkl") < guess_bits("asdfhgjkl")
 
 
@@ -39,5 +41,5 @@ def test_odd_rows(corpus):
     docs = corpus(ODD + [(None, "token=abcdefgh"), (50, long)]).withColumn("spans", F.lit(0))
     rows = {r["doc_id"]: r["spans"] for r in find_secrets(docs).collect()}
     assert len(rows) == len(ODD) + 2 and [s["start"] for s in rows[50]] == [200_000]
-    assert [tuple(s) for s in rows[None]] == [("assign", 0, 14)] and not any(rows[d] for d, _ in ODD)
+    assert [tuple(s)[:3] for s in rows[None]] == [("assign", 0, 14)] and not any(rows[d] for d, _ in ODD)
     assert find_secrets(corpus([])).count() == 0

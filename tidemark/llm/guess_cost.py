@@ -35,26 +35,35 @@ def _symbols(text: str) -> int:
     return size + 33 * any(not c.isalnum() for c in text) or 100
 
 
+def _repeats(value: str, unit: int) -> list[int]:
+    """How many times in a row the next ``unit`` characters stand at each place."""
+    same = [0] * (len(value) + 1)
+    for start in range(len(value) - unit - 1, -1, -1):
+        same[start] = same[start + 1] + 1 if value[start] == value[start + unit] else 0
+    return [1 + n // unit for n in same]
+
+
 def _parts(value: str):
     """Guessable parts (start, end, bits): words, dates, repeats and keyboard walks."""
     lower = value.lower()
+    if len(lower) != len(value):  # a few letters grow when lower-cased
+        lower = value
     plain = lower.translate(LEET)
     n = len(value)
+    repeats = [_repeats(value, unit) for unit in (1, 2, 3, 4)]
     for start in range(n):
         for end in range(start + 3, min(n, start + _LONGEST_WORD) + 1):
             for spelt, extra in ((lower, 0), (plain, 1)):
                 if rank := _RANKS.get(spelt[start:end]):
-                    case = 0 if value[start:end].islower() else 1 if value[start:end].istitle() or value[start:end].isupper() else end - start
+                    word = value[start:end]
+                    case = 0 if word.islower() else 1 if word.istitle() or word.isupper() else len(word)
                     yield start, end, math.log2(rank) + 1 + extra + case
                     break
         if date := DATE.match(value, start):
             yield start, date.end(), math.log2(YEARS * (1 if date.end() - start == 4 else 365 * 4))
-        for unit in (1, 2, 3, 4):
-            end = start + unit
-            while value.startswith(value[start : start + unit], end):
-                end += unit
-            if end - start >= 3 * min(unit, 2) and end > start + unit:
-                yield start, end, unit * math.log2(_symbols(value[start : start + unit])) + math.log2((end - start) // unit)
+        for unit, times in enumerate((r[start] for r in repeats), 1):
+            if times > 1 and times * unit >= 3:
+                yield start, start + times * unit, unit * math.log2(_symbols(value[start : start + unit])) + math.log2(times)
         for walk in _WALKS:
             at, end = walk.find(lower[start]), start
             while at >= 0 and end < n and at < len(walk) and walk[at] == lower[end]:

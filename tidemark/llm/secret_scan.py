@@ -23,45 +23,45 @@ KINDS = ("assign", "access", "hex", "guess")
 #: A word that announces a credential, then its value up to white space or a quote.
 CREDENTIAL = re.compile(
     r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|private|auth)[_-]?key)["']?"""
-    r"""[ \t]*(?::=|=>|[:=])[ \t]*["']?([^\s"'<>]{6,128})""",
+    r"""[ \t]*(?::=|=>|[:=])[ \t]*["']?([^\s"'<>]{6,})""",
     re.ASCII | re.IGNORECASE,
 )
 #: Values that take 2 to this power guesses or more count as secrets.
 LEAST_GUESS_BITS = 36.0
 
 
-def secret_spans(text: str | None, least_guess_bits: float = LEAST_GUESS_BITS) -> list[tuple[str, int, int]]:
-    """Spans (kind, start, end) of a text in code points, by start and then kind.
+def secret_spans(text: str | None, least_guess_bits: float = LEAST_GUESS_BITS) -> list[tuple[str, int, int, float | None]]:
+    """Spans (kind, start, end, guess bits) of a text in code points, by start and then kind.
 
     ``assign``, ``access`` and ``hex`` are found by their shapes, each kind on its own.
     ``guess`` marks the value after a credential word where no assignment was found and where
     its cheapest split into words, dates, repeats, keyboard walks and random characters still
-    takes many guesses; placeholders such as ``changeme`` or ``12345678`` don't.
+    takes many guesses; placeholders such as ``changeme`` or ``12345678`` don't.  Values of
+    both kinds bear their guess bits, so that real secrets can be told from weak or sample ones.
     """
     text = text or ""
-    assigned = [m.span() for m in ASSIGNMENT.finditer(text) if m.end(2) - m.start(2) >= LEAST_ASSIGNED]
-    spans = [("assign", *span) for span in assigned]
-    spans += [("access", *m.span()) for m in ACCESS_KEY.finditer(text)]
-    spans += [("hex", *m.span()) for m in HEXADECIMAL.finditer(text)]
-    ends = {end for _, end in assigned}
-    covered = {start for start, _ in assigned}
+    assigned = [m for m in ASSIGNMENT.finditer(text) if m.end(2) - m.start(2) >= LEAST_ASSIGNED]
+    spans = [("assign", *m.span(), guess_bits(m[2])) for m in assigned]
+    spans += [("access", *m.span(), None) for m in ACCESS_KEY.finditer(text)]
+    spans += [("hex", *m.span(), None) for m in HEXADECIMAL.finditer(text)]
+    starts, ends = {m.start() for m in assigned}, {m.end() for m in assigned}
     for m in CREDENTIAL.finditer(text):
-        if m.start() not in covered and m.end() not in ends and guess_bits(m[1]) >= least_guess_bits:
-            spans.append(("guess", *m.span(1)))
+        if m.start() not in starts and m.end() not in ends and (bits := guess_bits(m[1])) >= least_guess_bits:
+            spans.append(("guess", *m.span(1), bits))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
 def find_secrets(docs: DataFrame, least_guess_bits: float = LEAST_GUESS_BITS) -> DataFrame:
     """All secret spans of every document, in one pass over the texts without a shuffle.
 
-    Returns one row per input row: doc_id and ``spans``, an array of (kind, start, end) in
-    code points, end exclusive.  Null texts have none.  No rows give no rows; other columns
+    Returns one row per input row: doc_id and ``spans``, an array of (kind, start, end,
+    guess_bits) in code points, end exclusive; see ``secret_spans``.  Null texts have none.  No rows give no rows; other columns
     are ignored.
     """
 
-    @F.pandas_udf("array<struct<kind: string, start: int, end: int>>")
+    @F.pandas_udf("array<struct<kind: string, start: int, end: int, guess_bits: double>>")
     def of_batch(texts: pd.Series) -> pd.Series:
-        return pd.Series([[dict(zip(("kind", "start", "end"), s)) for s in secret_spans(t, least_guess_bits)] for t in texts], dtype=object)
+        return pd.Series([[dict(zip(("kind", "start", "end", "guess_bits"), s)) for s in secret_spans(t, least_guess_bits)] for t in texts], dtype=object)
 
     return docs.select("doc_id", of_batch("text").alias("spans"))
 
@@ -80,4 +80,5 @@ def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         of_kind("guess").alias("n_guess"),
         F.sha2(F.encode(listed(shaped), "UTF-8"), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.array_max(F.transform("spans", lambda s: s["guess_bits"])).alias("most_guess_bits"),
     )
