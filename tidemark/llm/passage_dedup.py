@@ -41,14 +41,13 @@ def _suffix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of all strings from ``first`` to ``last``, for each wanted suffix of a text."""
     for batch in batches:
-        wanted = batch.column(2)
-        rows = np.repeat(np.arange(len(batch)), np.diff(wanted.offsets.to_numpy()))
-        suffixes, texts = wanted.flatten(), list(_utf8(batch.column(1)))
-        first, last = (suffixes.field(name).to_numpy() for name in ("first", "last"))
-        around = [texts[row][start : end + MATCH_BYTES] for row, start, end in zip(rows, first, last)]
+        first, last, head = (batch.column(i) for i in (2, 3, 4))
+        rows = np.repeat(np.arange(len(batch)), np.diff(first.offsets.to_numpy()))
+        first, last, head = first.flatten(), last.flatten(), head.flatten()
+        texts = list(_utf8(batch.column(1)))
+        around = [texts[row][start : end + MATCH_BYTES] for row, start, end in zip(rows, first.to_numpy(), last.to_numpy())]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0).take(pa.array(rows)), suffixes.field("first"), suffixes.field("head"), suffixes.field("crowded"), pa.array(around, pa.binary())],
-            ["doc_id", "first", "head", "crowded", "bytes"],
+            [batch.column(0).take(pa.array(rows)), first, head, pa.array(around, pa.binary())], ["doc_id", "first", "head", "bytes"]
         )
 
 
@@ -128,15 +127,16 @@ def repeated_starts(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     copied = kinds.where("n > 1").select("head", "around")
     whole = candidates.join(sent_whole_if_small(copied, 32 * copied.count()), ["head", "around"]).select("doc_id", "first", "last")
 
-    mixed = kinds.groupBy("head").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
-    wanted = kinds.join(mixed, "head").select("doc_id", F.struct("first", "last", "head", (F.col("kinds") > MOST_COMPARED).alias("crowded")).alias("suffix"))
-    wanted = stored(wanted.groupBy("doc_id").agg(F.collect_list("suffix").alias("suffixes")), "compared-suffixes")
-    rows, inside = wanted.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("suffixes")), F.lit(0))).first()
-    around = docs.select("doc_id", "text").join(sent_whole_if_small(wanted, 48 * rows + 40 * inside), "doc_id")
-    around = stored(around.mapInArrow(_surroundings, "doc_id long, first int, head long, crowded boolean, bytes binary"), "surrounding-bytes")
-    by_head = around.where("not crowded").repartition("head").sortWithinPartitions("head")
+    mixed = stored(kinds.groupBy("head").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1"), "mixed-heads")
+    wanted = kinds.join(mixed, "head").groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "head")).alias("s"))
+    wanted = stored(wanted.select("doc_id", *[F.col(f"s.{name}").alias(name) for name in ("first", "last", "head")]), "compared-suffixes")
+    rows, inside = wanted.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("head")), F.lit(0))).first()
+    around = docs.select("doc_id", "text").join(sent_whole_if_small(wanted, 120 * rows + 16 * inside), "doc_id")
+    around = stored(around.mapInArrow(_surroundings, "doc_id long, first int, head long, bytes binary"), "surrounding-bytes")
+    crowded = mixed.where(F.col("kinds") > MOST_COMPARED).select("head")
+    by_head = around.join(crowded, "head", "left_anti").select(*around.columns).repartition("head").sortWithinPartitions("head")
     partly = by_head.mapInArrow(_compare_by_head, "doc_id long, first int, last int")
-    strings = around.where("crowded").mapInArrow(_string_rows, "doc_id long, first int, string long")
+    strings = around.join(crowded, "head", "left_semi").select(*around.columns).mapInArrow(_string_rows, "doc_id long, first int, string long")
     twice = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     dealt = strings.join(twice, "string").select("doc_id", "first", F.col("first").alias("last"))
     return whole.unionByName(partly).unionByName(dealt)
