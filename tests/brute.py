@@ -4,7 +4,7 @@ import datetime as dt
 import math
 import re
 
-ISO = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$")
+ISO = re.compile(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})")
 
 # Made-up timestamp strings: valid ones with offsets and fractions, and
 # malformed or impossible ones.
@@ -16,6 +16,7 @@ STAMPS = [
     "2024-03-02T04:30:00+00:00",
     "2024-03-02T10:00:00+05:30",
     "2024-02-30T10:00:00Z",
+    "2024-03-03T10:00:00Z\n",
     "31/01/2024 10:15",
     "",
     None,
@@ -24,7 +25,7 @@ AMOUNTS = [None, 0.0, -1.0, 10.0, 10.005, 25.5, float("nan"), float("inf")]
 
 
 def _instant(s):
-    if s is None or not ISO.match(s):
+    if s is None or not ISO.fullmatch(s):
         return None
     try:
         text = s.replace("Z", "+00:00")

@@ -2,23 +2,25 @@
 
 from tidemark.schemas import CUSTOMER_SCHEMA, EVENT_SCHEMA, LANDED_EVENT_SCHEMA
 
-# A small made-up order log: nine events of five orders, and four customers.
+# A small made-up order log: w-71 ships after its amount is edited, w-72 has
+# one event, w-73, w-74 and w-76 have no valid event, and w-75 is cancelled a
+# day later, which moves it to another date.
 SAMPLE_EVENTS = [
-    ("o-100", "c-001", "2024-05-01T09:00:00Z", "CREATED", 120.50),
-    ("o-100", "c-001", "2024-05-01T12:30:00Z", "SHIPPED", 120.50),
-    ("o-101", "c-002", "2024-05-02T10:00:00Z", "CREATED", 0.0),
-    ("o-101", "c-002", "2024-05-02T14:00:00Z", "CANCELLED", 0.0),
-    ("o-102", "c-003", "2024-05-03T08:15:00Z", "CREATED", 300.00),
-    ("o-102", "c-003", "2024-05-03T17:45:00Z", "SHIPPED", 300.00),
-    ("o-103", "c-001", "2024-05-04T11:00:00Z", "CREATED", -10.00),
-    ("o-104", "c-004", "2024-05-05T15:00:00Z", "CREATED", 89.99),
-    ("o-104", "c-004", "2024-05-06T10:10:00Z", "CANCELLED", 89.99),
+    ("w-71", "shop-ash", "2031-07-03T06:20:00Z", "CREATED", 44.25),
+    ("w-71", "shop-ash", "2031-07-03T19:05:00Z", "SHIPPED", 47.75),
+    ("w-72", "shop-oak", "2031-07-04T07:00:00Z", "SHIPPED", 310.40),
+    ("w-73", "shop-ash", "2031-07-05T09:00:00Z", "CREATED", None),
+    ("w-74", "shop-elm", "2031-07-06T22:10:00Z", "CREATED", -3.50),
+    ("w-74", "shop-elm", "2031-07-07T01:10:00Z", "SHIPPED", 0.0),
+    ("w-76", "shop-fir", "next Tuesday", "SHIPPED", 12.00),
+    ("w-75", "shop-fir", "2031-07-08T13:00:00Z", "CREATED", 18.60),
+    ("w-75", "shop-fir", "2031-07-09T08:45:00Z", "CANCELLED", 18.60),
 ]
 SAMPLE_CUSTOMERS = [
-    ("c-001", "Acme Retail", "SMB"),
-    ("c-002", "Northwind", "Enterprise"),
-    ("c-003", "Globex", "Enterprise"),
-    ("c-004", "Soylent Market", "SMB"),
+    ("shop-ash", "Ashgrove Tools", "Retail"),
+    ("shop-elm", "Elmfield Mills", "Retail"),
+    ("shop-fir", "Firth and Daughters", "Public Sector"),
+    ("shop-oak", "Oakline", "Wholesale"),
 ]
 
 # Made-up edge cases: ties, out-of-order arrival, offsets, unknown customers
@@ -41,6 +43,7 @@ EDGE_EVENTS = [
     (None, "k-1", "2030-03-04T10:00:00Z", "SHIPPED", 5.00),
     ("e-10", "k-1", "2030-02-30T10:00:00Z", "SHIPPED", 5.00),
     ("e-11", "k-1", "31/01/2030 10:15", "SHIPPED", 5.00),
+    ("e-12", "k-1", "2030-03-04T10:00:00Z\n", "SHIPPED", 5.00),
 ]
 # k-2 is duplicated on purpose: the greatest (name, segment) must win.
 EDGE_CUSTOMERS = [

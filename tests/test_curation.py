@@ -17,17 +17,17 @@ def test_sample_log_keeps_latest_valid_state(spark):
     out = curate_orders(frames.events(spark, frames.SAMPLE_EVENTS), frames.customers(spark, frames.SAMPLE_CUSTOMERS))
     assert tuple(out.columns) == CURATED_COLUMNS
     assert _rows(out) == [
-        ("o-100", "c-001", "Acme Retail", "SMB", "2024-05-01T12:30:00Z", "SHIPPED", 120.5, dt.date(2024, 5, 1)),
-        ("o-102", "c-003", "Globex", "Enterprise", "2024-05-03T17:45:00Z", "SHIPPED", 300.0, dt.date(2024, 5, 3)),
-        ("o-104", "c-004", "Soylent Market", "SMB", "2024-05-06T10:10:00Z", "CANCELLED", 89.99, dt.date(2024, 5, 6)),
+        ("w-71", "shop-ash", "Ashgrove Tools", "Retail", "2031-07-03T19:05:00Z", "SHIPPED", 47.75, dt.date(2031, 7, 3)),
+        ("w-72", "shop-oak", "Oakline", "Wholesale", "2031-07-04T07:00:00Z", "SHIPPED", 310.4, dt.date(2031, 7, 4)),
+        ("w-75", "shop-fir", "Firth and Daughters", "Public Sector", "2031-07-09T08:45:00Z", "CANCELLED", 18.6, dt.date(2031, 7, 9)),
     ]
 
 
 def test_sample_top_customers(spark):
     winners = latest_order_state(frames.events(spark, frames.SAMPLE_EVENTS))
     assert [tuple(r) for r in top_customers_by_shipped_revenue(winners).collect()] == [
-        ("c-003", 300.0),
-        ("c-001", 120.5),
+        ("shop-oak", 310.4),
+        ("shop-ash", 47.75),
     ]
 
 
@@ -57,6 +57,16 @@ def test_cents_are_exact(spark):
     assert top_customers_by_shipped_revenue(winners).collect()[0]["shipped_revenue"] == 0.3
 
 
+def test_amounts_without_cents_still_give_a_total(spark):
+    def total(*amounts):
+        rows = [(f"o{i}", "c", "2030-01-01T00:00:00Z", "SHIPPED", a) for i, a in enumerate(amounts)]
+        return top_customers_by_shipped_revenue(latest_order_state(frames.events(spark, rows))).collect()[0][1]
+
+    assert total(1e37, 2.5) == 1e37
+    assert total(5e35, 5e35, 5e35, 5e35) == 2e36
+    assert total(1e15, 0.25) == 1e15 + 0.25
+
+
 def test_result_ignores_row_order_and_partitioning(spark):
     ev = frames.events(spark, frames.EDGE_EVENTS)
     cust = frames.customers(spark, frames.EDGE_CUSTOMERS)

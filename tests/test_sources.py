@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 import frames
 from planning import plan_text
@@ -41,6 +42,29 @@ def test_event_lines_parse_permissively(spark):
     assert by_no[9].order_id == "o-é" and by_no[9].status == " shipped "
 
 
+def test_only_one_complete_object_per_line_is_an_event(spark):
+    # Made-up lines that hold more or less than one JSON object, and a nested amount.
+    bad = ['{"order_id":"o-1"} xyz', '{"order_id":"o-1"}{"order_id":"o-2"}', '{"order_id":"o-1"},{"order_id":"o-2"}']
+    bad += ["{'order_id':'o-1'}", '[{"order_id":"o-1"}]', "7", "null", '"text"', "]", '{"order_id":"o-1"}]', '{"order_id":"o-1"']
+    out = J.parse_event_lines(_lines(spark, bad)).collect()
+    assert len(out) == len(bad) and all(r.malformed and r.order_id is None for r in out)
+    good = ['{"meta":{"total_amount":"x"},"total_amount":5}', '{"total_amount":1e3,"note":"\\"total_amount\\":\\"2\\""}', '{"total_amount":-Infinity}']
+    good += ['{"total_amount":null}', ' {"total_amount":12345678901234567890.5} ']
+    out = J.parse_event_lines(_lines(spark, good)).orderBy("line_no").collect()
+    assert [r.total_amount for r in out] == [5.0, 1000.0, float("-inf"), None, 12345678901234567890.5]
+    assert not any(r.malformed for r in out)
+
+
+def test_large_customer_file_is_read_and_trailing_text_rejected(spark):
+    # Made-up files: one far above 128 MB, others with text after the array.
+    row = '{"customer_id":"c-1","customer_name":"' + "n" * 7000 + '","customer_segment":null}'
+    files = spark.createDataFrame([("large", row), ("text", "[{}] xyz"), ("two", "[{}][{}]"), ("null", "[null]")], "file_name string, content string")
+    many = F.concat(F.lit("["), F.repeat(F.concat("content", F.lit(",")), 19_999), F.col("content"), F.lit("]"))
+    files = files.withColumn("content", F.when(F.col("file_name") == "large", many).otherwise(F.col("content")))
+    assert J.parse_customer_files(files).count() == 20_000
+    assert sorted(r.file_name for r in J.rejected_customer_files(files).collect()) == ["null", "text", "two"]
+
+
 def test_customer_files_are_rejected_whole(spark):
     # Made-up customer files; the second has a stray comma, the third lost a brace.
     files = spark.createDataFrame(
@@ -87,8 +111,8 @@ def test_scan_prunes_partitions_and_columns(spark, scratch):
     from tidemark.operators.curate import curate_orders
 
     store.write_curated(curate_orders(frames.events(spark, frames.SAMPLE_EVENTS), None), scratch)
-    df = store.scan_orders_by_date(spark, scratch, "2024-05-02", "2024-05-05", ["order_id", "order_date"])
-    assert [tuple(r) for r in df.collect()] == [("o-102", dt.date(2024, 5, 3))]
+    df = store.scan_orders_by_date(spark, scratch, "2031-07-04", "2031-07-08", ["order_id", "order_date"])
+    assert [tuple(r) for r in df.collect()] == [("w-72", dt.date(2031, 7, 4))]
     plan = plan_text(df)
     assert "PartitionFilters: [isnotnull(order_date" in plan
     assert "ReadSchema: struct<order_id:string>" in plan
@@ -126,7 +150,7 @@ def test_replacement_ignores_dynamic_overwrite_sessions(spark, scratch):
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         store.write_curated(curated, scratch)
-        store.write_curated(curated.where("order_id = 'o-100'"), scratch)
+        store.write_curated(curated.where("order_id = 'w-71'"), scratch)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    assert [r.order_id for r in store.read_curated(spark, scratch).collect()] == ["o-100"]
+    assert [r.order_id for r in store.read_curated(spark, scratch).collect()] == ["w-71"]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # ISO-8601 instant accepted by the feed: date, 'T', time, optional fraction,
 # then 'Z' or a +HH:MM / -HH:MM offset.  Anything else is not an instant.
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
 
 # Reasons a row is set aside, in the order they are tested.
 REASON_MISSING_ORDER_ID = "missing_order_id"
@@ -88,19 +88,40 @@ def invalid_reason(
     )
 
 
+# Doubles from here on have no cents left, and many of them would overflow an exact sum.
+LARGEST_EXACT_AMOUNT = 1e15
+
+
 def cents(amount: str | Column = "total_amount") -> Column:
-    """An amount rounded half-up to cents, as an exact decimal.
+    """An amount under 1e15 rounded half-up to cents, as an exact decimal; others are null.
 
     Spark casts a double to decimal through its shortest decimal form and
     rounds half-up, so 2.675 becomes 2.68.  Summing decimals makes totals
     independent of partitioning; callers cast the final sum back to double.
     """
-    return _col(amount).cast("decimal(38,2)")
+    a = _col(amount)
+    return F.when(F.abs(a) < LARGEST_EXACT_AMOUNT, a).cast("decimal(38,2)")
+
+
+def beyond_cents(amount: str | Column = "total_amount") -> Column:
+    """A finite amount of 1e15 or more, which ``cents`` leaves out; others are null."""
+    a = _col(amount)
+    return F.when((F.abs(a) >= LARGEST_EXACT_AMOUNT) & (F.abs(a) < POSITIVE_INFINITY), a)
+
+
+def total_of(exact: str | Column, large: str | Column) -> Column:
+    """One double from a sum of ``cents`` and a sum of ``beyond_cents`` (null when both are)."""
+    exact, large = _col(exact).cast("double"), _col(large)
+    return F.coalesce(exact + F.coalesce(large, F.lit(0.0)), large)
 
 
 def cents_sum(amount: str | Column = "total_amount") -> Column:
-    """Sum of amounts rounded to cents, as a double (null when nothing to sum)."""
-    return F.sum(cents(amount)).cast("double")
+    """Sum of all finite amounts, each rounded to cents, as a double (null when there are none).
+
+    Amounts too large to have cents are summed apart as doubles, so that one
+    corrupt amount cannot fail the total of all others.
+    """
+    return total_of(F.sum(cents(amount)), F.sum(beyond_cents(amount)))
 
 
 # Precedence of events of one order: later instant first, then status,
@@ -110,11 +131,6 @@ def cents_sum(amount: str | Column = "total_amount") -> Column:
 PRECEDENCE_FIELDS = ("event_ts", "status", "total_amount", "customer_id", "event_timestamp")
 
 
-def utc_hour_start(ts: str | Column) -> Column:
-    """Start of the UTC hour holding an instant, independent of the session time zone."""
-    return F.timestamp_seconds(F.floor(F.unix_seconds(_col(ts)) / 3600) * 3600)
-
-
 def utc_date(ts: str | Column) -> Column:
     """The UTC calendar date of an instant, independent of the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))

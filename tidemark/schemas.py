@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     DoubleType,
-    LongType,
     StringType,
     StructField,
     StructType,
@@ -58,12 +56,3 @@ CURATED_SCHEMA = StructType(
     ]
 )
 CURATED_COLUMNS = tuple(f.name for f in CURATED_SCHEMA.fields)
-
-PARSED_LINE_SCHEMA = StructType(
-    [
-        StructField("source_file", StringType(), True),
-        StructField("line_no", LongType(), True),
-        *EVENT_SCHEMA.fields,
-        StructField("malformed", BooleanType(), True),
-    ]
-)

@@ -50,14 +50,6 @@ def read_curated(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CURATED_SCHEMA).parquet(path).select(*CURATED_COLUMNS)
 
 
-def read_curated_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read a curated location with the schema found in its files.
-
-    Use this for schema checks: a declared schema would hide missing columns.
-    """
-    return spark.read.parquet(path)
-
-
 def scan_orders_by_date(spark: SparkSession, path: str, start, end, columns=None) -> DataFrame:
     """Rows of an inclusive date range, reading only those partitions and columns.
 

@@ -10,46 +10,85 @@ an array would otherwise blank every customer in it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from tidemark.schemas import CUSTOMER_SCHEMA, EVENT_FIELDS, EVENT_SCHEMA
+from tidemark.schemas import CUSTOMER_SCHEMA, EVENT_FIELDS
 
-_CORRUPT = "_corrupt_record"
-_EVENT_PARSE_SCHEMA = StructType(EVENT_SCHEMA.fields + [StructField(_CORRUPT, StringType(), True)])
-_PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+# The amount keeps its JSON type, so that a number is told from a number in quotes.
+_EVENT_DDL = ", ".join(f"{f} {'variant' if f == 'total_amount' else 'string'}" for f in EVENT_FIELDS)
+_CUSTOMER_DDL = ", ".join(f"{f} string" for f in CUSTOMER_SCHEMA.fieldNames())
+_STRICT = {"allowSingleQuotes": "false"}
 
-# An amount written as a JSON string ("2.5", "NaN") is not a number.  JSON
-# string content cannot hold an unescaped quote, so this can only match the
-# key itself followed by a string value.
-_QUOTED_AMOUNT = r'"total_amount"\s*:\s*"'
 
-_CUSTOMER_ARRAY = ArrayType(CUSTOMER_SCHEMA)
+def _one_json_value(text: Column, kind: str) -> Column:
+    """``text`` as a value of type ``kind``, or null unless it is exactly one JSON value.
+
+    Spark's parser stops after the first complete value and ignores what
+    follows.  Set inside an array with a last field behind it, text with
+    anything more than one value breaks the whole or makes the array longer.
+    """
+    size = F.length(text)
+    whole = F.concat(F.lit('{"values":['), text, F.lit('],"size":'), size.cast("string"), F.lit("}"))
+    parsed = F.from_json(whole, f"values array<{kind}>, size int", _STRICT)
+    return F.when((F.size(parsed["values"]) == 1) & (parsed["size"] == size), parsed["values"][0])
 
 
 def parse_event_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """One row per non-blank line: the five event fields and ``malformed``.
 
     Keys match exactly (case-sensitive); absent keys and JSON nulls give
-    null; extra keys are ignored.  ``NaN`` and ``Infinity`` tokens are
-    numbers.  A line that is not one JSON object gives five nulls and is
-    malformed; an amount written as a string gives a null amount and marks
-    the row malformed.  Other columns of ``lines`` (file, line number) are
-    carried through.
+    null; extra keys are ignored, nested ones too.  ``NaN`` and ``Infinity``
+    tokens are numbers.  A line that is not one complete JSON object gives
+    five nulls and is malformed; an amount that is not a number, such as one
+    in quotes, reads as null and marks the row malformed.  Other columns of
+    ``lines`` (file, line number) are carried through.
     """
     carried = [c for c in lines.columns if c != line_col]
-    line = F.col(line_col)
-    parsed = lines.where(line.rlike(r"\S")).select(
-        *carried,
-        F.from_json(line, _EVENT_PARSE_SCHEMA, _PERMISSIVE).alias("j"),
-        line.rlike(_QUOTED_AMOUNT).alias("_quoted_amount"),
+    parsed = lines.where(F.col(line_col).rlike(r"\S")).select(
+        *carried, _one_json_value(F.col(line_col), f"struct<{_EVENT_DDL}>").alias("_event")
     )
+    amount = F.col("_event.total_amount")
+    amount_type = F.coalesce(F.schema_of_variant(amount), F.lit("VOID"))
+    is_number = amount_type.rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)")
     return parsed.select(
         *carried,
-        *[F.col("j." + f).alias(f) for f in EVENT_FIELDS if f != "total_amount"],
-        F.when(~F.col("_quoted_amount"), F.col("j.total_amount")).alias("total_amount"),
-        (F.col("j." + _CORRUPT).isNotNull() | F.col("_quoted_amount")).alias("malformed"),
+        *[F.col(f"_event.{f}").alias(f) for f in EVENT_FIELDS if f != "total_amount"],
+        F.when(is_number, F.try_variant_get(amount, "$", "double")).alias("total_amount"),
+        (F.col("_event").isNull() | ~(is_number | (amount_type == "VOID"))).alias("malformed"),
+    )
+
+
+def _value_type(value: Column) -> Column:
+    """The JSON type of a variant; numbers of every width are one type."""
+    name = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+    kinds = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+    known = F.create_map(*[F.lit(x) for pair in kinds.items() for x in pair])
+    return F.coalesce(known[F.regexp_extract(name, "^[A-Z]+", 0)], F.lit("number"))
+
+
+def event_line_fields(lines: DataFrame) -> DataFrame:
+    """Which fields and value types the landed lines carry, against the declared ones.
+
+    Counts the lines that are one complete JSON object by field and type of its
+    value; a declared field that an object lacks counts as ``missing``.  A key
+    that one object repeats counts once, by its last value.  ``expected`` marks
+    the declared pairs; ``first_source_file`` is the least file with such a line.
+    """
+    entries = F.map_entries(_one_json_value(F.col("line"), "map<string, variant>"))
+    objects = lines.select("source_file", entries.alias("entries")).where("entries is not null")
+    names = F.transform("entries", lambda e: e["key"])
+    last = F.filter("entries", lambda e, i: ~F.array_contains(F.slice("names", i + 2, F.size("names")), e["key"]))
+    found = F.transform(last, lambda e: F.struct(e["key"].alias("field"), _value_type(e["value"]).alias("value_type")))
+    declared = F.array(*map(F.lit, EVENT_FIELDS))
+    lacking = F.transform(F.array_except(declared, "names"), lambda f: F.struct(f.alias("field"), F.lit("missing").alias("value_type")))
+    fields = objects.withColumn("names", names).select("source_file", F.explode(F.concat(found, lacking)).alias("f"))
+    types = F.when(F.col("field") == "total_amount", "number").when(F.col("field").isin(*EVENT_FIELDS), "string")
+    return (
+        fields.select("source_file", "f.*")
+        .groupBy("field", "value_type")
+        .agg(F.count(F.lit(1)).alias("lines"), F.min("source_file").alias("first_source_file"))
+        .select("field", "value_type", "lines", F.coalesce(F.col("value_type") == types, F.lit(False)).alias("expected"), "first_source_file")
     )
 
 
@@ -65,25 +104,15 @@ def read_order_events(spark: SparkSession, path: str) -> DataFrame:
     return parse_event_lines(read_event_line_files(spark, path))
 
 
-def _customer_array(content):
-    return F.from_json(content, _CUSTOMER_ARRAY)
-
-
-def _is_object_array(content) -> F.Column:
-    """True when the text is strictly one JSON array whose elements are objects."""
-    v = F.try_parse_json(content)
-    shape = F.schema_of_variant(v)
-    return F.coalesce(
-        v.isNotNull()
-        & (shape.startswith("ARRAY<OBJECT") | (shape == F.lit("ARRAY<VOID>")))
-        & _customer_array(content).isNotNull(),
-        F.lit(False),
-    )
+def _customers_in(content: Column) -> Column:
+    """The customers of a file that is one JSON array of objects, else null."""
+    customers = _one_json_value(content, f"array<struct<{_CUSTOMER_DDL}>>")
+    return F.when(~F.exists(customers, lambda c: c.isNull()), customers)
 
 
 def rejected_customer_files(files: DataFrame, content_col: str = "content") -> DataFrame:
     """Files whose whole content is not one valid JSON array of objects."""
-    return files.where(~_is_object_array(F.col(content_col))).drop(content_col)
+    return files.where(_customers_in(F.col(content_col)).isNull()).drop(content_col)
 
 
 def parse_customer_files(files: DataFrame, content_col: str = "content") -> DataFrame:
@@ -93,13 +122,8 @@ def parse_customer_files(files: DataFrame, content_col: str = "content") -> Data
     that is not valid JSON as a whole contributes no rows.
     """
     carried = [c for c in files.columns if c != content_col]
-    content = F.col(content_col)
-    return (
-        files.where(_is_object_array(content))
-        .select(*carried, F.explode(_customer_array(content)).alias("c"))
-        .where(F.col("c").isNotNull())
-        .select(*carried, "c.customer_id", "c.customer_name", "c.customer_segment")
-    )
+    customers = F.explode(_customers_in(F.col(content_col))).alias("c")
+    return files.select(*carried, customers).select(*carried, "c.*")
 
 
 def read_customer_files(spark: SparkSession, path: str) -> DataFrame:

@@ -25,19 +25,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def order_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed event log: five event fields plus ``source_file`` and ``ingested_at``."""
-    return read_table(spark, tables_dir, ORDER_EVENTS)
-
-
 def event_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, EVENT_LINES)
 
 
-def customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, CUSTOMERS)
-
-
 def customer_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, CUSTOMER_FILES)
 
