@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+import pytest
+
 import frames
 from tidemark.operators.history import late_arriving_events, order_status_history, status_transition_counts
 
@@ -54,12 +56,15 @@ def test_history_of_a_hot_order(spark):
         for v in sorted(versions, key=lambda v: v[5]):
             expected[(prev, v[3])] = expected.get((prev, v[3]), 0) + 1
             prev = v[3]
-    got = {(r.from_status, r.to_status): r.transitions for r in status_transition_counts(hist).collect()}
+    got = {(r.from_status, r.to_status): r.transitions for r in status_transition_counts(frames.landed(spark, rows)).collect()}
     assert got == expected
 
 
-def test_late_arrivals_of_a_hot_order(spark):
+@pytest.mark.parametrize("one_hour", [False, True])
+def test_late_arrivals_of_a_hot_order(spark, one_hour):
     rows = _hot_log()
+    if one_hour:  # a backfill lands the whole log within one hour
+        rows = [(*r[:6], dt.datetime(2024, 3, 1, 5, r[6].minute)) for r in rows]
     parsed = [(r, dt.datetime.strptime(r[2], "%Y-%m-%dT%H:%M:%SZ")) for r in rows]
     expected = {
         r

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.latest import descending, first_per_key
@@ -64,3 +64,61 @@ def unknown_customer_orders(orders: DataFrame, customers: DataFrame) -> DataFram
     """Orders whose customer id is null or absent from the dimension (anti join)."""
     keys = customers.select("customer_id").where(F.col("customer_id").isNotNull())
     return orders.join(keys, "customer_id", "left_anti").select("order_id", "customer_id")
+
+
+def customer_file_conflicts(landed: DataFrame, customers: DataFrame) -> DataFrame:
+    """Where landed files give a customer another name or segment than the dimension.
+
+    ``landed`` holds the parsed elements of customer files, with ``file_name``
+    and ``landed_at``.  One row per customer of both sources and each (name,
+    segment) of the files that differs from the current one; values compare
+    exactly, and null equals only null.  ``files`` counts the files with it.
+    """
+    pair = ("customer_id", "file_customer_name", "file_customer_segment")
+    in_file = landed.withColumnsRenamed(dict(zip(("customer_name", "customer_segment"), pair[1:])))
+    per_file = in_file.groupBy(*pair, "file_name").agg(F.max("landed_at").alias("landed_at"))
+    per_pair = per_file.groupBy(*pair).agg(F.count(F.lit(1)).alias("files"), F.max("landed_at").alias("last_landed_at"))
+    same = F.col(pair[1]).eqNullSafe(F.col("customer_name")) & F.col(pair[2]).eqNullSafe(F.col("customer_segment"))
+    return (
+        per_pair.join(customer_dimension_current(customers), "customer_id")
+        .where(~same)
+        .select(*pair, "customer_name", "customer_segment", "files", "last_landed_at")
+    )
+
+
+def customer_versions(landed: DataFrame) -> DataFrame:
+    """Customer attributes over time, from the parsed elements of landed files.
+
+    Per customer and landing time the greatest (name, segment) counts.  It
+    holds from ``known_from`` (inclusive) until ``known_until``, when the next
+    version of that customer landed; null for the newest.
+    """
+    versions = first_per_key(
+        landed.where("customer_id is not null").select("customer_id", "customer_name", "customer_segment", "landed_at"),
+        ("customer_id", "landed_at"),
+        descending(["customer_name", "customer_segment"]),
+    )
+    until = F.lead("landed_at").over(Window.partitionBy("customer_id").orderBy("landed_at"))
+    return versions.withColumn("known_until", until).withColumnRenamed("landed_at", "known_from")
+
+
+def enrich_with_customer_versions(orders: DataFrame, versions: DataFrame) -> DataFrame:
+    """Replace name and segment by the version that held at the order's ``event_ts``.
+
+    An order older than every version of its customer keeps what it has.  The
+    versions of a customer don't overlap, so no order is multiplied.
+    """
+    held = versions.select(
+        F.col("customer_id").alias("_id"),
+        F.struct("customer_name", "customer_segment").alias("_held"),
+        "known_from",
+        "known_until",
+    )
+    at_event = (F.col("event_ts") >= F.col("known_from")) & (
+        F.col("known_until").isNull() | (F.col("event_ts") < F.col("known_until"))
+    )
+    joined = orders.join(held, (F.col("customer_id") == F.col("_id")) & at_event, "left")
+    name, segment = (
+        F.when(F.col("_id").isNull(), F.col(c)).otherwise(F.col("_held")[c]) for c in ("customer_name", "customer_segment")
+    )
+    return joined.withColumns({"customer_name": name, "customer_segment": segment}).select(*orders.columns)

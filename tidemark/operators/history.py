@@ -5,93 +5,80 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.events import PRECEDENCE_FIELDS, valid_amount
+from tidemark.functions.events import PRECEDENCE_FIELDS, beyond_cents, cents, total_of, utc_date, valid_amount
 from tidemark.operators.events import parse_event_time, valid_events_with_instant
-from tidemark.operators.latest import winners
+from tidemark.operators.latest import WINNER_COLUMNS, descending, first_per_key
 
 SHIPPED = "SHIPPED"
 CANCELLED = "CANCELLED"
 CREATED = "CREATED"
 
 
-def order_status_history(events: DataFrame) -> DataFrame:
-    """One version per order and distinct valid instant, with its validity interval.
+def _versions(events: DataFrame) -> DataFrame:
+    """One row per order and distinct valid instant, with its neighbours in time.
 
-    ``valid_to`` is the order's next instant (exclusive), null for the current
-    version.  Work is partitioned by (order, UTC hour of the instant), so even
-    an order holding a large share of the log is spread over many tasks:
-
-    1. Within each (order, hour), rows sorted by instant and then precedence;
-       the first row at each instant is that instant's version, and ``lead``
-       gives the next instant inside the same hour.
-    2. A summary of one row per (order, hour) with its first instant; ``lead``
-       over an order's hours gives the first instant of its next active hour.
-    3. The last version of each hour takes that as ``valid_to``.
-
-    Steps 1 and 3 share one shuffle of the events; only the small summary is
-    shuffled again.
+    Adds the next instant of the order (``valid_to``) and the status before
+    this one (``from_status``; null for the order's first version).  Even an
+    order that holds a large share of the log is spread over many tasks:
+
+    1. Each task keeps one event per (order, instant) before the shuffle, so
+       copies and ties never travel.
+    2. Versions are placed in (order, UTC hour) groups, where ``lead`` and
+       ``lag`` give the neighbours inside the hour.
+    3. A summary of one row per (order, hour), with its first instant and last
+       status, gives the neighbours across hours.
     """
+    valid = valid_events_with_instant(events).select(*WINNER_COLUMNS)
     part = ["order_id", "_hour"]
-    valid = (
-        valid_events_with_instant(events)
-        .select("order_id", "customer_id", "event_timestamp", "status", "total_amount", "event_ts")
+    in_hour = Window.partitionBy(*part).orderBy("event_ts")
+    heads = (
+        first_per_key(valid, ("order_id", "event_ts"), descending(PRECEDENCE_FIELDS[1:]))
         .withColumn("_hour", F.floor(F.unix_seconds("event_ts") / 3600))
+        .withColumn("_next_ts", F.lead("event_ts").over(in_hour))
+        .withColumn("_rank", F.row_number().over(in_hour))
+        .withColumn("_before", F.lag("status").over(in_hour))
     )
-    by_instant = Window.partitionBy(*part).orderBy(
-        F.col("event_ts").asc(), *[F.col(f).desc_nulls_last() for f in PRECEDENCE_FIELDS[1:]]
-    )
-    heads = (
-        valid.withColumn("_prev_ts", F.lag("event_ts").over(by_instant))
-        .where(F.col("_prev_ts").isNull() | (F.col("_prev_ts") != F.col("event_ts")))
-        .withColumn("_next_ts", F.lead("event_ts").over(Window.partitionBy(*part).orderBy("event_ts")))
+    hours = heads.groupBy(*part).agg(
+        F.min("event_ts").alias("_first_ts"), F.max(F.struct("event_ts", "status")).alias("_last")
     )
-    hours = heads.groupBy(*part).agg(F.min("event_ts").alias("_first_ts"))
-    next_hour = hours.select(
-        *part, F.lead("_first_ts").over(Window.partitionBy("order_id").orderBy("_hour")).alias("_next_hour_ts")
+    by_hour = Window.partitionBy("order_id").orderBy("_hour")
+    around = hours.select(
+        *part, F.lead("_first_ts").over(by_hour).alias("_next_hour_ts"), F.lag("_last.status").over(by_hour).alias("_hour_before")
     )
     return (
-        heads.join(next_hour, part, "left")
-        .select(
-            "order_id",
-            "customer_id",
-            "event_timestamp",
-            "status",
-            "total_amount",
-            F.col("event_ts").alias("valid_from"),
-            F.coalesce("_next_ts", "_next_hour_ts").alias("valid_to"),
-        )
-        .withColumn("is_current", F.col("valid_to").isNull())
+        heads.join(around, part)
+        .withColumn("valid_to", F.coalesce("_next_ts", "_next_hour_ts"))
+        .withColumn("from_status", F.when(F.col("_rank") == 1, F.col("_hour_before")).otherwise(F.col("_before")))
     )
 
 
-def status_transition_counts(history: DataFrame) -> DataFrame:
-    """Counts of consecutive (from_status, to_status) pairs over each order's versions.
+def order_status_history(events: DataFrame) -> DataFrame:
+    """One version per order and distinct valid instant, with its validity interval.
 
-    Each version with a successor is paired with the version that starts at
-    its ``valid_to``: an equi-join on (order, instant), whose keys are unique
-    per version, so no order is gathered into one task.  The first version
-    of an order (no version ends where it starts) comes from a null status.
+    ``valid_to`` is the order's next instant (exclusive), null for the current
+    version.
     """
-    v = history.select("order_id", "valid_from", "valid_to", "status")
-    successors = v.select(
-        "order_id", F.col("valid_from").alias("valid_to"), F.col("status").alias("to_status")
-    )
-    pairs = (
-        v.where(F.col("valid_to").isNotNull())
-        .join(successors, ["order_id", "valid_to"], "inner")
-        .select(F.col("status").alias("from_status"), "to_status")
-    )
-    ends = v.where(F.col("valid_to").isNotNull()).select("order_id", F.col("valid_to").alias("valid_from"))
-    firsts = v.join(ends, ["order_id", "valid_from"], "left_anti").select(
-        F.lit(None).cast("string").alias("from_status"), F.col("status").alias("to_status")
-    )
-    return (
-        pairs.unionByName(firsts)
-        .groupBy("from_status", "to_status")
-        .agg(F.count(F.lit(1)).alias("transitions"))
+    return _versions(events).select(
+        "order_id",
+        "customer_id",
+        "event_timestamp",
+        "status",
+        "total_amount",
+        F.col("event_ts").alias("valid_from"),
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
     )
 
 
+def status_transition_counts(events: DataFrame) -> DataFrame:
+    """Counts of consecutive (from_status, to_status) pairs over each order's versions.
+
+    The first version of an order comes from a null status.
+    """
+    pairs = _versions(events).select("from_status", F.col("status").alias("to_status"))
+    return pairs.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))
+
+
 def _instant_if(status: str):
     return F.when(F.col("status") == F.lit(status), F.col("event_ts"))
 
@@ -135,34 +122,26 @@ def late_arriving_events(events: DataFrame) -> DataFrame:
     """Distinct valid events that landed after a newer event of their order had landed.
 
     A row is late when the newest instant among rows of its order landed
-    strictly earlier exceeds its own.  That newest instant is the larger of
-    two maxima, so work is partitioned by (order, UTC landing hour) and no
-    order is gathered into one task:
-
-    - within the row's landing hour, a running ``max`` over rows landed
-      strictly earlier (a range frame ending one microsecond before);
-    - over earlier landing hours, a running ``max`` across a summary of one
-      row per (order, landing hour), joined back on that pair.
+    strictly earlier exceeds its own.  The log is first reduced to the newest
+    instant per (order, landing time), in each task before the shuffle.
+    Running maxima over that summary, within a landing hour and across hours,
+    give the newest instant known before each landing.  So however many rows
+    of one order land together, they are only compared with one summary row.
     """
-    part = ["order_id", "_hour"]
     cols = ["order_id", "customer_id", "event_timestamp", "status", "total_amount", "source_file", "ingested_at"]
-    valid = (
-        valid_events_with_instant(events)
-        .withColumn("_landed", F.unix_micros("ingested_at"))
-        .withColumn("_hour", F.floor(F.col("_landed") / 3_600_000_000))
-    )
-    earlier_same_hour = Window.partitionBy(*part).orderBy("_landed").rangeBetween(Window.unboundedPreceding, -1)
-    within = valid.withColumn("_newest_in_hour", F.max("event_ts").over(earlier_same_hour))
-    hours = within.groupBy(*part).agg(F.max("event_ts").alias("_hour_max"))
-    earlier_hours = Window.partitionBy("order_id").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    before = hours.select(*part, F.max("_hour_max").over(earlier_hours).alias("_newest_before_hour"))
-    newest = F.greatest("_newest_in_hour", "_newest_before_hour")
-    return (
-        within.join(before, part, "left")
-        .where(newest > F.col("event_ts"))
-        .select(*cols)
-        .distinct()
+    valid = valid_events_with_instant(events)
+    landings = valid.groupBy("order_id", "ingested_at").agg(F.max("event_ts").alias("_newest"))
+    landings = landings.withColumn("_hour", F.floor(F.unix_seconds("ingested_at") / 3600))
+    part = ["order_id", "_hour"]
+    earlier = lambda keys, order: Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    hours = landings.groupBy(*part).agg(F.max("_newest").alias("_hour_newest"))
+    hours = hours.select(*part, F.max("_hour_newest").over(earlier(["order_id"], "_hour")).alias("_before_hour"))
+    known = (
+        landings.withColumn("_in_hour", F.max("_newest").over(earlier(part, "ingested_at")))
+        .join(hours, part)
+        .select("order_id", "ingested_at", F.greatest("_in_hour", "_before_hour").alias("_known"))
     )
+    return valid.join(known, ["order_id", "ingested_at"]).where(F.col("_known") > F.col("event_ts")).select(*cols).distinct()
 
 
 def landing_file_stats(events: DataFrame) -> DataFrame:
@@ -194,6 +173,31 @@ def landing_file_stats(events: DataFrame) -> DataFrame:
     )
 
 
-def latest_status(events: DataFrame) -> DataFrame:
-    """``(order_id, status)`` of each order's winning event."""
-    return winners(valid_events_with_instant(events)).select("order_id", "status")
+def daily_open_order_backlog(events: DataFrame) -> DataFrame:
+    """Orders still in status CREATED at the end of each UTC day, and their amount.
+
+    Each order is reduced to its state at the end of every day on which it has
+    valid events.  That state holds until the order's next such day, so an
+    open one adds to its own day and is taken off again on that next day;
+    running totals over the days give the backlog.  Every day with a valid
+    event has a row.
+    """
+    valid = valid_events_with_instant(events).select(*WINNER_COLUMNS).withColumn("day", utc_date("event_ts"))
+    states = first_per_key(valid, ("order_id", "day"), descending(PRECEDENCE_FIELDS))
+    states = states.withColumn("next_day", F.lead("day").over(Window.partitionBy("order_id").orderBy("day")))
+    is_open = F.when(F.col("status") == F.lit(CREATED), 1)
+    change = lambda day, sign: F.struct(day.alias("day"), (F.coalesce(is_open, F.lit(0)) * sign).alias("sign"))
+    changes = states.select("total_amount", F.explode(F.array(change(F.col("day"), 1), change(F.col("next_day"), -1))).alias("c"))
+    changes = changes.select("total_amount", "c.*").where("day is not null")
+    moved = F.when(F.col("sign") != 0, F.col("total_amount"))
+    per_day = changes.groupBy("day").agg(
+        F.sum("sign").alias("orders"),
+        F.sum(cents(moved) * F.col("sign")).alias("exact"),
+        F.sum(beyond_cents(moved) * F.col("sign")).alias("large"),
+    )
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)  # one row for each day
+    return per_day.select(
+        "day",
+        F.sum("orders").over(so_far).alias("open_orders"),
+        F.coalesce(total_of(F.sum("exact").over(so_far), F.sum("large").over(so_far)), F.lit(0.0)).alias("open_amount"),
+    )

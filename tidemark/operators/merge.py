@@ -9,6 +9,8 @@ the same table as one full refresh, and a replay changes nothing.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -148,3 +150,28 @@ def orders_changing_partition(events: DataFrame) -> DataFrame:
         )
         .where(F.col("first_order_date") != F.col("order_date"))
     )
+
+
+def changes_between_loads(events: DataFrame, since, until) -> DataFrame:
+    """Orders whose latest state differs between two loads, with their former state.
+
+    The former load covers events landed before ``since``, the later one those
+    landed before ``until``.  Both states of an order come from one
+    aggregation.  ``change_type`` is ``inserted`` or ``updated``; replays and
+    late events that change no state give no row.
+    """
+    state = F.struct(*[F.col(f) for f in PRECEDENCE_FIELDS])
+    landed_before = lambda instant: F.col("ingested_at") < F.lit(instant).cast("timestamp")
+    valid = valid_events_with_instant(events.where(landed_before(until)))
+    states = valid.groupBy("order_id").agg(F.max(state).alias("new"), F.max(F.when(landed_before(since), state)).alias("old"))
+    stored = ("customer_id", "event_timestamp", "status", "total_amount")
+    same = reduce(lambda a, b: a & b, [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in stored])
+    return states.where(F.col("old").isNull() | ~same).select(
+        "order_id",
+        F.when(F.col("old").isNull(), "inserted").otherwise("updated").alias("change_type"),
+        *[F.col(f"new.{c}").alias(c) for c in stored],
+        written_date("new.event_timestamp").alias("order_date"),
+        F.col("old.status").alias("previous_status"),
+        F.col("old.total_amount").alias("previous_total_amount"),
+        written_date("old.event_timestamp").alias("previous_order_date"),
+    )

@@ -117,27 +117,19 @@ def _failed_audits(curated: DataFrame, audits: DataFrame) -> DataFrame:
     """Audits failed by a curated table that may repeat order ids.
 
     An audit passes only when its order has at least one row and every row
-    has the expected status (null equal to null).  Curated rows are first cut
-    to the audited ids with a semi join, so only those rows are shuffled.
+    has the expected status (null equal to null).  Curated rows are counted
+    per (order, status) before the join, so a much repeated order reaches it
+    as a few rows.
     """
-    keys = audits.select("order_id").where(F.col("order_id").isNotNull())
-    rows = (
-        curated.select("order_id", "status")
-        .join(keys, "order_id", "left_semi")
-        .withColumn("_row", F.lit(1))
-    )
+    rows = curated.groupBy("order_id", "status").agg(F.count(F.lit(1)).alias("n"))
+    matches = F.col("status").eqNullSafe(F.col("expected_status"))
     per_audit = (
         audits.select("order_id", "expected_status")
         .join(rows, "order_id", "left")
         .groupBy("order_id", "expected_status")
-        .agg(
-            F.count("_row").alias("rows"),
-            F.count(
-                F.when(F.col("_row").isNotNull() & ~F.col("status").eqNullSafe(F.col("expected_status")), 1)
-            ).alias("mismatches"),
-        )
+        .agg(F.sum("n").alias("rows"), F.count(F.when(F.col("n").isNotNull() & ~matches, 1)).alias("mismatches"))
     )
-    return per_audit.where((F.col("rows") == 0) | (F.col("mismatches") > 0))
+    return per_audit.where(F.col("rows").isNull() | (F.col("mismatches") > 0))
 
 
 def repeated_event_rows(events: DataFrame, columns) -> DataFrame:

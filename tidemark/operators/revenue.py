@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.events import cents_sum
+from tidemark.functions.events import beyond_cents, cents, cents_sum, total_of
+from tidemark.operators.customers import enrich_with_customers
 
 SHIPPED = "SHIPPED"
 CANCELLED = "CANCELLED"
@@ -39,30 +40,60 @@ def top_customers_by_shipped_revenue(curated: DataFrame, k: int = 5) -> DataFram
     )
 
 
-def shipped_revenue_by_segment(curated: DataFrame) -> DataFrame:
+def customer_totals(orders: DataFrame, customers: DataFrame | None) -> DataFrame:
+    """One row per customer, with the customer's segment, for roll-ups by segment.
+
+    Orders are added up per customer before the dimension is joined, so a
+    customer that owns a large share of them reaches the join as one row.
+    Shipped amounts are kept as exact cents and, apart, as the amounts that are
+    too large to have cents.
+    """
+    shipped = F.when(F.col("status") == F.lit(SHIPPED), F.col("total_amount"))
+    totals = orders.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("status") == F.lit(SHIPPED)).alias("shipped_orders"),
+        F.count_if(F.col("status") == F.lit(CANCELLED)).alias("cancelled_orders"),
+        F.sum(cents(shipped)).alias("shipped_cents"),
+        F.sum(beyond_cents(shipped)).alias("shipped_beyond_cents"),
+    )
+    return enrich_with_customers(totals, customers)
+
+
+def shipped_revenue_by_segment(totals: DataFrame) -> DataFrame:
     """Shipped orders and revenue per customer segment as stored (null is a group)."""
-    return _shipped(curated).groupBy("customer_segment").agg(
+    return (
+        totals.where(F.col("shipped_orders") > 0)
+        .groupBy("customer_segment")
+        .agg(
+            F.sum("shipped_orders").alias("shipped_orders"),
+            total_of(F.sum("shipped_cents"), F.sum("shipped_beyond_cents")).alias("shipped_revenue"),
+        )
+    )
+
+
+def shipped_revenue_by_date_and_segment(curated: DataFrame) -> DataFrame:
+    """Shipped orders and revenue per order date and customer segment as stored."""
+    return _shipped(curated).groupBy("order_date", "customer_segment").agg(
         F.count(F.lit(1)).alias("shipped_orders"),
-        cents_sum("total_amount").alias("shipped_revenue"),
+        F.coalesce(cents_sum("total_amount"), F.lit(0.0)).alias("shipped_revenue"),
     )
 
 
-def top_customers_per_segment(curated: DataFrame, k: int = 3) -> DataFrame:
+def top_customers_per_segment(totals: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` customers with the most shipped revenue in each segment.
 
-    Revenue is first reduced per (segment, customer).  The rank filter on a
-    ``row_number`` window lets Spark insert a partial group limit before the
-    shuffle, so each task forwards at most ``k`` rows per segment however many
-    customers a segment holds.
+    The rank filter on a ``row_number`` window lets Spark insert a partial
+    group limit before the shuffle, so each task forwards at most ``k`` rows
+    per segment however many customers a segment holds.
     """
-    per_customer = _shipped(curated).groupBy("customer_segment", "customer_id").agg(
-        cents_sum("total_amount").alias("shipped_revenue")
-    )
+    revenue = total_of(F.col("shipped_cents"), F.col("shipped_beyond_cents"))
     w = Window.partitionBy("customer_segment").orderBy(
         F.col("shipped_revenue").desc(), F.col("customer_id").asc_nulls_last()
     )
     return (
-        per_customer.withColumn("rank", F.row_number().over(w))
+        totals.where(F.col("shipped_orders") > 0)
+        .select("customer_segment", "customer_id", revenue.alias("shipped_revenue"))
+        .withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
         .select("customer_segment", F.col("rank").cast("int"), "customer_id", "shipped_revenue")
     )
@@ -98,15 +129,16 @@ def curated_partition_stats(curated: DataFrame) -> DataFrame:
     """
     per_key = curated.groupBy("order_date", "order_id", "customer_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.col("total_amount").cast("decimal(38,2)")).alias("amount"),
+        F.sum(cents("total_amount")).alias("exact"),
+        F.sum(beyond_cents("total_amount")).alias("large"),
     )
     per_order = per_key.groupBy("order_date", "order_id").agg(
-        F.sum("n").alias("n"), F.sum("amount").alias("amount")
+        F.sum("n").alias("n"), F.sum("exact").alias("exact"), F.sum("large").alias("large")
     )
     order_stats = per_order.groupBy("order_date").agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("distinct_orders"),
-        F.sum("amount").cast("double").alias("total_amount"),
+        total_of(F.sum("exact"), F.sum("large")).alias("total_amount"),
     )
     customer_stats = (
         per_key.where(F.col("customer_id").isNotNull())
@@ -125,12 +157,9 @@ def curated_partition_stats(curated: DataFrame) -> DataFrame:
     )
 
 
-def cancellation_rate_by_segment(curated: DataFrame) -> DataFrame:
+def cancellation_rate_by_segment(totals: DataFrame) -> DataFrame:
     """Per customer segment: orders, cancelled orders and the cancelled share."""
-    per_segment = curated.groupBy("customer_segment").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.count(F.when(F.col("status") == F.lit(CANCELLED), 1)).alias("cancelled_orders"),
-    )
-    return per_segment.withColumn(
-        "cancelled_share", (F.col("cancelled_orders") / F.col("orders")).cast("double")
+    per_segment = totals.groupBy("customer_segment").agg(
+        F.sum("orders").alias("orders"), F.sum("cancelled_orders").alias("cancelled_orders")
     )
+    return per_segment.withColumn("cancelled_share", F.col("cancelled_orders") / F.col("orders"))

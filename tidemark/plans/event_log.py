@@ -34,7 +34,7 @@ def order_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def status_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return H.status_transition_counts(H.order_status_history(inputs.events(spark, tables_dir)))
+    return H.status_transition_counts(inputs.events(spark, tables_dir))
 
 
 def order_fulfilment_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,11 +76,7 @@ def raw_event_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_expected_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audits failed by the latest state curated from the event log.
 
-    Only audited orders matter, so events are cut to audited ids with a
-    semi join before the reduction; the reduction groups by the same key, so
-    the cut cannot change any winner.
+    The log is reduced to one winner per order, in each task before the
+    shuffle, and only winners meet the audits.
     """
-    audits = inputs.audits(spark, tables_dir)
-    keys = audits.select("order_id").where("order_id is not null")
-    events = inputs.events(spark, tables_dir).join(keys, "order_id", "left_semi")
-    return Q.check_expected_statuses(_latest(events), audits)
+    return Q.check_expected_statuses(_latest(inputs.events(spark, tables_dir)), inputs.audits(spark, tables_dir))

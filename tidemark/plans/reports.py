@@ -10,12 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.functions.events import event_instant
 from tidemark.operators import audit as A
 from tidemark.operators import curate as C
+from tidemark.operators import customers as K
+from tidemark.operators import history as H
 from tidemark.operators import revenue as R
 from tidemark.operators import sketches as S
 from tidemark.operators.latest import latest_order_state, latest_order_state_as_of
 from tidemark.plans import inputs
+from tidemark.sources.landed_json import parse_customer_files
 
 # The instant of the point-in-time reports: the data as of mid-February 2024.
 AS_OF = "2024-02-15T00:00:00Z"
@@ -30,6 +34,10 @@ def _winners(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_order_state(inputs.events(spark, tables_dir))
 
 
+def _customer_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.customer_totals(_winners(spark, tables_dir), inputs.customers(spark, tables_dir))
+
+
 def top_customers_by_shipped_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship: five customers with the most revenue from orders now SHIPPED."""
     return R.top_customers_by_shipped_revenue(_winners(spark, tables_dir), 5)
@@ -40,11 +48,11 @@ def shipped_revenue_by_customer(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def shipped_revenue_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.shipped_revenue_by_segment(_curated(spark, tables_dir))
+    return R.shipped_revenue_by_segment(_customer_totals(spark, tables_dir))
 
 
 def top_customers_per_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.top_customers_per_segment(_curated(spark, tables_dir), 3)
+    return R.top_customers_per_segment(_customer_totals(spark, tables_dir), 3)
 
 
 def daily_order_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +91,7 @@ def approx_heavy_hitter_customers(spark: SparkSession, tables_dir: str) -> DataF
 
 def cancellation_rate_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cancelled share of current orders per customer segment."""
-    return R.cancellation_rate_by_segment(_curated(spark, tables_dir))
+    return R.cancellation_rate_by_segment(_customer_totals(spark, tables_dir))
 
 
 def curated_snapshot_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,3 +102,17 @@ def curated_snapshot_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_amount_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders whose amount was edited between valid events."""
     return A.order_amount_revisions(inputs.events(spark, tables_dir))
+
+
+def daily_open_order_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and amount still waiting to be shipped at the end of each day."""
+    return H.daily_open_order_backlog(inputs.events(spark, tables_dir))
+
+
+def curate_orders_with_customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated orders with the customer attributes that held when the order last changed."""
+    latest = _winners(spark, tables_dir)
+    curated = C.shape_curated(latest, inputs.customers(spark, tables_dir))
+    versions = K.customer_versions(parse_customer_files(inputs.customer_files(spark, tables_dir)))
+    dated = curated.withColumn("event_ts", event_instant("event_timestamp"))
+    return C.project_curated(K.enrich_with_customer_versions(dated, versions))

@@ -67,3 +67,14 @@ def parse_customer_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejected_customer_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = inputs.customer_files(spark, tables_dir).select("file_name", "landed_at", "content")
     return J.rejected_customer_files(files)
+
+
+def customer_file_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers whose landed files disagree with the customers table."""
+    landed = J.parse_customer_files(inputs.customer_files(spark, tables_dir))
+    return K.customer_file_conflicts(landed, inputs.customers(spark, tables_dir))
+
+
+def landed_line_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and value types that the landed event lines carry."""
+    return J.event_line_fields(inputs.event_lines(spark, tables_dir))
