@@ -2,9 +2,13 @@
 
 import datetime as dt
 
+import pytest
+
 import frames
+from planning import plan_text
 from tidemark.operators.curate import curate_orders
 from tidemark.operators.merge import upsert_orders
+from tidemark.plans import catalog_merge
 from tidemark.plans.catalog_merge import merge_into_catalog_table, registered_dates
 from tidemark.sources import curated_store as store
 
@@ -27,21 +31,64 @@ def test_merge_rewrites_only_touched_partitions(spark, scratch):
     store.register_curated_table(spark, f"{scratch}/v0", table)
     before = _files_by_date(spark, table)
 
-    # o-104 moves from 5 May to 6 May; o-105 is new on 7 May.
+    # w-75 moves from 8 to 9 July; w-77 is new on 10 July.
     new = frames.events(
         spark,
-        [frames.SAMPLE_EVENTS[8], ("o-105", "c-001", "2024-05-07T08:00:00Z", "CREATED", 12.0)],
+        [frames.SAMPLE_EVENTS[8], ("w-77", "shop-ash", "2031-07-10T08:00:00Z", "CREATED", 12.0)],
     )
     touched = merge_into_catalog_table(spark, table, new, cust, f"{scratch}/v1")
-    assert touched == [dt.date(2024, 5, 5), dt.date(2024, 5, 6), dt.date(2024, 5, 7)]
+    assert touched == [dt.date(2031, 7, 8), dt.date(2031, 7, 9), dt.date(2031, 7, 10)]
 
     expected = upsert_orders(base, new, cust)
     assert _rows(spark.table(table)) == _rows(expected)
     after = _files_by_date(spark, table)
-    for d in (dt.date(2024, 5, 1), dt.date(2024, 5, 3)):
+    for d in (dt.date(2031, 7, 3), dt.date(2031, 7, 4)):
         assert after[d] == before[d]
-    assert dt.date(2024, 5, 5) not in registered_dates(spark, table)
+    assert dt.date(2031, 7, 8) not in registered_dates(spark, table)
 
     again = merge_into_catalog_table(spark, table, new, cust, f"{scratch}/v2")
-    assert again == [dt.date(2024, 5, 6), dt.date(2024, 5, 7)]
+    assert again == [dt.date(2031, 7, 9), dt.date(2031, 7, 10)]
     assert _rows(spark.table(table)) == _rows(expected)
+
+
+def test_a_merge_stopped_at_any_statement_can_be_repeated(spark, scratch, monkeypatch):
+    cust = frames.customers(spark, frames.SAMPLE_CUSTOMERS)
+    base = curate_orders(frames.events(spark, frames.SAMPLE_EVENTS[:8]), cust)
+    new = frames.events(spark, [frames.SAMPLE_EVENTS[8], ("w-72", "shop-oak", "2031-07-04T09:00:00Z", "CANCELLED", 310.4)])
+    expected = _rows(upsert_orders(base, new, cust))
+    planned = catalog_merge._partition_statements
+
+    class Stopped(Exception):
+        pass
+
+    # One date is added, one repointed and one emptied: three statements.
+    for done in range(3):
+        store.write_curated(base, f"{scratch}/{done}/v0")
+        table = f"stopped_{done}_" + scratch.rsplit("-", 1)[-1][:10]
+        store.register_curated_table(spark, f"{scratch}/{done}/v0", table)
+
+        def first_statements(*args):
+            statements = planned(*args)
+            assert len(statements) == 3
+            yield from statements[:done]
+            raise Stopped
+
+        monkeypatch.setattr(catalog_merge, "_partition_statements", first_statements)
+        with pytest.raises(Stopped):
+            merge_into_catalog_table(spark, table, new, cust, f"{scratch}/{done}/v1")
+        monkeypatch.setattr(catalog_merge, "_partition_statements", planned)
+        spark.catalog.refreshTable(table)
+        assert {r.order_id for r in spark.table(table).collect()} == {"w-71", "w-72", "w-75"}
+        merge_into_catalog_table(spark, table, new, cust, f"{scratch}/{done}/v2")
+        assert _rows(spark.table(table)) == expected
+
+
+def test_second_read_of_the_table_is_limited_to_touched_dates(spark, scratch, monkeypatch):
+    table = "pruned_" + scratch.rsplit("-", 1)[-1][:10]
+    store.write_curated(curate_orders(frames.events(spark, frames.SAMPLE_EVENTS), None), f"{scratch}/v0")
+    store.register_curated_table(spark, f"{scratch}/v0", table)
+    plans = []
+    monkeypatch.setattr(catalog_merge, "write_curated", lambda df, path: (plans.append(plan_text(df)), store.write_curated(df, path)))
+    merge_into_catalog_table(spark, table, frames.events(spark, frames.SAMPLE_EVENTS[2:3]), None, f"{scratch}/v1")
+    filters = [line for line in plans[0].splitlines() if line.startswith("PartitionFilters")]
+    assert filters and all("2031-07-04" in line for line in filters)

@@ -52,7 +52,7 @@ def test_order_moving_date_leaves_old_partition(spark, scratch):
             store.write_curated(upsert_orders(table, frames.events(spark, [ev]), None), path)
             table = store.read_curated(spark, path)
         rows = table.collect()
-        assert [(r.order_id, r.order_date) for r in rows] == [("o-104", dt.date(2024, 5, 6))]
+        assert [(r.order_id, r.order_date) for r in rows] == [("w-75", dt.date(2031, 7, 9))]
 
 
 def test_current_row_wins_a_full_tie(spark):
@@ -75,6 +75,11 @@ def test_daily_upserts_equal_full_refresh(spark, scratch):
     assert _rows(spark.read.schema(CURATED_SCHEMA).parquet(last)) == _rows(curate_orders(ev, cust))
 
 
+def test_daily_upserts_of_an_empty_log_give_an_empty_table(spark, scratch):
+    last = apply_daily_upserts(spark, frames.landed(spark, []), None, scratch)
+    assert spark.read.schema(CURATED_SCHEMA).parquet(last).count() == 0
+
+
 def test_history_current_versions_are_latest_state(spark):
     ev = _log(spark)
     hist = order_status_history(ev)
@@ -86,7 +91,7 @@ def test_history_current_versions_are_latest_state(spark):
 
 def test_as_of_equals_versions_open_at_that_instant(spark):
     ev = _log(spark)
-    for t in ("2024-05-01T12:30:00Z", "2030-03-01T23:59:59Z", "2030-03-02T05:00:00Z"):
+    for t in ("2031-07-03T12:30:00Z", "2030-03-01T23:59:59Z", "2030-03-02T05:00:00Z"):
         as_of = curate_orders_as_of(ev, t).select("order_id", "event_timestamp", "status")
         cut = F.lit(t).cast("timestamp")
         open_at = order_status_history(ev).where(

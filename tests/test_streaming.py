@@ -1,7 +1,10 @@
 """Streaming jobs over a landing folder of JSON Lines files built in the test."""
 
+import datetime as dt
 import json
 
+import pytest
+
 import frames
 from tidemark.operators.curate import curate_orders
 from tidemark.operators.latest import latest_order_state
@@ -23,35 +26,24 @@ def _land(spark, folder, rows, name):
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
-
-
-def test_ingest_stream_restarts_and_equals_batch(spark, scratch):
-    landing, table, checkpoint = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/checkpoint"
-    cust = frames.customers(spark, frames.SAMPLE_CUSTOMERS + frames.EDGE_CUSTOMERS)
-    first, second = frames.SAMPLE_EVENTS + frames.EDGE_EVENTS[:6], frames.EDGE_EVENTS[6:]
-    for i, rows in enumerate((first, second, first)):
-        _land(spark, landing, rows, f"drop-{i}")
-        events = landed_event_stream(spark, f"{landing}/*", max_files_per_trigger=1, file_format="json")
-        query = I.ingest_order_stream(spark, events, cust, table, checkpoint)
-        query.awaitTermination()
-    result = I.curated_versions(spark, table).current()
-    expected = curate_orders(frames.events(spark, first + second), cust)
-    assert _rows(result) == _rows(expected)
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def test_revenue_stream_retracts_cancelled_orders(spark, scratch):
+@pytest.mark.parametrize("compact_every", [1, 2, 50])
+def test_revenue_stream_retracts_cancelled_orders(spark, scratch, monkeypatch, compact_every):
+    monkeypatch.setattr(I, "COMPACT_EVERY", compact_every)
     landing, out, checkpoint = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/checkpoint"
     shipped = [("o-1", "c-1", "2024-01-01T00:00:00Z", "SHIPPED", 10.0), ("o-2", "c-1", "2024-01-01T00:00:00Z", "SHIPPED", 5.0)]
     cancelled = [("o-1", "c-1", "2024-01-02T00:00:00Z", "CANCELLED", 10.0)]
-    for i, rows in enumerate((shipped, cancelled)):
+    shipped += [("o-3", "c-2", "2024-01-01T00:00:00Z", "SHIPPED", 1e37), ("o-4", "c-2", "2024-01-01T00:00:00Z", "SHIPPED", 1.5)]
+    moved = [("o-3", "c-3", "2024-01-03T00:00:00Z", "SHIPPED", 3.0)]
+    for i, rows in enumerate((shipped, cancelled, moved, shipped)):
         _land(spark, landing, rows, f"drop-{i}")
         events = landed_event_stream(spark, f"{landing}/*", file_format="json")
         I.stream_shipped_revenue_by_customer(spark, events, out, checkpoint).awaitTermination()
-    _, revenue = I.revenue_versions(spark, out)
-    got = _rows(I.shipped_revenue_table(revenue.current()))
-    expected = _rows(shipped_revenue_by_customer(latest_order_state(frames.events(spark, shipped + cancelled))))
-    assert got == expected == [("c-1", 5.0)]
+    got = _rows(I.shipped_revenue_table(I.revenue_versions(spark, out).current()))
+    expected = _rows(shipped_revenue_by_customer(latest_order_state(frames.events(spark, shipped + cancelled + moved))))
+    assert got == expected == [("c-1", 5.0), ("c-2", 1.5), ("c-3", 3.0)]
 
 
 def test_hourly_windows_and_landing_quality(spark, scratch):
@@ -61,25 +53,30 @@ def test_hourly_windows_and_landing_quality(spark, scratch):
     events = landed_event_stream(spark, f"{landing}/*", file_format="json")
     W.stream_hourly_valid_events(spark, events, f"{scratch}/hourly", f"{scratch}/c1").awaitTermination()
     hourly = _rows(W.hourly_view(W.hourly_table(spark, f"{scratch}/hourly").current()).select("events", "total_amount"))
-    assert sorted(hourly) == sorted([(1, 120.5), (1, 120.5), (1, 300.0), (1, 300.0), (1, 89.99), (1, 89.99)])
+    assert sorted(hourly) == sorted([(1, 44.25), (1, 47.75), (1, 310.4), (1, 18.6), (1, 18.6)])
     events = landed_event_stream(spark, f"{landing}/*", file_format="json")
     W.stream_landing_quality_by_hour(spark, events, f"{scratch}/landing-q", f"{scratch}/c2").awaitTermination()
     quality = W.landing_table(spark, f"{scratch}/landing-q").current().collect()
     assert sum(r.rows for r in quality) == len(rows) + 1
-    assert sum(r.invalid_rows for r in quality) == 4
+    assert sum(r.invalid_rows for r in quality) == 5
 
 
 def test_dedupe_stream_drops_replayed_rows(spark, scratch):
-    import datetime as dt
-
     landing = f"{scratch}/landing"
     landed = [r + ("f-1", dt.datetime(2024, 1, 1, 1)) for r in frames.SAMPLE_EVENTS[:4]]
     df = frames.landed(spark, landed)
     df.write.mode("append").parquet(f"{landing}/a")
-    df.union(df).write.mode("append").parquet(f"{landing}/b")
+    # Rows far newer, then one nearly as old as the first: none may be lost.
+    later = frames.landed(spark, [r[:5] + ("f-2", dt.datetime(2024, 1, 10, 1)) for r in frames.SAMPLE_EVENTS[:2]])
+    late = frames.landed(spark, [frames.SAMPLE_EVENTS[5] + ("f-3", dt.datetime(2024, 1, 1, 2))])
+    df.union(df).union(later).write.mode("append").parquet(f"{landing}/b")
+    df.union(late).write.mode("append").parquet(f"{landing}/c")
     events = landed_event_stream(spark, f"{landing}/*", max_files_per_trigger=1)
     W.stream_dedupe_replayed_events(spark, events, f"{scratch}/out", f"{scratch}/c").awaitTermination()
-    assert _rows(W.read_deduplicated(spark, f"{scratch}/out")) == _rows(df)
+    assert _rows(W.read_deduplicated(spark, f"{scratch}/out")) == _rows(df.union(later).union(late))
+    events = landed_event_stream(spark, f"{landing}/*", max_files_per_trigger=1)
+    W.stream_landing_quality_by_hour(spark, events, f"{scratch}/quality", f"{scratch}/c2").awaitTermination()
+    assert sum(r.rows for r in W.landing_table(spark, f"{scratch}/quality").current().collect()) == 4 * len(landed) + 3
 
 
 def test_retried_batch_rewrites_its_own_version(spark, scratch):
@@ -104,6 +101,6 @@ def test_stream_into_catalog_table_equals_batch(spark, scratch):
     for i, rows in enumerate((first, second, first)):
         _land(spark, landing, rows, f"drop-{i}")
         events = landed_event_stream(spark, f"{landing}/*", max_files_per_trigger=1, file_format="json")
-        I.ingest_into_catalog_table(spark, events, cust, table, f"{scratch}/versions", f"{scratch}/cp").awaitTermination()
+        I.ingest_order_stream(spark, events, cust, table, f"{scratch}/versions", f"{scratch}/cp").awaitTermination()
     expected = curate_orders(frames.events(spark, first + second), cust)
     assert _rows(spark.table(table)) == _rows(expected)

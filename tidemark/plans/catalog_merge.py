@@ -10,14 +10,16 @@ valid events, plus the dates written on those events: every merged row
 lands on one of them, and an order whose state moves to another date
 touches both.  Computing them needs no merge, only a semi join and a
 projection; a date in the list whose rows do not change is rewritten with
-the same rows.  Their list is bounded by the number
-of dates, not rows, and is the only thing brought to the driver, to issue
-two partition statements: drop the touched partitions, then add the
-rewritten ones at their new locations (the table is external, so dropping
-a partition leaves its files in place).  The upsert is idempotent, so a merge retried
-after a failure part-way through the partition statements converges to the
-same table.  Readers running during the statements may briefly see some
-partitions from before and some from after the merge.
+the same rows.  Their list is bounded by the number of dates, not rows, and
+is all that reaches the driver, to issue the partition statements.
+
+The statements never take a row out of the table before its successor is in:
+partitions for new dates are added first, existing ones are repointed, and
+emptied ones are dropped last.  A merge that stops in between leaves at worst
+an order under both its old and its new date; merging the same events again,
+into another new folder, keeps the better of the two and ends in the same
+table as a merge that never stopped.  Readers may see some partitions from
+before and some from after the merge while the statements run.
 """
 
 from __future__ import annotations
@@ -28,9 +30,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.events import written_date
-from tidemark.operators.events import valid_events_with_instant
+from tidemark.operators.latest import latest_order_state
 from tidemark.operators.merge import upsert_orders
-from tidemark.schemas import CURATED_COLUMNS, EVENT_SCHEMA
+from tidemark.schemas import CURATED_COLUMNS, CURATED_SCHEMA, EVENT_FIELDS, EVENT_SCHEMA
 from tidemark.plans import inputs
 from tidemark.session import configure, fresh_location
 from tidemark.sources.curated_store import PARTITION_COLUMN, register_curated_table, write_curated
@@ -47,6 +49,32 @@ def registered_dates(spark: SparkSession, table: str) -> list[dt.date]:
     return [dt.date.fromisoformat(s[len(prefix) :]) for s in specs if s.startswith(prefix)]
 
 
+def _partition_statements(
+    table: str, path: str, touched: list[dt.date], written: set[dt.date], registered: set[dt.date]
+) -> list[str]:
+    """Statements that point the touched dates at ``path``, in the order that loses no row."""
+    location = {d: f"LOCATION '{path}/{PARTITION_COLUMN}={d.isoformat()}'" for d in written}
+    added = " ".join(f"{_spec(d)} {location[d]}" for d in touched if d in written - registered)
+    emptied = ", ".join(_spec(d) for d in touched if d in registered - written)
+    return [
+        *([f"ALTER TABLE {table} ADD {added}"] if added else []),
+        *(f"ALTER TABLE {table} {_spec(d)} SET {location[d]}" for d in touched if d in written & registered),
+        *([f"ALTER TABLE {table} DROP IF EXISTS {emptied}"] if emptied else []),
+    ]
+
+
+def touched_dates(current: DataFrame, fresh: DataFrame) -> list[dt.date]:
+    """Dates that a merge of ``fresh`` (a valid event per order) may change, ascending."""
+    dates = (
+        current.join(fresh.select("order_id"), "order_id", "left_semi")
+        .select(PARTITION_COLUMN)
+        .union(fresh.select(written_date("event_timestamp").alias(PARTITION_COLUMN)))
+        .where(F.col(PARTITION_COLUMN).isNotNull())
+        .distinct()
+    )
+    return sorted(r[PARTITION_COLUMN] for r in dates.collect())
+
+
 def merge_into_catalog_table(
     spark: SparkSession,
     table: str,
@@ -57,44 +85,32 @@ def merge_into_catalog_table(
 ) -> list[dt.date]:
     """Upsert ``new_events`` into catalog ``table``, rewriting only touched dates.
 
-    Orders without new valid events keep their rows as stored; a table
-    written by this library already holds one row per order.  The touched
-    partitions are written under ``version_path`` (a new folder)
-    and the table's partitions are repointed to them.  Returns the touched
-    dates.
+    The events are reduced to one winner per order once, and stored next to
+    ``version_path``; all later steps read those.  Orders without new valid
+    events keep their rows as stored; a table written by this library already
+    holds one row per order.  ``version_path`` must be a new folder for every
+    attempt, as the table may already point into that of a stopped one.
+    Returns the touched dates.
     """
     configure(spark)
+    events_path = f"{version_path.rstrip('/')}-events"
+    latest_order_state(new_events).select(*EVENT_FIELDS).write.parquet(events_path)
+    fresh = spark.read.schema(EVENT_SCHEMA).parquet(events_path)
     current = spark.table(table).select(*CURATED_COLUMNS)
-    fresh_events = valid_events_with_instant(new_events)
-    keys = fresh_events.select("order_id").distinct()
-    touched_current = current.join(keys, "order_id", "left_semi")
-
-    dates = (
-        touched_current.select(PARTITION_COLUMN)
-        .union(fresh_events.select(written_date("event_timestamp").alias(PARTITION_COLUMN)))
-        .where(F.col(PARTITION_COLUMN).isNotNull())
-        .distinct()
-    )
-    touched = sorted(r[PARTITION_COLUMN] for r in dates.collect())
+    keys = fresh.select("order_id")
+    touched = touched_dates(current, fresh)
     if not touched:
         return []
-    merged = upsert_orders(touched_current, new_events, customers, customers_reduced)
 
-    in_touched = F.col(PARTITION_COLUMN).isin([F.lit(d) for d in touched])
-    untouched_rows = current.where(in_touched).join(keys, "order_id", "left_anti")
-    write_curated(untouched_rows.unionByName(merged), version_path)
+    # Only the touched partitions are read again.
+    affected = current.where(F.col(PARTITION_COLUMN).isin(touched))
+    merged = upsert_orders(affected.join(keys, "order_id", "left_semi"), fresh, customers, customers_reduced)
+    write_curated(affected.join(keys, "order_id", "left_anti").unionByName(merged), version_path)
 
-    written = spark.read.parquet(version_path).select(PARTITION_COLUMN).distinct()
+    written = spark.read.schema(CURATED_SCHEMA).parquet(version_path).select(PARTITION_COLUMN).distinct()
     present = {r[PARTITION_COLUMN] for r in written.collect()}
-    existing = set(registered_dates(spark, table))
-    stale = [d for d in touched if d in existing]
-    if stale:
-        specs = ", ".join(_spec(d) for d in stale)
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
-    fresh = [d for d in touched if d in present]
-    if fresh:
-        specs = " ".join(f"{_spec(d)} LOCATION '{version_path}/{PARTITION_COLUMN}={d.isoformat()}'" for d in fresh)
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}")
+    for statement in _partition_statements(table, version_path, touched, present, set(registered_dates(spark, table))):
+        spark.sql(statement)
     spark.catalog.refreshTable(table)
     return touched
 

@@ -19,7 +19,7 @@ from tidemark.operators.customers import customer_dimension_current
 from tidemark.sources import curated_store as store
 from tidemark.sources import landed_json as J
 from tidemark.plans import inputs
-from tidemark.schemas import CURATED_SCHEMA, EVENT_FIELDS
+from tidemark.schemas import CURATED_SCHEMA, EVENT_FIELDS, EVENT_SCHEMA
 from tidemark.session import configure, fresh_location
 
 
@@ -75,7 +75,8 @@ def stage_by_landing_day(events: DataFrame, path: str) -> DataFrame:
         .partitionBy(LANDING_DAY)
         .parquet(path)
     )
-    return events.sparkSession.read.parquet(path)
+    schema = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in EVENT_SCHEMA.fields)}, {LANDING_DAY} date"
+    return events.sparkSession.read.schema(schema).parquet(path)
 
 
 def landing_days(staged: DataFrame) -> list:
@@ -112,12 +113,13 @@ def apply_daily_upserts(
         dimension = spark.read.parquet(f"{root}/customers")
     current = start if start is not None else spark.createDataFrame([], CURATED_SCHEMA)
     last = f"{root}/empty"
-    for day in landing_days(staged):
+    days = landing_days(staged)
+    for day in days:
         last = f"{root}/day={day.isoformat()}"
         todays = staged.where(F.col(LANDING_DAY) == F.lit(day))
         M.upsert_orders(current, todays, dimension, customers_reduced=True).write.mode("overwrite").parquet(last)
         current = spark.read.schema(CURATED_SCHEMA).parquet(last)
-    if start is None and not landing_days(staged):
+    if not days:
         current.write.mode("overwrite").parquet(last)
     return last
 
@@ -130,6 +132,38 @@ def daily_incremental_upserts(spark: SparkSession, tables_dir: str) -> DataFrame
     return store.read_curated(spark, f"{root}/published")
 
 
+# The load time at which the stored table is looked up, and the two loads compared.
+LOAD_TIME = "2024-02-15T12:00:00Z"
+CHANGES_SINCE, CHANGES_UNTIL = "2024-02-15T00:00:00Z", "2024-02-22T00:00:00Z"
+
+
+def read_version(spark: SparkSession, root: str, load_time: str) -> DataFrame:
+    """The newest daily version under ``root`` that was published by ``load_time``.
+
+    ``apply_daily_upserts`` stores the version of a landing day in
+    ``day=<date>``; it counts as published at the midnight that ends the day.
+    Only the folder names are listed to find it, and it is read as stored.
+    """
+    published = F.col("day") < F.to_date(F.lit(load_time).cast("timestamp"))
+    days = spark.read.schema("day date").option("basePath", root).parquet(f"{root}/day=*")
+    newest = days.where(published).agg(F.max("day")).first()[0]
+    if newest is None:
+        return spark.createDataFrame([], CURATED_SCHEMA)
+    return spark.read.schema(CURATED_SCHEMA).parquet(f"{root}/day={newest.isoformat()}")
+
+
+def read_version_by_load_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The curated table as it was published at midday of 15 February 2024."""
+    root = fresh_location(spark, "daily-versions")
+    apply_daily_upserts(spark, inputs.events(spark, tables_dir), inputs.customers(spark, tables_dir), root)
+    return read_version(spark, root, LOAD_TIME)
+
+
+def curated_changes_between_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders inserted or changed by a week of landings, with their former state."""
+    return M.changes_between_loads(inputs.events(spark, tables_dir), CHANGES_SINCE, CHANGES_UNTIL)
+
+
 def load_landing(
     spark: SparkSession,
     current: DataFrame,

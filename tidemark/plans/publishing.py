@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import curate as C
 from tidemark.operators import events as E
+from tidemark.operators import quality as Q
 from tidemark.sources import curated_store as store
 from tidemark.sources import landed_json as J
 from tidemark.plans import inputs
@@ -118,6 +119,36 @@ def curate_orders_from_landed_files(spark: SparkSession, tables_dir: str) -> Dat
     return store.read_curated(spark, run.output_path)
 
 
+class FailedChecks(ValueError):
+    """A new curated table broke a check and was not published."""
+
+
+def run_curation_from_paths(spark: SparkSession, events_path: str, customers_path: str, output_path: str) -> CurationRun:
+    """Full refresh from landed files: JSON Lines events and JSON array customers.
+
+    The new table is first written to a folder of its own and checked there for
+    positive amounts, unique orders and required columns.  Only then does it
+    replace ``output_path``; if a check fails, ``FailedChecks`` is raised and
+    the earlier output stays.  Malformed lines and rejected customer files are
+    written next to the new table, under ``malformed_lines`` and
+    ``rejected_files``.
+    """
+    configure(spark)
+    root = fresh_location(spark, "curation-from-paths")
+    events, files = J.read_order_events(spark, events_path), J.read_customer_files(spark, customers_path)
+    customers = J.parse_customer_files(files)
+    events.where("malformed").select("source_file").write.parquet(f"{root}/malformed_lines")
+    J.rejected_customer_files(files).write.parquet(f"{root}/rejected_files")
+    store.write_curated(C.curate_orders(events, customers), f"{root}/curated")
+    checked = Q.validate_curated(store.read_curated(spark, f"{root}/curated"))
+    failed = [r["check_name"] for r in checked.where("violations > 0").collect()]
+    if failed:
+        raise FailedChecks(f"not published, failed: {', '.join(failed)}")
+    store.write_curated(store.read_curated(spark, f"{root}/curated"), output_path)
+    published = store.read_curated(spark, output_path)
+    return CurationRun(output_path, run_summary_frame(spark, events, customers, published))
+
+
 def write_read_curated_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the curated table partitioned by date, then read it back."""
     path = fresh_location(spark, "round-trip")
@@ -151,13 +182,18 @@ def scan_orders_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Top five customers by shipped revenue over a registered curated table,
-# as plain SQL; {table} is the catalog name.
+# as plain SQL; {table} is the catalog name.  Amounts of 1e15 and more have no
+# cents and would overflow an exact sum, so they are added apart.
 TOP_CUSTOMERS_SQL = """
-SELECT customer_id,
-       CAST(SUM(CAST(total_amount AS DECIMAL(38, 2))) AS DOUBLE) AS shipped_revenue
-FROM {table}
-WHERE status = 'SHIPPED'
-GROUP BY customer_id
+SELECT customer_id, COALESCE(exact + COALESCE(large, 0), large) AS shipped_revenue
+FROM (
+  SELECT customer_id,
+         CAST(SUM(CAST(CASE WHEN ABS(total_amount) < 1e15 THEN total_amount END AS DECIMAL(38, 2))) AS DOUBLE) AS exact,
+         SUM(CASE WHEN ABS(total_amount) >= 1e15 AND ABS(total_amount) < DOUBLE('Infinity') THEN total_amount END) AS large
+  FROM {table}
+  WHERE status = 'SHIPPED'
+  GROUP BY customer_id
+)
 ORDER BY shipped_revenue DESC, customer_id ASC NULLS LAST
 LIMIT 5
 """

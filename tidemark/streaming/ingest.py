@@ -1,36 +1,29 @@
-"""Stateful ingestion: fold landed event files into the curated table.
+"""Stateful ingestion: fold landed event files into published tables.
 
 Spark's streaming state stores cannot hold "the newest row per order"
 without a window function (rejected on streams) or unbounded state, so the
-state lives in the published table itself.  Each micro-batch merges its
-events into the newest committed version with the same winner rule as the
-batch refresh (a total order, so merging is associative), which is why the
-stream's final table equals the full refresh however the files were split
-into batches.  Late events are compared, never dropped.
+state lives in published tables.  Each micro-batch merges its events with the
+same winner rule as the batch refresh (a total order, so merging is
+associative), which is why the stream's final table equals the full refresh
+however the files were split into batches.  Late events are compared, never
+dropped.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import (
-    DecimalType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
+from pyspark.sql.types import DecimalType, DoubleType, LongType, StringType, StructField, StructType
 
-from tidemark.functions.events import cents
+from tidemark.functions.events import beyond_cents, cents, total_of
 from tidemark.operators.customers import customer_dimension_current
 from tidemark.operators.events import valid_events_with_instant
 from tidemark.operators.latest import WINNER_COLUMNS, winners
-from tidemark.operators.merge import upsert_orders
 from tidemark.plans.catalog_merge import merge_into_catalog_table
-from tidemark.schemas import CURATED_SCHEMA
+from tidemark.schemas import CUSTOMER_SCHEMA
 from tidemark.session import configure
 from tidemark.streaming.landing import VersionedTable
 
@@ -43,63 +36,57 @@ def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool, name: st
     return writer.start()
 
 
-def curated_versions(spark: SparkSession, output_root: str) -> VersionedTable:
-    return VersionedTable(spark, output_root, CURATED_SCHEMA, partition_by="order_date")
-
-
 def ingest_order_stream(
     spark: SparkSession,
     events: DataFrame,
     customers: DataFrame | None,
-    output_root: str,
+    table: str,
+    version_root: str,
     checkpoint: str,
     available_now: bool = True,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Start a query that upserts each micro-batch of ``events`` into the curated table.
-
-    ``events`` is a streaming DataFrame of landed events.  After each batch
-    the table is published, partitioned by ``order_date``, as a new version
-    under ``output_root`` (see ``VersionedTable``); read the newest with
-    ``curated_versions(spark, output_root).current()``.  The customer
-    dimension is reduced once when the query starts and reused by every
-    batch, so it must not change during a run for the stream to equal a
-    full refresh.
+    """Start a query that merges each micro-batch into partitioned catalog ``table``.
+
+    Each batch rewrites only the date partitions it touches and repoints them
+    (see ``merge_into_catalog_table``), so the cost of a batch follows the
+    dates it changes rather than the size of the table.  Every attempt at a
+    batch writes to a new folder under ``version_root``: a retry never
+    overwrites files that the table may already point to, and merging the same
+    events again leaves the same table.  ``table`` must exist (for example
+    created empty with ``create_curated_table``).  The customer dimension is
+    reduced once, when the query starts.
     """
     configure(spark)
-    table = curated_versions(spark, output_root)
-    table.initialise()
-    dimension = None
+    root, dimension = version_root.rstrip("/"), None
     if customers is not None:
-        dimension_path = f"{output_root.rstrip('/')}/_customers"
-        customer_dimension_current(customers).write.mode("overwrite").parquet(dimension_path)
-        dimension = spark.read.parquet(dimension_path)
+        dimension_path = f"{root}/customers-{uuid.uuid4().hex}"
+        customer_dimension_current(customers).write.parquet(dimension_path)
+        dimension = spark.read.schema(CUSTOMER_SCHEMA).parquet(dimension_path)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        current = table.before(batch_id)
-        table.publish(upsert_orders(current, batch, dimension, customers_reduced=True), batch_id)
+        attempt = f"{root}/batch-{batch_id}-{uuid.uuid4().hex}"
+        merge_into_catalog_table(spark, table, batch, dimension, attempt, customers_reduced=True)
 
     return _start(events, fold, checkpoint, available_now, name)
 
 
 # Per-order state of the revenue stream: the winning event of each order.
-STATE_SCHEMA = StructType(
-    [
-        StructField("order_id", StringType(), True),
-        StructField("customer_id", StringType(), True),
-        StructField("event_timestamp", StringType(), True),
-        StructField("status", StringType(), True),
-        StructField("total_amount", DoubleType(), True),
-        StructField("event_ts", TimestampType(), True),
-    ]
+STATE_DDL = (
+    "order_id string, customer_id string, event_timestamp string, status string, "
+    "total_amount double, event_ts timestamp, batch long"
 )
+#: Every so many batches the winners of all orders are written, not only changed ones.
+COMPACT_EVERY = 50
 
-# Running shipped revenue per customer, as exact cents, with the number of
-# shipped orders behind it (a customer whose count drops to zero is absent).
+# Running shipped revenue per customer, as exact cents and the amounts too
+# large for cents, with the number of shipped orders behind it (a customer
+# whose count drops to zero is absent).
 REVENUE_SCHEMA = StructType(
     [
         StructField("customer_id", StringType(), True),
         StructField("revenue", DecimalType(38, 2), True),
+        StructField("large_revenue", DoubleType(), True),
         StructField("shipped_orders", LongType(), True),
     ]
 )
@@ -111,21 +98,26 @@ def _shipped_contribution(orders: DataFrame, sign: int) -> DataFrame:
     return orders.where(F.col("status") == F.lit(SHIPPED)).select(
         "customer_id",
         (cents("total_amount") * F.lit(sign)).cast(DecimalType(38, 2)).alias("revenue"),
+        (beyond_cents("total_amount") * F.lit(float(sign))).alias("large_revenue"),
         F.lit(sign).cast("bigint").alias("shipped_orders"),
     )
 
 
-def revenue_versions(spark: SparkSession, output_root: str) -> tuple[VersionedTable, VersionedTable]:
-    """The per-order state and the per-customer revenue tables of a revenue stream."""
-    return (
-        VersionedTable(spark, f"{output_root}/state", STATE_SCHEMA),
-        VersionedTable(spark, f"{output_root}/revenue", REVENUE_SCHEMA),
-    )
+def revenue_versions(spark: SparkSession, output_root: str) -> VersionedTable:
+    """The per-customer revenue table of a revenue stream."""
+    return VersionedTable(spark, f"{output_root}/revenue", REVENUE_SCHEMA)
 
 
 def shipped_revenue_table(revenue: DataFrame) -> DataFrame:
     """The published view of the revenue table: customer and shipped revenue."""
-    return revenue.select("customer_id", F.col("revenue").cast("double").alias("shipped_revenue"))
+    return revenue.select("customer_id", total_of("revenue", "large_revenue").alias("shipped_revenue"))
+
+
+def _state_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """Winners written since the last batch that wrote all of them, newest not yet chosen."""
+    complete = max(0, batch_id - 1) // COMPACT_EVERY * COMPACT_EVERY
+    log = spark.read.schema(STATE_DDL).parquet(path)
+    return log.where(F.col("batch").between(complete, batch_id - 1)).select(*WINNER_COLUMNS)
 
 
 def stream_shipped_revenue_by_customer(
@@ -142,20 +134,23 @@ def stream_shipped_revenue_by_customer(
     with the stored winners of the same orders only.  An order whose winner
     changes retracts its old contribution (if it was SHIPPED) and adds the
     new one, so cancelled or re-assigned orders stop counting for their
-    former customer.  Work per batch is the touched orders plus one pass
-    over the per-customer totals.
+    former customer.  A batch appends the winners of the orders it touches,
+    and now and then those of all orders, so later batches read a short log.
     """
     configure(spark)
-    state_table, revenue_table = revenue_versions(spark, output_root)
-    state_table.initialise()
+    state_path, revenue_table = f"{output_root}/state", revenue_versions(spark, output_root)
+    spark.createDataFrame([], STATE_DDL).drop("batch").write.mode("overwrite").parquet(f"{state_path}/batch=-1")
     revenue_table.initialise()
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         incoming = winners(valid_events_with_instant(batch))
         keys = incoming.select("order_id")
-        state = state_table.before(batch_id)
-        old = state.join(keys, "order_id", "left_semi")
-        new = winners(old.unionByName(incoming.select(*WINNER_COLUMNS)))
+        state = _state_before(spark, state_path, batch_id)
+        old = winners(state.join(keys, "order_id", "left_semi"))
+        path = f"{state_path}/batch={batch_id}"
+        compact = batch_id % COMPACT_EVERY == 0
+        winners((state if compact else old).unionByName(incoming)).write.mode("overwrite").parquet(path)
+        new = spark.read.schema(STATE_DDL).parquet(path).select(*WINNER_COLUMNS).join(keys, "order_id", "left_semi")
         deltas = _shipped_contribution(old, -1).unionByName(_shipped_contribution(new, 1))
         revenue = (
             revenue_table.before(batch_id)
@@ -163,46 +158,11 @@ def stream_shipped_revenue_by_customer(
             .groupBy("customer_id")
             .agg(
                 F.sum("revenue").cast(DecimalType(38, 2)).alias("revenue"),
+                F.sum("large_revenue").alias("large_revenue"),
                 F.sum("shipped_orders").cast("bigint").alias("shipped_orders"),
             )
             .where(F.col("shipped_orders") > 0)
         )
-        state_table.publish(state.join(keys, "order_id", "left_anti").unionByName(new), batch_id)
         revenue_table.publish(revenue, batch_id)
 
     return _start(events, fold, checkpoint, available_now, name)
-
-
-def ingest_into_catalog_table(
-    spark: SparkSession,
-    events: DataFrame,
-    customers: DataFrame | None,
-    table: str,
-    version_root: str,
-    checkpoint: str,
-    available_now: bool = True,
-    name: str | None = None,
-) -> StreamingQuery:
-    """Start a query that merges each micro-batch into partitioned catalog ``table``.
-
-    Each batch rewrites only the date partitions it touches, into
-    ``<version_root>/batch=<id>``, and repoints them (see
-    ``merge_into_catalog_table``), so the cost of a batch follows the dates
-    it changes rather than the size of the table.  The merge is idempotent:
-    a retried batch rewrites its own folder and leaves the same table.
-    ``table`` must exist (for example created empty with
-    ``create_curated_table``).
-    """
-    configure(spark)
-    dimension = None
-    if customers is not None:
-        dimension_path = f"{version_root.rstrip('/')}/_customers"
-        customer_dimension_current(customers).write.mode("overwrite").parquet(dimension_path)
-        dimension = spark.read.parquet(dimension_path)
-
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        merge_into_catalog_table(
-            spark, table, batch, dimension, f"{version_root.rstrip('/')}/batch={batch_id}", customers_reduced=True
-        )
-
-    return _start(events, fold, checkpoint, available_now, name)

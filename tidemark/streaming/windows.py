@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DecimalType, LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import DecimalType, DoubleType, LongType, StructField, StructType, TimestampType
 
-from tidemark.functions.events import cents, valid_amount
+from tidemark.functions.events import beyond_cents, cents, total_of, valid_amount
 from tidemark.operators.events import parse_event_time, valid_events_with_instant
 from tidemark.schemas import LANDED_EVENT_COLUMNS
 from tidemark.session import configure
@@ -29,6 +29,7 @@ HOURLY_SCHEMA = StructType(
         StructField("window_end", TimestampType(), True),
         StructField("events", LongType(), True),
         StructField("amount", DecimalType(38, 2), True),
+        StructField("large_amount", DoubleType(), True),
     ]
 )
 
@@ -57,7 +58,7 @@ def _merge_updates(table: VersionedTable, key: str):
 
 
 def hourly_valid_events(events: DataFrame, lateness: str) -> DataFrame:
-    """Valid events per UTC event-time hour: count and exact cent total."""
+    """Valid events per UTC event-time hour: count, exact cents, and amounts too large for cents."""
     return (
         valid_events_with_instant(events)
         .withWatermark("event_ts", lateness)
@@ -65,12 +66,14 @@ def hourly_valid_events(events: DataFrame, lateness: str) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("events"),
             F.sum(cents("total_amount")).cast(DecimalType(38, 2)).alias("amount"),
+            F.sum(beyond_cents("total_amount")).alias("large_amount"),
         )
         .select(
             F.col("w.start").alias("window_start"),
             F.col("w.end").alias("window_end"),
             "events",
             "amount",
+            "large_amount",
         )
     )
 
@@ -81,7 +84,7 @@ def hourly_table(spark: SparkSession, output_root: str) -> VersionedTable:
 
 def hourly_view(hourly: DataFrame) -> DataFrame:
     return hourly.select(
-        "window_start", "window_end", "events", F.col("amount").cast("double").alias("total_amount")
+        "window_start", "window_end", "events", total_of("amount", "large_amount").alias("total_amount")
     )
 
 
@@ -145,10 +148,13 @@ def stream_landing_quality_by_hour(
     events: DataFrame,
     output_root: str,
     checkpoint: str,
-    lateness: str = "1 day",
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Rows received and rows invalid per UTC landing hour, as files land."""
+    """Rows received and rows invalid per UTC landing hour, as files land.
+
+    State is one row per landing hour and is kept for good, so rows of an hour
+    count however late their file is taken.
+    """
     configure(spark)
     table = landing_table(spark, output_root)
     table.initialise()
@@ -157,8 +163,7 @@ def stream_landing_quality_by_hour(
         F.col("order_id").isNotNull() & F.col("event_ts").isNotNull() & valid_amount("total_amount"),
     )
     per_hour = (
-        flagged.withWatermark("ingested_at", lateness)
-        .groupBy(F.window("ingested_at", HOUR).alias("w"))
+        flagged.groupBy(F.window("ingested_at", HOUR).alias("w"))
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count(F.when(~F.col("_valid"), 1)).alias("invalid_rows"),
@@ -173,23 +178,23 @@ def stream_landing_quality_by_hour(
     return _trigger(writer, available_now).start()
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def stream_dedupe_replayed_events(
     spark: SparkSession,
     events: DataFrame,
     output_path: str,
     checkpoint: str,
-    lateness: str = "1 day",
     available_now: bool = True,
 ) -> StreamingQuery:
     """Emit each distinct landed row once, dropping exact replays.
 
-    A watermarked streaming aggregation keyed on all seven columns: copies
-    are combined in each map task before the shuffle (so even a row copied a
-    huge number of times costs one state update per task), and the state
-    store, kept in the checkpoint, remembers rows already seen.  A re-landed
-    file repeats its rows with the same landing time, so the landing time is
-    both a key and the watermark: state for rows landed more than
-    ``lateness`` before the newest landing is dropped.
+    A streaming aggregation keyed on all seven columns: copies are combined
+    in each map task before the shuffle (so even a row copied a huge number
+    of times costs one state update per task), and the state store, kept in
+    the checkpoint, remembers every row seen.  A replay can come at any time,
+    so no state is dropped; it is held on disk by RocksDB, not in memory.
 
     The aggregate records the micro-batch time of a row's first and latest
     sighting (``current_timestamp()`` is fixed within a micro-batch); each
@@ -202,7 +207,6 @@ def stream_dedupe_replayed_events(
     seen = (
         events.select(*cols)
         .withColumn("_seen_at", F.current_timestamp())
-        .withWatermark("ingested_at", lateness)
         .groupBy(*cols)
         .agg(F.min("_seen_at").alias("_first_seen"), F.max("_seen_at").alias("_last_seen"))
     )
@@ -216,7 +220,13 @@ def stream_dedupe_replayed_events(
         .foreachBatch(emit)
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, available_now).start()
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    spark.conf.set(provider, ROCKSDB)
+    try:
+        return _trigger(writer, available_now).start()
+    finally:
+        spark.conf.set(provider, before)
 
 
 def read_deduplicated(spark: SparkSession, output_path: str) -> DataFrame:
