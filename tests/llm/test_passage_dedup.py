@@ -44,7 +44,7 @@ def test_same_bytes_go_as_by_looking_up_every_string(corpus, monkeypatch, most_c
     monkeypatch.setattr(passage_dedup, "MOST_COMPARED", most_compared)
     monkeypatch.setattr(passage_dedup, "COMPARED_BYTES", 2000)
     rows = [r for r in ODD if r[0] != 11] + passages()
-    docs = corpus(rows).withColumns({c: F.lit(1) for c in ("first", "head", "runs")})
+    docs = corpus(rows).withColumns({c: F.lit(1) for c in ("first", "head", "runs", "removed", "kept")})
     found = without_repeated_passages(docs, batches=3).collect()
     assert {r["doc_id"]: bytes(r["kept"]) for r in found} == expected(rows)
     for r in found:

@@ -1,4 +1,5 @@
 import corpus_pipeline
+from pyspark.sql import functions as F
 from texts import ODD, prose
 
 from tidemark.llm.storage import documents
@@ -12,7 +13,8 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, corpus, scratc
     labels = [(r[0], int(r[0] < 300), 0) for r in clean + junk]
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
 
-    docs, ids = documents(spark, scratch), []
+    clashing = ("rows", "times", "copy", "removed", "measures", "n_words", "n_lines", "size", "taken", "id")
+    docs, ids = documents(spark, scratch).withColumns({c: F.lit("x") for c in clashing}), []
     for _, stage in corpus_pipeline.STAGES[:4]:
         out = stage(spark, docs, scratch)
         assert out.dtypes == docs.dtypes
@@ -22,7 +24,8 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, corpus, scratc
     good, lines, near, mixed = ids
     assert {r[0] for r in clean + copies} <= set(good) and not {r[0] for r in junk} & set(good)
     assert {r[0] for r in clean} <= set(lines)
-    assert {r[0] for r in clean} <= set(near) and len(set(near)) == len([i for i in near if i]) and len(set(near) & {r[0] for r in copies}) <= 1
+    # One of each group stays; the row without id does too.
+    assert {r[0] for r in clean} <= set(near) and len(set(near)) == len(near) and not set(near) & {r[0] for r in copies[1:]}
     assert set(mixed) <= set(near) and max(map(mixed.count, set(mixed))) <= 3
     packed = corpus_pipeline.run(spark, scratch).collect()
     assert {r["doc_id"] for r in packed} == set(mixed)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.storage import documents, sent_whole_if_small, stored
+from tidemark.llm.storage import documents, sent_whole_if_small, stored, unused_name
 
 #: Shorter lines are never removed.
 LEAST_WORDS = 5
@@ -122,20 +122,21 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     Lines end at ``\\n``; words are parted by single spaces.  Lines under five words stay, and
     under ten words only exact repeats go.  A line goes if any earlier line is that close,
     whether or not that line stays itself.  All columns stay, with ``text`` shortened, and
-    ``n_lines`` and ``n_removed`` are added.  Null texts stay null and have no lines; rows
+    ``n_lines`` and ``n_removed`` are added, in place of any columns of these names.  Null texts stay null and have no lines; rows
     without doc_id stay as they are; rows repeated under one id lose the same lines.  A text
     whose lines all go becomes empty.  No rows give no rows.
     """
-    removed = stored(repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("line_no").alias("_removed")), "repeated-lines")
-    rows, lines = removed.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("_removed")), F.lit(0))).first()
+    gone = unused_name(docs, "removed")
+    removed = stored(repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("line_no").alias(gone)), "repeated-lines")
+    rows, lines = removed.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size(gone)), F.lit(0))).first()
     marked = docs.withColumn("text", F.split("text", "\n")).join(sent_whole_if_small(removed, 40 * rows + 4 * lines), "doc_id", "left")
     every = F.sequence(F.lit(0), F.size("text") - 1)
-    kept = F.transform(F.array_except(every, "_removed"), lambda i: F.get("text", i))
-    return (
-        marked.withColumn("n_lines", F.when(F.col("text").isNull(), 0).otherwise(F.size("text")))
-        .withColumn("n_removed", F.coalesce(F.size("_removed"), F.lit(0)))
-        .withColumn("text", F.array_join(F.when(F.col("_removed").isNull(), F.col("text")).otherwise(kept), "\n"))
-        .select(*docs.columns, "n_lines", "n_removed")
+    kept = F.transform(F.array_except(every, gone), lambda i: F.get("text", i))
+    text = F.array_join(F.when(F.col(gone).isNull(), F.col("text")).otherwise(kept), "\n")
+    counted = {"n_lines": F.coalesce(F.size("text"), F.lit(0)), "n_removed": F.coalesce(F.size(gone), F.lit(0))}
+    return marked.select(
+        *[text.alias("text") if c == "text" else F.col(c) for c in docs.columns if c not in counted],
+        *[value.alias(name) for name, value in counted.items()],
     )
 
 

@@ -165,7 +165,7 @@ def without_repeated_passages(docs: DataFrame, batches: int = BATCHES) -> DataFr
     """Cut out of every text the bytes of each 200-byte string that also starts elsewhere.
 
     "Elsewhere" is any other place in any text, the same one included, before anything is
-    removed; so all copies of a passage go.  All columns stay; ``removed`` (maximal spans in
+    removed; so all copies of a passage go.  All other columns stay; ``removed`` (maximal spans in
     bytes, or null) and ``kept`` (the remaining bytes, which may end inside a character) are
     added.  Null texts are empty.  Rows repeated under one id count as copies of each other;
     rows without id lose nothing but count for the others.  No rows give no rows.
@@ -183,7 +183,8 @@ def without_repeated_passages(docs: DataFrame, batches: int = BATCHES) -> DataFr
     removed = runs.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
     removed = stored(removed.select("doc_id", covered("runs").alias("removed")), "removed-spans")
     rows, spans = removed.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("removed")), F.lit(0))).first()
-    return docs.join(sent_whole_if_small(removed, 48 * rows + 24 * spans), "doc_id", "left").withColumn("kept", without("text", "removed"))
+    plain = docs.drop("removed", "kept")
+    return plain.join(sent_whole_if_small(removed, 48 * rows + 24 * spans), "doc_id", "left").withColumn("kept", without("text", "removed"))
 
 
 def removed_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.line_labels import SYMBOLS, LineModel, fit_line_model, line_features
-from tidemark.llm.storage import documents
+from tidemark.llm.storage import documents, unused_name
 
 LEAST_WORDS = 20
 WINDOW_WORDS = 8
@@ -109,9 +109,9 @@ def judge_documents(docs: DataFrame, model: LineModel) -> DataFrame:
         columns = [c.split()[0] for c in MEASURES.split(", ")]
         return pd.DataFrame([judged(t, model) for t in texts], columns=columns)
 
-    measured = docs.withColumn("_measures", of_batch("text"))
-    names = [c.split()[0] for c in MEASURES.split(", ")]
-    return measured.withColumns({name: F.col("_measures")[name] for name in names}).drop("_measures")
+    measures, names = unused_name(docs, "measures"), [c.split()[0] for c in MEASURES.split(", ")]
+    measured = docs.withColumn(measures, of_batch("text"))
+    return measured.withColumns({name: F.col(measures)[name] for name in names}).drop(measures)
 
 
 def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

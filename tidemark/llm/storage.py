@@ -34,3 +34,11 @@ def sent_whole_if_small(frame: DataFrame, n_bytes: int) -> DataFrame:
     Joining texts with a small table then moves no text; with a large one Spark shuffles both.
     """
     return F.broadcast(frame) if n_bytes <= MOST_BROADCAST_BYTES else frame
+
+
+def unused_name(frame: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until ``frame`` has no such column."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
