@@ -48,7 +48,8 @@ class SalesReport:
 
     def note(self, dates: list[dt.date]) -> None:
         """Record dates that are about to change, until the next refresh has covered them."""
-        noted = self.spark.createDataFrame([(d, self._last()) for d in dates], NOTE_DDL)
+        last = self._last()
+        noted = self.spark.createDataFrame([(d, last) for d in dates], NOTE_DDL)
         noted.write.mode("append").parquet(self.notes)
 
     def refresh(self) -> None:
