@@ -24,10 +24,9 @@ def shortened(rows):
         for line in text.split("\n"):
             n = len(line.split(" "))
             near = lambda other: n >= 10 and len(other.split(" ")) >= 10 and within_one_word(line, other)
-            if n < 5 or not any(line == other or near(other) for other in earlier):
+            if not line.strip() or not any(line == other or near(other) for other in earlier):
                 kept.append(line)
-            if n >= 5:
-                earlier.append(line)
+            earlier.append(line)
         out[doc_id] = "\n".join(kept)
     return out
 
@@ -68,3 +67,10 @@ def test_hot_line_long_line_and_odd_rows(corpus):
     )
     assert [r["text"] for r in found if r["doc_id"] is None] == [hot] and len(found) == len(rows) + 1
     assert without_repeated_lines(corpus([])).count() == 0
+
+
+def test_exact_repeats_of_any_length_go(corpus):
+    text = "All rights reserved.\n\nname\tprice\tstock\n \t\n一行に空白はありません\n*"
+    found = {r["doc_id"]: r for r in without_repeated_lines(corpus([(1, text), (2, text + "\nAll rights kept.")])).collect()}
+    assert found[1]["text"] == text and found[1]["n_removed"] == 0
+    assert found[2]["text"] == "\n \t\nAll rights kept." and found[2]["n_removed"] == 4

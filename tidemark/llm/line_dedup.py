@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.storage import documents, sent_whole_if_small, stored, unused_name
 
-#: Shorter lines are never removed.
-LEAST_WORDS = 5
-#: One word may differ in lines of this many words or more, so nine tenths agree.
+#: One word may differ in lines of this many words or more, so nine tenths agree.  Shorter lines
+#: only repeat others exactly.
 LEAST_NEAR_WORDS = 10
 
 
@@ -89,15 +88,15 @@ def _within_one_edit(a: Column, b: Column) -> Column:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines (doc_id, line_no) that have an earlier line within one word's edit.
 
-    Lines are ordered by doc_id and number.  Exact repeats are found by a 128-bit hash.  Of
-    the distinct lines left, those that share half of their words with another emit their
+    Lines are ordered by doc_id and number; those of white space only repeat nothing.  Exact
+    repeats of any length are found by a 128-bit hash.  Of the distinct lines left, those that share half of their words with another emit their
     deletion variants; equal variants are joined to the earliest line that has them, and the
     edit distance of each such pair is verified on the words.
     """
     lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.select("doc_id", "line_no", "line", _words("line").alias("words")).withColumn("n_words", F.size("words"))
     lines = stored(
-        lines.where(F.col("n_words") >= LEAST_WORDS).select(
+        lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).select(
             F.struct("doc_id", "line_no").alias("place"), F.unhex(F.md5("line")).alias("hash"), _end_keys().alias("ends")
         ),
         "lines",
@@ -119,9 +118,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """Remove every line that repeats an earlier one, exactly or but for one word.
 
-    Lines end at ``\\n``; words are parted by single spaces.  Lines under five words stay, and
-    under ten words only exact repeats go.  A line goes if any earlier line is that close,
-    whether or not that line stays itself.  All columns stay, with ``text`` shortened, and
+    Lines end at ``\\n``; words are parted by single spaces.  Lines of white
+    space only stay, and under ten words only exact repeats go.  A line goes if any earlier line is that close, whether or not that line stays itself.  All columns stay, with ``text`` shortened, and
     ``n_lines`` and ``n_removed`` are added, in place of any columns of these names.  Null texts stay null and have no lines; rows
     without doc_id stay as they are; rows repeated under one id lose the same lines.  A text
     whose lines all go becomes empty.  No rows give no rows.
