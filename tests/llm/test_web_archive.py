@@ -58,3 +58,11 @@ def test_damaged_payload_fails_and_no_pages_give_no_records(spark, scratch):
     spark.read.parquet(f"{scratch}/2/records").write.parquet(f"{scratch}/3/records")
     with pytest.raises(Exception, match="damaged"):
         read_archive(spark, f"{scratch}/3").collect()
+
+
+def test_pages_without_id_or_with_a_repeated_id_keep_one_record_each(spark, scratch):
+    pages = [(None, "u1", "none"), (None, "u2", "none"), (1, "u3", "twice"), (1, "u4", "twice"), (2, "u5", "twice"), (1, "u6", "other"), (None, "u7", "other")]
+    write_archive(spark.createDataFrame(pages, SCHEMA), scratch)
+    assert spark.read.parquet(f"{scratch}/payloads").count() == 3
+    found = read_archive(spark, scratch).select(header_field(F.col("header"), "WARC-Target-URI"), "record").collect()
+    assert sorted((url, bytes(record).decode().split("\r\n\r\n")[1]) for url, record in found) == [(url, html) for _, url, html in pages]

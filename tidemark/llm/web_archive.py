@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.storage import stored
 from tidemark.session import fresh_location
 
 #: Shorter payloads are always stored as responses of their own.
@@ -32,7 +33,8 @@ def write_archive(
     ``records`` holds one exact WARC header block per page and the SHA-256 of its payload.
     Of the pages with one payload, that with the smallest id is the response and the others
     revisit it; payloads under ``least_revisit_bytes`` are all responses.  Null html is an
-    empty payload, a null url an empty target.
+    empty payload, a null url an empty target.  Pages may share an id or have none: each has
+    its record, without a record id if the page has none.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     captured = pages.select("page_id", F.regexp_replace(F.coalesce("url", F.lit("")), "[\r\n]", "").alias("url"), payload.alias("payload"))
@@ -43,7 +45,10 @@ def write_archive(
         F.octet_length("payload").cast("long").alias("bytes"),
     )
     keys = captured.select("page_id", "url", "sha256", "sha1", "bytes")
-    first = keys.groupBy("sha256").agg(F.min("page_id").alias("first_id"))
+    # A null id comes first only where no page with the payload has an id.
+    rows_of_id = keys.groupBy("sha256", "page_id").agg(F.count(F.lit(1)).alias("rows"))
+    first = rows_of_id.groupBy("sha256").agg(F.min(F.struct(F.isnull("page_id"), F.col("page_id").alias("first_id"), "rows")).alias("first"))
+    first = stored(first.select("sha256", "first.first_id", "first.rows"), "first-pages")
     revisit = (F.col("page_id") != F.col("first_id")) & (F.col("bytes") >= least_revisit_bytes)
     kind = F.when(revisit, "revisit").otherwise("response")
     lines = [
@@ -57,9 +62,17 @@ def write_archive(
         F.concat(F.lit("Content-Length: "), F.col("bytes")),
     ]
     header = F.concat(F.concat_ws(LINE_END, *lines), F.lit(LINE_END * 2))  # concat_ws leaves out the null line
-    keys.join(first, "sha256").select("sha256", header.alias("header")).write.parquet(f"{path}/records")
-    owners = first.select(F.col("first_id").alias("page_id"))
-    captured.select("page_id", "sha256", "payload").join(owners, "page_id", "left_semi").drop("page_id").write.parquet(f"{path}/payloads")
+    keys.join(first.drop("rows"), "sha256").select("sha256", header.alias("header")).write.parquet(f"{path}/records")
+
+    def payloads_of(owners: DataFrame) -> DataFrame:
+        owners = owners.select(F.col("sha256").alias("owned"), "first_id")
+        is_first = (F.col("sha256") == F.col("owned")) & F.col("page_id").eqNullSafe(F.col("first_id"))
+        return captured.select("page_id", "sha256", "payload").join(owners, is_first, "left_semi").drop("page_id")
+
+    payloads_of(first.where("rows = 1")).write.parquet(f"{path}/payloads")
+    several = first.where("rows > 1")
+    if not several.isEmpty():  # rows with one id and payload: any of them will do
+        payloads_of(several).dropDuplicates(["sha256"]).write.mode("append").parquet(f"{path}/payloads")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
