@@ -27,6 +27,14 @@ def test_values_after_credential_words_count_by_their_guess_cost():
     assert found("passphrase = changeme123 pwd=qwertyuiop pwd=2024-01-05 pwd=aaaaaaaaaaaa") == []
 
 
+def test_values_are_covered_whole_and_compound_names_count():
+    assert found('password = "Tr0ub4dor&3xtra!Long"') == [("assign", 'password = "Tr0ub4dor'), ("guess", "Tr0ub4dor&3xtra!Long")]
+    assert found("f(token=q7Vzm2Lx9kWp), x") == [("assign", "token=q7Vzm2Lx9kWp")]
+    for name in ("SECRET_KEY = '", '"secretKey": "', "client-secret-key: ", "secretkey=", "DB_PASSWORD_2 = '"):
+        assert found(name + "x9$Kq2!vLm#") == [("guess", "x9$Kq2!vLm#")]
+    assert found("secretary: x9$Kq2!vLm#") == [] == found("secret_" * 200_000)
+
+
 def test_guess_cost_prefers_the_cheapest_split():
     assert guess_bits("") == 0
     assert guess_bits("password") < guess_bits("password1987") < guess_bits("pasxword1987") < guess_bits("q7#Vz!m2Lx9@")

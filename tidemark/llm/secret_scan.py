@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -20,21 +21,36 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEXADECIMAL = re.compile(r"[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "guess")
 
-#: A word that announces a credential, then its value up to white space or a quote.
+#: A word that announces a credential, with the rest of a compound name such as secret_key or
+#: secretKey, then its value, if any, up to white space or a quote.  A name without a value
+#: matches too, so that no part of a long name is read twice.
 CREDENTIAL = re.compile(
-    r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|private|auth)[_-]?key)["']?"""
-    r"""[ \t]*(?::=|=>|[:=])[ \t]*["']?([^\s"'<>]{6,})""",
+    r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|private|auth)[_-]?key)"""
+    r"""(?:(?:key|[_-]|[0-9]|(?-i:(?<=[a-z])[A-Z]))[a-z0-9_-]*+)?+"""
+    r"""(?:["']?[ \t]*+(?::=|=>|[:=])[ \t]*+["']?([^\s"'<>]{6,}))?""",
     re.ASCII | re.IGNORECASE,
 )
 #: Values that take 2 to this power guesses or more count as secrets.
 LEAST_GUESS_BITS = 36.0
 
 
+def _covered(credential: re.Match, assigned: list[re.Match], starts: list[int]) -> bool:
+    """Whether an assignment reaches to the end of the credential's value.
+
+    Closing marks after a value without quotes belong to the text around it.
+    """
+    start, value = credential.start(1), credential[1]
+    if credential.string[start - 1] not in "\"'":
+        value = value.rstrip(",;)]}")
+    before = bisect_right(starts, start)
+    return before > 0 and assigned[before - 1].end() >= start + len(value)
+
+
 def secret_spans(text: str | None, least_guess_bits: float = LEAST_GUESS_BITS) -> list[tuple[str, int, int, float | None]]:
     """Spans (kind, start, end, guess bits) of a text in code points, by start and then kind.
 
     ``assign``, ``access`` and ``hex`` are found by their shapes, each kind on its own.
-    ``guess`` marks the value after a credential word where no assignment was found and where
+    ``guess`` marks the value after a credential word where no assignment covers it whole and where
     its cheapest split into words, dates, repeats, keyboard walks and random characters still
     takes many guesses; placeholders such as ``changeme`` or ``12345678`` don't.  Values of
     both kinds bear their guess bits, so that real secrets can be told from weak or sample ones.
@@ -44,9 +60,9 @@ def secret_spans(text: str | None, least_guess_bits: float = LEAST_GUESS_BITS) -
     spans = [("assign", *m.span(), guess_bits(m[2])) for m in assigned]
     spans += [("access", *m.span(), None) for m in ACCESS_KEY.finditer(text)]
     spans += [("hex", *m.span(), None) for m in HEXADECIMAL.finditer(text)]
-    starts, ends = {m.start() for m in assigned}, {m.end() for m in assigned}
+    starts = [m.start() for m in assigned]
     for m in CREDENTIAL.finditer(text):
-        if m.start() not in starts and m.end() not in ends and (bits := guess_bits(m[1])) >= least_guess_bits:
+        if m[1] and not _covered(m, assigned, starts) and (bits := guess_bits(m[1])) >= least_guess_bits:
             spans.append(("guess", *m.span(1), bits))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
