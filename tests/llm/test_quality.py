@@ -27,6 +27,14 @@ def test_held_out_documents_are_told_apart(spark, corpus):
     assert right >= 0.97 * len(judged)
 
 
+def test_clean_prose_on_one_line_is_kept_at_any_length(spark, corpus):
+    one_line = [(1000 + n, prose(n, n).replace("\n", " ")) for n in (100, 5_000, 60_000)]
+    docs = corpus([(i, junk(i) if i % 3 == 0 else prose(i, 150).replace("\n", " \n"[i % 2])) for i in range(120)] + one_line)
+    labels = spark.createDataFrame([(i, int(i % 3 != 0), 0) for i in range(120)], "doc_id long, quality int, toxic int")
+    judged = judge_documents(docs, fitted_on(docs, labels)).where("doc_id >= 1000").collect()
+    assert [r["kept"] for r in judged] == [True] * 3
+
+
 def test_measures_on_odd_texts(corpus):
     rows = ODD + [(20, "a b c d e f g h " * 5), (21, "x y\nx y\n\nx  y\nx y"), (22, "#*$ 5% <b> a&b | c"), (23, "a b c d e f g h i a b c d e f g h")]
     docs = corpus(rows).withColumns({"n_words": F.lit("x"), "_extra": F.lit(1)})

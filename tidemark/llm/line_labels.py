@@ -18,6 +18,15 @@ FEATURES = (
     "ends like a sentence",
     "repeats an earlier line",
 )
+#: Repeated words are counted within stretches of this many words, about a usual line: any prose
+#: repeats more of its words the longer it is.
+STRETCH_WORDS = 25
+
+
+def _repeated_share(words: list[bytes]) -> float:
+    """Share of words that stand earlier in their stretch of the line."""
+    distinct = sum(len(set(words[i : i + STRETCH_WORDS])) for i in range(0, len(words), STRETCH_WORDS))
+    return 1 - distinct / (len(words) or 1)
 
 
 def line_features(line: bytes, words: list[bytes], repeats: bool) -> tuple[float, ...]:
@@ -27,7 +36,7 @@ def line_features(line: bytes, words: list[bytes], repeats: bool) -> tuple[float
         1.0,
         min(1.0, sum(map(line.count, SYMBOLS)) / n),
         sum(map(bytes.isupper, words)) / n,
-        1 - len(set(words)) / n,
+        _repeated_share(words),
         min(1.0, line.count(b"!") / n),
         min(1.0, sum(map(line.count, DIGITS)) / n),
         float(len(words) < 4),
