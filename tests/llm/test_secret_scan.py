@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 from texts import ODD
 
 from tidemark.llm.guess_cost import guess_bits
-from tidemark.llm.secret_scan import find_secrets, secret_spans
+from tidemark.llm.secret_scan import common_words, find_secrets, secret_spans
 
 # All credentials below are made up for these tests.
 
@@ -51,3 +51,13 @@ def test_odd_rows(corpus):
     assert len(rows) == len(ODD) + 2 and [s["start"] for s in rows[50]] == [200_000]
     assert [tuple(s)[:3] for s in rows[None]] == [("assign", 0, 14)] and [d for d, _ in ODD if rows[d]] == [12]  # a long run of one letter reads as hexadecimal
     assert find_secrets(corpus([])).count() == 0
+
+
+def test_words_of_the_corpus_are_cheap_to_guess(corpus):
+    prose = "Copies were provided to the office, getrennt mitgeteilt."
+    leak = "password: kqzvwxjtrpl"
+    rows = [(1, prose), (2, prose), (3, "credentials: provided separately"), (4, "Token: mitgeteilt"), (5, leak), (6, leak), (7, "pwd: kqzvwxjtrpl")]
+    found = {r["doc_id"]: [s["kind"] for s in r["spans"]] for r in find_secrets(corpus(rows)).collect()}
+    assert found == {1: [], 2: [], 3: [], 4: ["assign"], 5: ["assign"], 6: ["assign"], 7: ["guess"]}
+    docs = corpus([(1, "one two six"), (2, "two six"), (3, "six")])
+    assert common_words(docs) == ["six", "two"] and common_words(docs, 1) == ["six"]

@@ -22,12 +22,20 @@ LEET = str.maketrans("@4831!0$57", "aabeiiosst")
 YEARS = 150
 DATE = re.compile(r"(?:19|20)\d\d(?:[-./]?[01]?\d[-./]?[0-3]?\d)?|[0-3]?\d[-./][01]?\d[-./](?:19|20)?\d\d", re.ASCII)
 
+#: Letters of the shortest and the longest word that is looked up.
+WORD_LETTERS = (3, 32)
+
 _RANKS = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
-_LONGEST_WORD = max(map(len, COMMON_WORDS))
 _WALKS = [walk for row in KEYBOARD_ROWS for walk in (row, row[::-1])]
 _WALK_STARTS = sum(map(len, KEYBOARD_ROWS))
 
 
+def word_ranks(words: list[str]) -> dict[str, int]:
+    """Guess counts of ``words``, most frequent first, and of the usual password words."""
+    ranks = {word: rank for rank, word in enumerate(words, 1)}
+    return ranks | {word: min(rank, ranks.get(word, rank)) for word, rank in _RANKS.items()}
+
+
 def _symbols(text: str) -> int:
     """Size of the smallest usual alphabet that has every character of the text."""
     kinds = ((str.islower, 26), (str.isupper, 26), (str.isdigit, 10))
@@ -43,7 +51,7 @@ def _repeats(value: str, unit: int) -> list[int]:
     return [1 + n // unit for n in same]
 
 
-def _parts(value: str):
+def _parts(value: str, ranks: dict[str, int]):
     """Guessable parts (start, end, bits): words, dates, repeats and keyboard walks."""
     lower = value.lower()
     if len(lower) != len(value):  # a few letters grow when lower-cased
@@ -52,9 +60,9 @@ def _parts(value: str):
     n = len(value)
     repeats = [_repeats(value, unit) for unit in (1, 2, 3, 4)]
     for start in range(n):
-        for end in range(start + 3, min(n, start + _LONGEST_WORD) + 1):
+        for end in range(start + WORD_LETTERS[0], min(n, start + WORD_LETTERS[1]) + 1):
             for spelt, extra in ((lower, 0), (plain, 1)):
-                if rank := _RANKS.get(spelt[start:end]):
+                if rank := ranks.get(spelt[start:end]):
                     word = value[start:end]
                     case = 0 if word.islower() else 1 if word.istitle() or word.isupper() else len(word)
                     yield start, end, math.log2(rank) + 1 + extra + case
@@ -72,18 +80,18 @@ def _parts(value: str):
                 yield start, end, math.log2(2 * _WALK_STARTS * (end - start))
 
 
-def guess_bits(value: str) -> float:
+def guess_bits(value: str, ranks: dict[str, int] = _RANKS) -> float:
     """Binary logarithm of the guesses needed, over the cheapest split of ``value``.
 
     Dynamic programming over end positions: the best split up to a place is the best split up
     to the start of a part that ends there, plus the part.  What no pattern covers is guessed
     character by character from the alphabet of the whole value; joining two parts costs one
-    bit.
+    bit.  ``ranks`` has the guess counts of known words in lower case; see ``word_ranks``.
     """
     n = len(value)
     ending: list[list[tuple[int, float]]] = [[] for _ in range(n + 1)]
     each = math.log2(_symbols(value)) if value else 0.0
-    for start, end, bits in _parts(value):
+    for start, end, bits in _parts(value, ranks):
         ending[end].append((start, bits))
     best, by_force = [0.0] * (n + 1), [False] * (n + 1)
     for end in range(1, n + 1):

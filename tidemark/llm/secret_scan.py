@@ -9,8 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.guess_cost import guess_bits
-from tidemark.llm.storage import documents
+from tidemark.llm.guess_cost import WORD_LETTERS, guess_bits, word_ranks
+from tidemark.llm.storage import documents, stored
 
 #: Shapes that are secrets wherever they stand; an assigned value needs a least length too.
 ASSIGNMENT = re.compile(
@@ -32,6 +32,8 @@ CREDENTIAL = re.compile(
 )
 #: Values that take 2 to this power guesses or more count as secrets.
 LEAST_GUESS_BITS = 36.0
+#: So many of the corpus's words are known to the guess cost at most, those in most documents.
+MOST_WORDS = 50_000
 
 
 def _covered(credential: re.Match, assigned: list[re.Match], starts: list[int]) -> bool:
@@ -46,7 +48,9 @@ def _covered(credential: re.Match, assigned: list[re.Match], starts: list[int])
     return before > 0 and assigned[before - 1].end() >= start + len(value)
 
 
-def secret_spans(text: str | None, least_guess_bits: float = LEAST_GUESS_BITS) -> list[tuple[str, int, int, float | None]]:
+def secret_spans(
+    text: str | None, least_guess_bits: float = LEAST_GUESS_BITS, ranks: dict[str, int] = word_ranks([])
+) -> list[tuple[str, int, int, float | None]]:
     """Spans (kind, start, end, guess bits) of a text in code points, by start and then kind.
 
     ``assign``, ``access`` and ``hex`` are found by their shapes, each kind on its own.
@@ -57,27 +61,52 @@ def secret_spans(text: str | None, least_guess_bits: float = LEAST_GUESS_BITS) -
     """
     text = text or ""
     assigned = [m for m in ASSIGNMENT.finditer(text) if m.end(2) - m.start(2) >= LEAST_ASSIGNED]
-    spans = [("assign", *m.span(), guess_bits(m[2])) for m in assigned]
+    spans = [("assign", *m.span(), guess_bits(m[2], ranks)) for m in assigned]
     spans += [("access", *m.span(), None) for m in ACCESS_KEY.finditer(text)]
     spans += [("hex", *m.span(), None) for m in HEXADECIMAL.finditer(text)]
     starts = [m.start() for m in assigned]
     for m in CREDENTIAL.finditer(text):
-        if m[1] and not _covered(m, assigned, starts) and (bits := guess_bits(m[1])) >= least_guess_bits:
+        if m[1] and not _covered(m, assigned, starts) and (bits := guess_bits(m[1], ranks)) >= least_guess_bits:
             spans.append(("guess", *m.span(1), bits))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def common_words(docs: DataFrame, most_words: int = MOST_WORDS) -> list[str]:
+    """Words in lower case that stand in two documents or more, those in most documents first.
+
+    What follows a colon or an equals sign isn't counted, so that a credential in many copies
+    of a document doesn't become a word.  Of more than ``most_words`` words, those above the
+    document frequency that leaves no more are listed.
+    """
+    shortest, longest = WORD_LETTERS
+    prose = F.regexp_replace(F.lower("text"), r"""[:=][\s"']*+\S+""", " ")
+    words = docs.select(F.explode(F.array_distinct(F.split(prose, r"""[\s.,;!?"'()]+"""))).alias("word"))
+    words = words.where(F.length("word").between(shortest, longest)).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    counts = stored(words.where((F.col("n") > 1) & F.col("word").rlike(r"^[\p{L}\p{M}]+$")), "word-counts")
+    least, listed = None, 0
+    for n, size in sorted(counts.groupBy("n").count().collect(), reverse=True):
+        if (listed := listed + size) > most_words:
+            break
+        least = n
+    return [] if least is None else [r["word"] for r in sorted(counts.where(F.col("n") >= least).collect(), key=lambda r: (-r["n"], r["word"]))]
+
+
 def find_secrets(docs: DataFrame, least_guess_bits: float = LEAST_GUESS_BITS) -> DataFrame:
-    """All secret spans of every document, in one pass over the texts without a shuffle.
+    """All secret spans of every document; only counted words are shuffled, no texts.
+
+    A first pass counts the words of all documents, so that prose after a credential word is
+    cheap to guess in any language; see ``common_words``.
 
     Returns one row per input row: doc_id and ``spans``, an array of (kind, start, end,
     guess_bits) in code points, end exclusive; see ``secret_spans``.  Null texts have none.  No rows give no rows; other columns
     are ignored.
     """
 
+    ranks = docs.sparkSession.sparkContext.broadcast(word_ranks(common_words(docs)))
+
     @F.pandas_udf("array<struct<kind: string, start: int, end: int, guess_bits: double>>")
     def of_batch(texts: pd.Series) -> pd.Series:
-        return pd.Series([[dict(zip(("kind", "start", "end", "guess_bits"), s)) for s in secret_spans(t, least_guess_bits)] for t in texts], dtype=object)
+        return pd.Series([[dict(zip(("kind", "start", "end", "guess_bits"), s)) for s in secret_spans(t, least_guess_bits, ranks.value)] for t in texts], dtype=object)
 
     return docs.select("doc_id", of_batch("text").alias("spans"))
 
