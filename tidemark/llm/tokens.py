@@ -17,8 +17,10 @@ END_OF_DOCUMENT = bytes(4)
 #: Byte-level vocabularies write a byte as the character of that number, or, where that can't
 #: be printed, as the next one from 256 on.
 BYTE_SIGNS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
-#: Words whose ids a worker remembers, at about 200 bytes each.
-REMEMBERED_WORDS = 1_000_000
+#: A worker remembers the ids of up to twice so many words, at about 200 bytes each.
+REMEMBERED_WORDS = 100_000
+#: Longer words are not remembered.
+MOST_REMEMBERED_BYTES = 64
 
 
 def default_tokenizer() -> str:
@@ -29,7 +31,8 @@ class WordIds(dict):
     """Token ids of words, as little-endian 32-bit integers, encoded when first asked for.
 
     This needs a tokenizer that lower-cases and drops white space: it never joins characters
-    across white space, so the ids of a text are those of its words in turn.
+    across white space, so the ids of a text are those of its words in turn.  Words that were
+    not asked for while ``REMEMBERED_WORDS`` others came in are forgotten.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -37,30 +40,34 @@ class WordIds(dict):
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model = self.tokenizer.model
+        self.earlier: dict[bytes, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
+        found = self.earlier.get(word) or self._encoded(word)
+        if len(word) <= MOST_REMEMBERED_BYTES:
+            if len(self) >= REMEMBERED_WORDS:
+                self.earlier = dict(self)
+                self.clear()
+            self[word] = found
+        return found
+
+    def _encoded(self, word: bytes) -> bytes:
         text = word.decode()
         letters = text.rstrip(".,;:!?")
         if text.isalpha() and text == text.lower() and is_normalized("NFC", text):
             # A word of letters is not parted any further, so the model can split it at once.
             ids = [token.id for token in self.model.tokenize(word.decode("latin-1").translate(BYTE_SIGNS))]
-            found = array("I", ids).tobytes()
-        elif letters != text and letters.lower()[-1:].isalpha():
-            found = self[letters.encode()] + self[text[len(letters) :].encode()]
-        else:
-            found = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        self[word] = found
-        return found
+            return array("I", ids).tobytes()
+        if letters != text and letters.lower()[-1:].isalpha():
+            return self[letters.encode()] + self[text[len(letters) :].encode()]
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def of_text(self, text: str | None) -> np.ndarray:
-        """The ids of a text and the id that ends a document."""
+    def of_text(self, text: str | None, end: bytes = END_OF_DOCUMENT) -> np.ndarray:
+        """The ids of a text, then the id ``end``, as little-endian 32-bit integers."""
         data = (text or "").encode()
         if b"<|" not in data:  # special tokens are spelt in lower case and only found as spelt
             data = data.lower()
-        ids = np.frombuffer(b"".join(map(self.__getitem__, data.split())) + END_OF_DOCUMENT, "<u4")
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        return ids
+        return np.frombuffer(b"".join(map(self.__getitem__, data.split())) + end, "<u4")
 
 
 @lru_cache(maxsize=1)
