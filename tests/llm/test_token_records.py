@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from tidemark.llm.checksums import crc32c
 from tidemark.llm.storage import documents
-from tidemark.llm.token_records import read_token_records, record_index, tokenized_documents, write_token_records
+from tidemark.llm.token_records import deserialized, read_token_records, record_index, serialized, tokenized_documents, write_token_records
 from tidemark.llm.tokens import default_tokenizer
 
 
@@ -38,7 +38,8 @@ def plain_records(path: str):
             for part, stored in ((data[:8], data[8:12]), (data[12 : 12 + size], data[12 + size : 16 + size])):
                 crc = plain_crc32c(part)
                 assert int.from_bytes(stored, "little") == ((crc >> 15 | crc << 17) + 0xA282EAD8) % 2**32
-            yield np.frombuffer(data[12 : 12 + size], "<u4").tolist()
+            n_ids = int.from_bytes(data[12:16], "little")
+            yield np.frombuffer(data[16 : 16 + 2 * n_ids], "<u2").tolist()
             data = data[16 + size :]
 
 
@@ -67,6 +68,12 @@ def test_shuffled_and_partial_reads(spark, corpus, tmp_path):
         assert all(np.frombuffer(r["ids"], "<u4").tolist() == encoded(tokenizer, texts[r["doc_id"]]) for r in read)
 
 
+@pytest.mark.parametrize("ids", [[], [7], [7, 65535], [1, 2, 3], [0] * 9])
+def test_ids_of_both_widths_are_read_back(ids):
+    for short in (True, False):
+        assert deserialized(serialized(np.array(ids, "<u4"), short)).tolist() == ids
+
+
 def test_damage_is_found(spark, corpus, tmp_path):
     write_token_records(corpus([(1, "one two three")]), str(tmp_path))
     (file,) = (tmp_path / "records").glob("*.tfrecord")

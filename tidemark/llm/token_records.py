@@ -1,8 +1,9 @@
 """Token ids in binary record files, with an index that finds every record for shuffled reads.
 
 A record frames the ids of one document in the TFRecord layout: 8 bytes of length, the masked
-CRC-32C of those, the ids as unsigned 32-bit integers, and their masked CRC-32C, all
-little-endian.  The index is a Parquet table beside the files.
+CRC-32C of those, the data and its masked CRC-32C, all little-endian.  The data is the number of
+ids in 4 bytes, then the ids, in 2 bytes each where the vocabulary allows it and else in 4, filled
+up with zeros to a multiple of 4 bytes.  The index is a Parquet table beside the files.
 """
 
 from __future__ import annotations
@@ -23,11 +24,11 @@ from tidemark.llm.storage import documents
 from tidemark.llm.tokens import default_tokenizer, word_ids
 from tidemark.session import fresh_location
 
-#: Words of 4 bytes before and after the ids of a record.
+#: Words of 4 bytes before and after the data of a record.
 HEADER_WORDS, FOOTER_WORDS = 3, 1
 #: A task reads or writes about so many bytes at once.
 BLOCK_BYTES = 4 << 20
-INDEX_DDL = "part int, file string, offset long, start_in_part long, n_tokens long, doc_id long"
+INDEX_DDL = "part int, file string, offset long, n_bytes long, start_in_part long, n_tokens long, doc_id long"
 
 
 def _opened(folder: str) -> tuple[FileSystem, str]:
@@ -35,8 +36,22 @@ def _opened(folder: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub("^file:/+", "/", folder))
 
 
+def serialized(ids: np.ndarray, short: bool) -> np.ndarray:
+    """The data of a record with these ids, as 32-bit words; ``short`` ids take 2 bytes."""
+    data = np.zeros(1 + (-(-len(ids) // 2) if short else len(ids)), "<u4")
+    data[0] = len(ids)
+    data[1:].view("<u2" if short else "<u4")[: len(ids)] = ids
+    return data
+
+
+def deserialized(data: np.ndarray) -> np.ndarray:
+    """The ids in the data of a record.  A single id reads alike in 2 and in 4 bytes."""
+    n, ids = int(data[0]), data[1:]
+    return ids if len(ids) == n else ids.view("<u2")[:n].astype("<u4")
+
+
 def framed(records: list[np.ndarray]) -> np.ndarray:
-    """Records of ids as one array of 32-bit words, each with its lengths and checksums."""
+    """The data of records as one array of 32-bit words, each with its length and checksums."""
     lengths = [np.array([4 * len(r) & 0xFFFFFFFF, 4 * len(r) >> 32], np.uint32) for r in records]
     sums = masked(crc32c(lengths + records))
     parts = zip(lengths, sums[: len(records), None], records, sums[len(records) :, None])
@@ -44,9 +59,9 @@ def framed(records: list[np.ndarray]) -> np.ndarray:
 
 
 def unframed(words: np.ndarray, sizes: list[int]) -> list[np.ndarray]:
-    """The ids of records that follow each other, with ``sizes`` ids each; damage raises an error."""
-    starts = np.cumsum([0, *[n + HEADER_WORDS + FOOTER_WORDS for n in sizes]])
-    records = [words[s + HEADER_WORDS : s + HEADER_WORDS + n] for s, n in zip(starts, sizes)]
+    """The data of records that follow each other, of ``sizes`` words each; damage raises an error."""
+    starts = np.cumsum([0, *sizes])
+    records = [words[s + HEADER_WORDS : s + n - FOOTER_WORDS] for s, n in zip(starts, sizes)]
     if len(words) != starts[-1] or not np.array_equal(framed(records), words):
         raise ValueError("a record is damaged, or the index belongs to another file")
     return records
@@ -80,6 +95,7 @@ def write_token_records(docs: DataFrame, path: str, end_id: int = 1, tokenizer_p
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, out, offset, tokens = word_ids(tokenizer_json.value), None, 0, 0
+        short = max(known.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16
         part = TaskContext.get().partitionId()
         name = f"part-{part:05d}-{uuid.uuid4().hex}.tfrecord"
         for batch in batches:
@@ -89,20 +105,20 @@ def write_token_records(docs: DataFrame, path: str, end_id: int = 1, tokenizer_p
                     system, folder = _opened(files)
                     system.create_dir(folder)
                     out = system.open_output_stream(f"{folder}/{name}")
-                records = [known.of_text(t, end) for t in texts[block]]
-                out.write(framed(records).tobytes())
-                sizes = np.array([len(r) for r in records])
-                before = np.cumsum(sizes) - sizes
-                frame = 4 * (HEADER_WORDS + FOOTER_WORDS)
+                ids = [known.of_text(t, end) for t in texts[block]]
+                data = [serialized(i, short) for i in ids]
+                out.write(framed(data).tobytes())
+                sizes, n_bytes = np.array([len(i) for i in ids]), np.array([4 * (len(d) + HEADER_WORDS + FOOTER_WORDS) for d in data])
                 yield pa.RecordBatch.from_pydict({
                     "part": pa.array([part] * len(sizes), pa.int32()),
                     "file": [name] * len(sizes),
-                    "offset": offset + 4 * before + frame * np.arange(len(sizes)),
-                    "start_in_part": tokens + before,
+                    "offset": offset + np.cumsum(n_bytes) - n_bytes,
+                    "n_bytes": n_bytes,
+                    "start_in_part": tokens + np.cumsum(sizes) - sizes,
                     "n_tokens": sizes,
                     "doc_id": batch["doc_id"][block.start : block.stop],
                 })
-                offset, tokens = offset + int(4 * sizes.sum() + frame * len(sizes)), tokens + int(sizes.sum())
+                offset, tokens = offset + int(n_bytes.sum()), tokens + int(sizes.sum())
         if out is not None:
             out.close()
 
@@ -112,17 +128,17 @@ def write_token_records(docs: DataFrame, path: str, end_id: int = 1, tokenizer_p
 
 
 def record_index(spark: SparkSession, path: str) -> DataFrame:
-    """Where each record lies: doc_id, file, offset, ``start`` (ids of all records before it), n_tokens."""
+    """Where each record lies: doc_id, file, offset, n_bytes, ``start`` (ids of all records before it), n_tokens."""
     index = spark.read.schema(INDEX_DDL).parquet(f"{path}/index")
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = index.groupBy("part").agg(F.sum("n_tokens").alias("tokens"))  # a row for each file
     parts = parts.select("part", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("before"))
     start = (F.col("before") + F.col("start_in_part")).alias("start")
-    return index.join(F.broadcast(parts), "part").select("doc_id", "file", "offset", start, "n_tokens")
+    return index.join(F.broadcast(parts), "part").select("doc_id", "file", "offset", "n_bytes", start, "n_tokens")
 
 
 def read_token_records(index: DataFrame, path: str) -> DataFrame:
-    """The records that ``index`` lists, in its order: doc_id, start and ``ids``, as bytes.
+    """The records that ``index`` lists, in its order: doc_id, start and ``ids``, 4 bytes each.
 
     The index may be filtered or shuffled.  Records that follow each other in the index and in
     their file are read at once.  Lengths and checksums are verified.
@@ -133,9 +149,9 @@ def read_token_records(index: DataFrame, path: str) -> DataFrame:
         system, folder = _opened(files)
         opened, source = None, None
         for batch in batches:
-            names, offsets, sizes = (batch[c].to_pylist() for c in ("file", "offset", "n_tokens"))
-            ends = [o + 4 * (n + HEADER_WORDS + FOOTER_WORDS) for o, n in zip(offsets, sizes)]
-            for block in _blocks([4 * n for n in sizes]):
+            names, offsets, sizes = (batch[c].to_pylist() for c in ("file", "offset", "n_bytes"))
+            ends = [o + n for o, n in zip(offsets, sizes)]
+            for block in _blocks(sizes):
                 ids, first = [], block.start
                 for i in range(block.start + 1, block.stop + 1):
                     if i < block.stop and names[i] == names[first] and offsets[i] == ends[i - 1]:
@@ -143,7 +159,8 @@ def read_token_records(index: DataFrame, path: str) -> DataFrame:
                     if names[first] != opened:
                         opened, source = names[first], system.open_input_file(f"{folder}/{names[first]}")
                     source.seek(offsets[first])
-                    ids += unframed(np.frombuffer(source.read(ends[i - 1] - offsets[first]), "<u4"), sizes[first:i])
+                    words = np.frombuffer(source.read(ends[i - 1] - offsets[first]), "<u4")
+                    ids += map(deserialized, unframed(words, [n // 4 for n in sizes[first:i]]))
                     first = i
                 columns = [batch[c][block.start : block.stop] for c in ("doc_id", "start")]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array([r.tobytes() for r in ids], pa.binary())], ["doc_id", "start", "ids"])
