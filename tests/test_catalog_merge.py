@@ -11,6 +11,7 @@ from tidemark.operators.merge import upsert_orders
 from tidemark.plans import catalog_merge
 from tidemark.plans.catalog_merge import merge_into_catalog_table, registered_dates
 from tidemark.sources import curated_store as store
+from tidemark.sources.order_dates import OrderDates
 
 
 def _rows(df):
@@ -92,3 +93,37 @@ def test_second_read_of_the_table_is_limited_to_touched_dates(spark, scratch, mo
     merge_into_catalog_table(spark, table, frames.events(spark, frames.SAMPLE_EVENTS[2:3]), None, f"{scratch}/v1")
     filters = [line for line in plans[0].splitlines() if line.startswith("PartitionFilters")]
     assert filters and all("2031-07-04" in line for line in filters)
+
+
+def test_merge_with_an_index_reads_touched_partitions_only(spark, scratch):
+    cust = frames.customers(spark, frames.SAMPLE_CUSTOMERS)
+    base = curate_orders(frames.events(spark, frames.SAMPLE_EVENTS[:8]), cust)
+    store.write_curated(base, f"{scratch}/v0")
+    table = "indexed_" + scratch.rsplit("-", 1)[-1][:10]
+    store.register_curated_table(spark, f"{scratch}/v0", table)
+    dates = OrderDates(spark, table, f"{scratch}/order-dates", buckets=4)
+    # w-75 moves from 8 to 9 July, then back; w-77 is new.
+    first = frames.events(spark, [frames.SAMPLE_EVENTS[8], ("w-77", "shop-ash", "2031-07-10T08:00:00Z", "CREATED", 12.0)])
+    second = frames.events(spark, [("w-75", "shop-fir", "2031-07-08T23:45:00-12:00", "SHIPPED", 18.6)])
+    lookup = plan_text(dates.of(first))
+    assert f"{table}_order_dates" in lookup and "v0" not in lookup
+    assert [d.day for d in merge_into_catalog_table(spark, table, first, cust, f"{scratch}/v1", order_dates=dates)] == [8, 9, 10]
+    assert {(r.order_id, r.order_date.day) for r in dates.of(first).collect()} == {("w-75", 9), ("w-77", 10)}
+    assert [d.day for d in merge_into_catalog_table(spark, table, second, cust, f"{scratch}/v2", order_dates=dates)] == [8, 9]
+    assert _rows(spark.table(table)) == _rows(upsert_orders(upsert_orders(base, first, cust), second, cust))
+
+
+def test_index_keeps_the_former_date_until_a_merge_is_done(spark, scratch, monkeypatch):
+    base = curate_orders(frames.events(spark, frames.SAMPLE_EVENTS[:8]), None)
+    store.write_curated(base, f"{scratch}/v0")
+    table = "stopped_" + scratch.rsplit("-", 1)[-1][:10]
+    store.register_curated_table(spark, f"{scratch}/v0", table)
+    dates = OrderDates(spark, table, f"{scratch}/order-dates", buckets=4)
+    moved = frames.events(spark, [frames.SAMPLE_EVENTS[8]])
+    with monkeypatch.context() as stopped:
+        stopped.setattr(catalog_merge, "_partition_statements", lambda *args: (_ for _ in ()).throw(KeyboardInterrupt))
+        with pytest.raises(KeyboardInterrupt):
+            merge_into_catalog_table(spark, table, moved, None, f"{scratch}/v1", order_dates=dates)
+    assert {r.order_date.day for r in dates.of(moved).collect()} == {8, 9}
+    merge_into_catalog_table(spark, table, moved, None, f"{scratch}/v2", order_dates=dates)
+    assert _rows(spark.table(table)) == _rows(upsert_orders(base, moved, None))

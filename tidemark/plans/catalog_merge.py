@@ -9,7 +9,8 @@ Touched dates are the dates of the current rows of orders that have new
 valid events, plus the dates written on those events: every merged row
 lands on one of them, and an order whose state moves to another date
 touches both.  Computing them needs no merge, only a semi join and a
-projection; a date in the list whose rows do not change is rewritten with
+projection; with an index of the orders' dates it does not read the table
+either.  A date in the list whose rows do not change is rewritten with
 the same rows.  Their list is bounded by the number of dates, not rows, and
 is all that reaches the driver, to issue the partition statements.
 
@@ -25,6 +26,7 @@ before and some from after the merge while the statements run.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,10 +34,11 @@ from pyspark.sql import functions as F
 from tidemark.functions.events import written_date
 from tidemark.operators.latest import latest_order_state
 from tidemark.operators.merge import upsert_orders
-from tidemark.schemas import CURATED_COLUMNS, CURATED_SCHEMA, EVENT_FIELDS, EVENT_SCHEMA
+from tidemark.schemas import CURATED_COLUMNS, EVENT_FIELDS, EVENT_SCHEMA
 from tidemark.plans import inputs
 from tidemark.session import configure, fresh_location
-from tidemark.sources.curated_store import PARTITION_COLUMN, register_curated_table, write_curated
+from tidemark.sources.curated_store import PARTITION_COLUMN, read_curated, register_curated_table, write_curated
+from tidemark.sources.order_dates import OrderDates
 
 
 def _spec(d: dt.date) -> str:
@@ -82,6 +85,8 @@ def merge_into_catalog_table(
     customers: DataFrame | None,
     version_path: str,
     customers_reduced: bool = False,
+    order_dates: OrderDates | None = None,
+    before_change: Callable[[list[dt.date]], None] | None = None,
 ) -> list[dt.date]:
     """Upsert ``new_events`` into catalog ``table``, rewriting only touched dates.
 
@@ -90,7 +95,9 @@ def merge_into_catalog_table(
     events keep their rows as stored; a table written by this library already
     holds one row per order.  ``version_path`` must be a new folder for every
     attempt, as the table may already point into that of a stopped one.
-    Returns the touched dates.
+    With ``order_dates``, an index that every merge into the table keeps up to
+    date, only the touched partitions are read, not the whole table.
+    ``before_change`` is told the touched dates first.  Returns them.
     """
     configure(spark)
     events_path = f"{version_path.rstrip('/')}-events"
@@ -98,7 +105,9 @@ def merge_into_catalog_table(
     fresh = spark.read.schema(EVENT_SCHEMA).parquet(events_path)
     current = spark.table(table).select(*CURATED_COLUMNS)
     keys = fresh.select("order_id")
-    touched = touched_dates(current, fresh)
+    touched = touched_dates(current if order_dates is None else order_dates.of(keys), fresh)
+    if before_change is not None:
+        before_change(touched)
     if not touched:
         return []
 
@@ -107,11 +116,14 @@ def merge_into_catalog_table(
     merged = upsert_orders(affected.join(keys, "order_id", "left_semi"), fresh, customers, customers_reduced)
     write_curated(affected.join(keys, "order_id", "left_anti").unionByName(merged), version_path)
 
-    written = spark.read.schema(CURATED_SCHEMA).parquet(version_path).select(PARTITION_COLUMN).distinct()
+    written = read_curated(spark, version_path).select(PARTITION_COLUMN).distinct()
     present = {r[PARTITION_COLUMN] for r in written.collect()}
+    merge = None if order_dates is None else order_dates.add(read_curated(spark, version_path).join(keys, "order_id", "left_semi"))
     for statement in _partition_statements(table, version_path, touched, present, set(registered_dates(spark, table))):
         spark.sql(statement)
     spark.catalog.refreshTable(table)
+    if order_dates is not None:
+        order_dates.done(merge)
     return touched
 
 
@@ -129,7 +141,6 @@ def merge_events_into_catalog_table(spark: SparkSession, tables_dir: str) -> Dat
     write_curated(upsert_orders(snapshot, no_events, None), f"{root}/v0")
     table = "curated_orders_" + root.rsplit("-", 1)[-1][:12]
     register_curated_table(spark, f"{root}/v0", table)
-    merge_into_catalog_table(
-        spark, table, inputs.events(spark, tables_dir), inputs.customers(spark, tables_dir), f"{root}/v1"
-    )
+    events, customers = inputs.events(spark, tables_dir), inputs.customers(spark, tables_dir)
+    merge_into_catalog_table(spark, table, events, customers, f"{root}/v1", order_dates=OrderDates(spark, table, f"{root}/order-dates"))
     return spark.table(table).select(*CURATED_COLUMNS)

@@ -121,6 +121,7 @@ def apply_daily_upserts(
         current = spark.read.schema(CURATED_SCHEMA).parquet(last)
     if not days:
         current.write.mode("overwrite").parquet(last)
+    spark.createDataFrame([(day,) for day in days], "day date").write.mode("overwrite").parquet(f"{root}/versions")
     return last
 
 
@@ -142,10 +143,10 @@ def read_version(spark: SparkSession, root: str, load_time: str) -> DataFrame:
 
     ``apply_daily_upserts`` stores the version of a landing day in
     ``day=<date>``; it counts as published at the midnight that ends the day.
-    Only the folder names are listed to find it, and it is read as stored.
+    No version is opened to find it, and it is read as stored.
     """
     published = F.col("day") < F.to_date(F.lit(load_time).cast("timestamp"))
-    days = spark.read.schema("day date").option("basePath", root).parquet(f"{root}/day=*")
+    days = spark.read.schema("day date").parquet(f"{root}/versions")
     newest = days.where(published).agg(F.max("day")).first()[0]
     if newest is None:
         return spark.createDataFrame([], CURATED_SCHEMA)

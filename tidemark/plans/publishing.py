@@ -7,6 +7,7 @@ result proves the round trip.  No job overwrites a location it reads.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -126,27 +127,50 @@ class FailedChecks(ValueError):
 def run_curation_from_paths(spark: SparkSession, events_path: str, customers_path: str, output_path: str) -> CurationRun:
     """Full refresh from landed files: JSON Lines events and JSON array customers.
 
-    The new table is first written to a folder of its own and checked there for
-    positive amounts, unique orders and required columns.  Only then does it
-    replace ``output_path``; if a check fails, ``FailedChecks`` is raised and
-    the earlier output stays.  Malformed lines and rejected customer files are
-    written next to the new table, under ``malformed_lines`` and
-    ``rejected_files``.
+    Every run writes a folder of its own under ``output_path``, and the table is
+    checked there for positive amounts, unique orders and required columns.
+    Only then does a note of that folder make it the published table, which
+    ``published_table`` reads; if a check fails, ``FailedChecks`` is raised.  So
+    a run that fails or stops anywhere leaves the earlier table in place.
+    Malformed lines (``file``, ``line_number``, ``line``) and rejected customer
+    files are listed next to the table, under ``malformed_lines`` and
+    ``rejected_files``.  Returns the table's own folder.
     """
     configure(spark)
-    root = fresh_location(spark, "curation-from-paths")
+    root = f"{output_path.rstrip('/')}/run-{uuid.uuid4().hex}"
     events, files = J.read_order_events(spark, events_path), J.read_customer_files(spark, customers_path)
     customers = J.parse_customer_files(files)
-    events.where("malformed").select("source_file").write.parquet(f"{root}/malformed_lines")
+    errors = J.line_errors(J.numbered_lines(spark, events_path)).where("reason = 'not_json'")
+    errors.select("file", "line_number", "line").write.parquet(f"{root}/malformed_lines")
     J.rejected_customer_files(files).write.parquet(f"{root}/rejected_files")
     store.write_curated(C.curate_orders(events, customers), f"{root}/curated")
     checked = Q.validate_curated(store.read_curated(spark, f"{root}/curated"))
     failed = [r["check_name"] for r in checked.where("violations > 0").collect()]
     if failed:
         raise FailedChecks(f"not published, failed: {', '.join(failed)}")
-    store.write_curated(store.read_curated(spark, f"{root}/curated"), output_path)
-    published = store.read_curated(spark, output_path)
-    return CurationRun(output_path, run_summary_frame(spark, events, customers, published))
+    _publish(spark, output_path, root)
+    return CurationRun(f"{root}/curated", run_summary_frame(spark, events, customers, published_table(spark, output_path)))
+
+
+PUBLICATION_DDL = "number int, folder string"
+
+
+def _publications(spark: SparkSession, output_path: str) -> DataFrame:
+    return spark.read.schema(PUBLICATION_DDL).parquet(f"{output_path.rstrip('/')}/publications")
+
+
+def _publish(spark: SparkSession, output_path: str, folder: str) -> None:
+    """Note that ``folder`` holds the published table; one small file, so it is there or not."""
+    spark.createDataFrame([], PUBLICATION_DDL).write.mode("append").parquet(f"{output_path.rstrip('/')}/publications")
+    number = _publications(spark, output_path).agg(F.coalesce(F.max("number") + 1, F.lit(0))).first()[0]
+    note = spark.createDataFrame([(number, folder)], PUBLICATION_DDL).coalesce(1)
+    note.write.mode("append").parquet(f"{output_path.rstrip('/')}/publications")
+
+
+def published_table(spark: SparkSession, output_path: str) -> DataFrame:
+    """The table that the newest successful run under ``output_path`` published."""
+    newest = _publications(spark, output_path).orderBy(F.desc("number")).first()
+    return store.read_curated(spark, f"{newest['folder']}/curated")
 
 
 def write_read_curated_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:

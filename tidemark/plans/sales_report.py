@@ -18,12 +18,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.latest import latest_order_state
 from tidemark.operators.merge import upsert_orders
 from tidemark.operators.revenue import shipped_revenue_by_date_and_segment
 from tidemark.plans import inputs
-from tidemark.plans.catalog_merge import merge_into_catalog_table, touched_dates
-from tidemark.schemas import EVENT_FIELDS, EVENT_SCHEMA
+from tidemark.plans.catalog_merge import merge_into_catalog_table
+from tidemark.schemas import EVENT_SCHEMA
 from tidemark.session import configure, fresh_location
 from tidemark.sources.curated_store import register_curated_table, write_curated
 
@@ -74,9 +73,7 @@ def merge_and_refresh(
     spark: SparkSession, report: SalesReport, new_events: DataFrame, customers: DataFrame | None, version_path: str
 ) -> None:
     """Merge events into the report's table and bring the report up to date."""
-    fresh = latest_order_state(new_events).select(*EVENT_FIELDS)
-    report.note(touched_dates(spark.table(report.table), fresh))
-    merge_into_catalog_table(spark, report.table, new_events, customers, version_path)
+    merge_into_catalog_table(spark, report.table, new_events, customers, version_path, before_change=report.note)
     report.refresh()
 
 

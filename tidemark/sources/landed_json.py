@@ -10,9 +10,10 @@ an array would otherwise blank every customer in it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.events import event_instant, valid_amount
 from tidemark.schemas import CUSTOMER_SCHEMA, EVENT_FIELDS
 
 # The amount keeps its JSON type, so that a number is told from a number in quotes.
@@ -24,14 +25,19 @@ _STRICT = {"allowSingleQuotes": "false"}
 def _one_json_value(text: Column, kind: str) -> Column:
     """``text`` as a value of type ``kind``, or null unless it is exactly one JSON value.
 
-    Spark's parser stops after the first complete value and ignores what
-    follows.  Set inside an array with a last field behind it, text with
-    anything more than one value breaks the whole or makes the array longer.
+    Spark's parser stops after the first complete value and ignores what follows.  So the text
+    is set before an object that bears its hash, inside an array: more than one value makes the
+    array longer, and text that closes the array early leaves the hash out.  ``kind`` is a
+    struct, a map to variants or an array of structs; structs need a string field ``_end``.
     """
-    size = F.length(text)
-    whole = F.concat(F.lit('{"values":['), text, F.lit('],"size":'), size.cast("string"), F.lit("}"))
-    parsed = F.from_json(whole, f"values array<{kind}>, size int", _STRICT)
-    return F.when((F.size(parsed["values"]) == 1) & (parsed["size"] == size), parsed["values"][0])
+    end = F.sha2(text, 256)
+    mark = F.concat(F.lit('{"_end":"'), end, F.lit('"}'))
+    if kind.startswith("array"):
+        mark = F.concat(F.lit("["), mark, F.lit("]"))
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), f"array<{kind}>", _STRICT)
+    last = F.get(F.get(parsed, F.lit(1)), F.lit(0)) if kind.startswith("array") else F.get(parsed, F.lit(1))
+    found = F.try_variant_get(last["_end"], "$", "string") if kind.startswith("map") else last["_end"]
+    return F.when((F.size(parsed) == 2) & (found == end), F.get(parsed, F.lit(0)))
 
 
 def parse_event_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -46,11 +52,11 @@ def parse_event_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """
     carried = [c for c in lines.columns if c != line_col]
     parsed = lines.where(F.col(line_col).rlike(r"\S")).select(
-        *carried, _one_json_value(F.col(line_col), f"struct<{_EVENT_DDL}>").alias("_event")
+        *carried, _one_json_value(F.col(line_col), f"struct<{_EVENT_DDL}, _end string>").alias("_event")
     )
     amount = F.col("_event.total_amount")
     amount_type = F.coalesce(F.schema_of_variant(amount), F.lit("VOID"))
-    is_number = amount_type.rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)")
+    is_number = _is_number(amount)
     return parsed.select(
         *carried,
         *[F.col(f"_event.{f}").alias(f) for f in EVENT_FIELDS if f != "total_amount"],
@@ -59,6 +65,10 @@ def parse_event_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
+def _is_number(value: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(value), F.lit("VOID")).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)")
+
+
 def _value_type(value: Column) -> Column:
     """The JSON type of a variant; numbers of every width are one type."""
     name = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
@@ -99,6 +109,52 @@ def read_event_line_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files under ``path`` with the place of each line in its file, from 1, blank lines included.
+
+    A large file is read in several blocks.  Lines of a block are read in order, so a line's
+    number is its place in the block plus the lines of all blocks before it; only the counts by
+    block are shuffled, never the text.  Returns ``file``, ``line_number`` and ``line``, and the
+    columns that the folders' names hold.
+    """
+    lines = spark.read.text(path).select(
+        "*", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("place")
+    )
+    file = Window.partitionBy("file_path").orderBy("file_block_start").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        lines.groupBy("file_path", "file_block_start")
+        .agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("lines"))
+        .withColumn("before", F.coalesce(F.sum("lines").over(file), F.lit(0)))
+        .drop("lines")
+    )
+    carried = [c for c in lines.columns if c not in ("value", "file_path", "file_block_start", "place")]
+    number = F.col("before") + F.col("place") - F.col("first") + 1
+    numbered = lines.join(blocks, ["file_path", "file_block_start"])
+    return numbered.select(*carried, F.col("file_path").alias("file"), number.alias("line_number"), F.col("value").alias("line"))
+
+
+def line_errors(lines: DataFrame) -> DataFrame:
+    """Lines that are no valid event, with the first reason that applies.
+
+    ``not_json``: not one complete JSON object.  ``missing_order_id``: no string of that name.
+    ``bad_timestamp``: no string that names an instant.  ``bad_amount``: no positive finite
+    number.  Blank lines are no errors.  Other columns are carried through.
+    """
+    checked = ("order_id", "event_timestamp", "total_amount")
+    kind = f"struct<{', '.join(f'{c} variant' for c in checked)}, _end string>"
+    event = _one_json_value(F.col("line"), kind)
+    parsed = lines.where(F.col("line").rlike(r"\S")).withColumn("_event", event)
+    text = lambda c: F.when(F.schema_of_variant(F.col(f"_event.{c}")) == "STRING", F.try_variant_get(F.col(f"_event.{c}"), "$", "string"))
+    amount = F.when(_is_number(F.col("_event.total_amount")), F.try_variant_get(F.col("_event.total_amount"), "$", "double"))
+    reason = (
+        F.when(F.col("_event").isNull(), "not_json")
+        .when(text("order_id").isNull(), "missing_order_id")
+        .when(event_instant(text("event_timestamp")).isNull(), "bad_timestamp")
+        .when(~valid_amount(amount), "bad_amount")
+    )
+    return parsed.withColumn("reason", reason).where("reason is not null").drop("_event")
+
+
 def read_order_events(spark: SparkSession, path: str) -> DataFrame:
     """Landed JSON Lines event files parsed with the five-field schema."""
     return parse_event_lines(read_event_line_files(spark, path))
@@ -106,7 +162,7 @@ def read_order_events(spark: SparkSession, path: str) -> DataFrame:
 
 def _customers_in(content: Column) -> Column:
     """The customers of a file that is one JSON array of objects, else null."""
-    customers = _one_json_value(content, f"array<struct<{_CUSTOMER_DDL}>>")
+    customers = _one_json_value(content, f"array<struct<{_CUSTOMER_DDL}, _end string>>")
     return F.when(~F.exists(customers, lambda c: c.isNull()), customers)
 
 
@@ -123,7 +179,7 @@ def parse_customer_files(files: DataFrame, content_col: str = "content") -> Data
     """
     carried = [c for c in files.columns if c != content_col]
     customers = F.explode(_customers_in(F.col(content_col))).alias("c")
-    return files.select(*carried, customers).select(*carried, "c.*")
+    return files.select(*carried, customers).select(*carried, *[f"c.{f}" for f in CUSTOMER_SCHEMA.fieldNames()])
 
 
 def read_customer_files(spark: SparkSession, path: str) -> DataFrame:
