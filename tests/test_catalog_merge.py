@@ -101,7 +101,7 @@ def test_merge_with_an_index_reads_touched_partitions_only(spark, scratch):
     store.write_curated(base, f"{scratch}/v0")
     table = "indexed_" + scratch.rsplit("-", 1)[-1][:10]
     store.register_curated_table(spark, f"{scratch}/v0", table)
-    dates = OrderDates(spark, table, f"{scratch}/order-dates", buckets=4)
+    dates = OrderDates(spark, table, f"{scratch}/order-dates", buckets=4).create()
     # w-75 moves from 8 to 9 July, then back; w-77 is new.
     first = frames.events(spark, [frames.SAMPLE_EVENTS[8], ("w-77", "shop-ash", "2031-07-10T08:00:00Z", "CREATED", 12.0)])
     second = frames.events(spark, [("w-75", "shop-fir", "2031-07-08T23:45:00-12:00", "SHIPPED", 18.6)])
@@ -118,7 +118,7 @@ def test_index_keeps_the_former_date_until_a_merge_is_done(spark, scratch, monke
     store.write_curated(base, f"{scratch}/v0")
     table = "stopped_" + scratch.rsplit("-", 1)[-1][:10]
     store.register_curated_table(spark, f"{scratch}/v0", table)
-    dates = OrderDates(spark, table, f"{scratch}/order-dates", buckets=4)
+    dates = OrderDates(spark, table, f"{scratch}/order-dates", buckets=4).create()
     moved = frames.events(spark, [frames.SAMPLE_EVENTS[8]])
     with monkeypatch.context() as stopped:
         stopped.setattr(catalog_merge, "_partition_statements", lambda *args: (_ for _ in ()).throw(KeyboardInterrupt))

@@ -10,6 +10,8 @@ from tidemark.operators.curate import curate_orders
 from tidemark.operators.latest import latest_order_state
 from tidemark.operators.revenue import shipped_revenue_by_customer
 from tidemark.schemas import CURATED_SCHEMA
+from tidemark.sources.curated_store import create_curated_table
+from tidemark.sources.order_dates import OrderDates
 from tidemark.streaming import ingest as I
 from tidemark.streaming import windows as W
 from tidemark.streaming.landing import VersionedTable, landed_event_stream
@@ -91,16 +93,15 @@ def test_retried_batch_rewrites_its_own_version(spark, scratch):
 
 
 def test_stream_into_catalog_table_equals_batch(spark, scratch):
-    from tidemark.sources.curated_store import create_curated_table
-
     landing = f"{scratch}/landing"
     table = "stream_target_" + scratch.rsplit("-", 1)[-1][:10]
     create_curated_table(spark, f"{scratch}/empty", table)
+    dates = OrderDates(spark, table, f"{scratch}/order-dates").create()
     cust = frames.customers(spark, frames.SAMPLE_CUSTOMERS + frames.EDGE_CUSTOMERS)
     first, second = frames.SAMPLE_EVENTS[:8] + frames.EDGE_EVENTS[:5], frames.SAMPLE_EVENTS[8:] + frames.EDGE_EVENTS[5:]
     for i, rows in enumerate((first, second, first)):
         _land(spark, landing, rows, f"drop-{i}")
         events = landed_event_stream(spark, f"{landing}/*", max_files_per_trigger=1, file_format="json")
-        I.ingest_order_stream(spark, events, cust, table, f"{scratch}/versions", f"{scratch}/cp").awaitTermination()
+        I.ingest_order_stream(spark, events, cust, table, f"{scratch}/versions", f"{scratch}/cp", order_dates=dates).awaitTermination()
     expected = curate_orders(frames.events(spark, first + second), cust)
     assert _rows(spark.table(table)) == _rows(expected)

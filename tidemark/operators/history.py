@@ -180,7 +180,8 @@ def daily_open_order_backlog(events: DataFrame) -> DataFrame:
     valid events.  That state holds until the order's next such day, so an
     open one adds to its own day and is taken off again on that next day;
     running totals over the days give the backlog.  Every day with a valid
-    event has a row.
+    event has a row.  Amounts too large for cents are no exact numbers that could
+    be taken off again, so each is added to every day on which it is open.
     """
     valid = valid_events_with_instant(events).select(*WINNER_COLUMNS).withColumn("day", utc_date("event_ts"))
     states = first_per_key(valid, ("order_id", "day"), descending(PRECEDENCE_FIELDS))
@@ -193,11 +194,13 @@ def daily_open_order_backlog(events: DataFrame) -> DataFrame:
     per_day = changes.groupBy("day").agg(
         F.sum("sign").alias("orders"),
         F.sum(cents(moved) * F.col("sign")).alias("exact"),
-        F.sum(beyond_cents(moved) * F.col("sign")).alias("large"),
     )
+    until = F.coalesce(F.date_sub("next_day", 1), per_day.agg(F.max("day")).scalar())
+    large = states.where(is_open.isNotNull() & beyond_cents("total_amount").isNotNull())
+    large = large.select(F.explode(F.sequence("day", until)).alias("day"), "total_amount").groupBy("day").agg(F.sum("total_amount").alias("large"))
     so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)  # one row for each day
-    return per_day.select(
+    return per_day.join(large, "day", "left").select(
         "day",
         F.sum("orders").over(so_far).alias("open_orders"),
-        F.coalesce(total_of(F.sum("exact").over(so_far), F.sum("large").over(so_far)), F.lit(0.0)).alias("open_amount"),
+        F.coalesce(total_of(F.sum("exact").over(so_far), "large"), F.lit(0.0)).alias("open_amount"),
     )

@@ -142,5 +142,5 @@ def merge_events_into_catalog_table(spark: SparkSession, tables_dir: str) -> Dat
     table = "curated_orders_" + root.rsplit("-", 1)[-1][:12]
     register_curated_table(spark, f"{root}/v0", table)
     events, customers = inputs.events(spark, tables_dir), inputs.customers(spark, tables_dir)
-    merge_into_catalog_table(spark, table, events, customers, f"{root}/v1", order_dates=OrderDates(spark, table, f"{root}/order-dates"))
+    merge_into_catalog_table(spark, table, events, customers, f"{root}/v1")
     return spark.table(table).select(*CURATED_COLUMNS)

@@ -17,13 +17,19 @@ LOG_DDL = "merge int, done boolean"
 
 
 class OrderDates:
-    """The index of one curated catalog table; its files and its log lie under ``root``, a new folder."""
+    """The index of one curated catalog table; its files and its log lie under ``root``.
 
-    def __init__(self, spark: SparkSession, table: str, root: str, buckets: int = 64):
-        """Index the rows that ``table`` holds now.  Choose ``buckets`` for about 256 MB of keys each."""
-        self.spark, self.name, self.root, self.buckets = spark, f"{table}_order_dates", root, buckets
-        spark.createDataFrame([], LOG_DDL).write.mode("append").parquet(f"{root}/log")
-        self.done(self.add(spark.table(table)))
+    Choose ``buckets`` for about 256 MB of keys in each.
+    """
+
+    def __init__(self, spark: SparkSession, table: str, root: str, buckets: int = 16):
+        self.spark, self.table, self.name, self.root, self.buckets = spark, table, f"{table}_order_dates", root, buckets
+
+    def create(self) -> OrderDates:
+        """Index the rows that the table holds now; ``root`` must be a new folder."""
+        self.spark.createDataFrame([], LOG_DDL).write.parquet(f"{self.root}/log")
+        self.done(self.add(self.spark.table(self.table)))
+        return self
 
     def _log(self) -> DataFrame:
         return self.spark.read.schema(LOG_DDL).parquet(f"{self.root}/log")

@@ -25,6 +25,7 @@ from tidemark.operators.latest import WINNER_COLUMNS, winners
 from tidemark.plans.catalog_merge import merge_into_catalog_table
 from tidemark.schemas import CUSTOMER_SCHEMA
 from tidemark.session import configure
+from tidemark.sources.order_dates import OrderDates
 from tidemark.streaming.landing import VersionedTable
 
 
@@ -45,12 +46,14 @@ def ingest_order_stream(
     checkpoint: str,
     available_now: bool = True,
     name: str | None = None,
+    order_dates: OrderDates | None = None,
 ) -> StreamingQuery:
     """Start a query that merges each micro-batch into partitioned catalog ``table``.
 
     Each batch rewrites only the date partitions it touches and repoints them
     (see ``merge_into_catalog_table``), so the cost of a batch follows the
-    dates it changes rather than the size of the table.  Every attempt at a
+    dates it changes rather than the size of the table; with ``order_dates``,
+    the table's index, no batch scans the table for its keys.  Every attempt at a
     batch writes to a new folder under ``version_root``: a retry never
     overwrites files that the table may already point to, and merging the same
     events again leaves the same table.  ``table`` must exist (for example
@@ -66,7 +69,7 @@ def ingest_order_stream(
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         attempt = f"{root}/batch-{batch_id}-{uuid.uuid4().hex}"
-        merge_into_catalog_table(spark, table, batch, dimension, attempt, customers_reduced=True)
+        merge_into_catalog_table(spark, table, batch, dimension, attempt, customers_reduced=True, order_dates=order_dates)
 
     return _start(events, fold, checkpoint, available_now, name)
 
