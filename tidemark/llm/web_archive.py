@@ -10,6 +10,8 @@ from tidemark.session import fresh_location
 
 #: Shorter payloads are always stored as responses of their own.
 LEAST_REVISIT_BYTES = 0
+#: What a revisit record means: its payload has the digest of an earlier one.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CAPTURED_AT = "2024-01-01T00:00:00Z"
 LINE_END = "\r\n"
 
@@ -59,9 +61,10 @@ def write_archive(
         F.lit(f"WARC-Date: {captured_at}"),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("sha1")),
         F.when(revisit, F.concat(F.lit("WARC-Refers-To: <urn:page:"), F.col("first_id"), F.lit(">"))),
+        F.when(revisit, F.lit(f"WARC-Profile: {SAME_PAYLOAD}")),
         F.concat(F.lit("Content-Length: "), F.col("bytes")),
     ]
-    header = F.concat(F.concat_ws(LINE_END, *lines), F.lit(LINE_END * 2))  # concat_ws leaves out the null line
+    header = F.concat(F.concat_ws(LINE_END, *lines), F.lit(LINE_END * 2))  # concat_ws leaves out null lines
     keys.join(first.drop("rows"), "sha256").select("sha256", header.alias("header")).write.parquet(f"{path}/records")
 
     def payloads_of(owners: DataFrame) -> DataFrame:
