@@ -4,7 +4,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm.web_archive import header_field, read_archive, write_archive
+from tidemark.llm.web_archive import SAME_PAYLOAD, header_field, read_archive, write_archive
 
 PAGES = [
     (5, "http://a.example/1", "<p>same</p>"),
@@ -36,7 +36,7 @@ def test_every_record_is_rebuilt_exactly(spark, scratch):
             f"WARC-Target-URI: {(url or '').replace(chr(13), '').replace(chr(10), '')}",
             "WARC-Date: 2024-01-01T00:00:00Z",
             f"WARC-Payload-Digest: sha1:{digest}",
-            *([] if owner == page_id else [f"WARC-Refers-To: <urn:page:{owner}>"]),
+            *([] if owner == page_id else [f"WARC-Refers-To: <urn:page:{owner}>", f"WARC-Profile: {SAME_PAYLOAD}"]),
             f"Content-Length: {len(payload)}",
         ]
         assert bytes(record["record"]) == "\r\n".join([*lines, "", ""]).encode() + payload + b"\r\n\r\n"

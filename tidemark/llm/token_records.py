@@ -26,6 +26,8 @@ from tidemark.session import fresh_location
 
 #: Words of 4 bytes before and after the data of a record.
 HEADER_WORDS, FOOTER_WORDS = 3, 1
+#: Words that a worker remembers while it writes, up to twice; nothing else needs its memory.
+REMEMBERED_WORDS = 400_000
 #: A task reads or writes about so many bytes at once.
 BLOCK_BYTES = 4 << 20
 INDEX_DDL = "part int, file string, offset long, n_bytes long, start_in_part long, n_tokens long, doc_id long"
@@ -94,7 +96,7 @@ def write_token_records(docs: DataFrame, path: str, end_id: int = 1, tokenizer_p
     files = f"{path}/records"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, out, offset, tokens = word_ids(tokenizer_json.value), None, 0, 0
+        known, out, offset, tokens = word_ids(tokenizer_json.value, REMEMBERED_WORDS), None, 0, 0
         short = max(known.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16
         part = TaskContext.get().partitionId()
         name = f"part-{part:05d}-{uuid.uuid4().hex}.tfrecord"

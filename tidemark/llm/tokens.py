@@ -32,20 +32,21 @@ class WordIds(dict):
 
     This needs a tokenizer that lower-cases and drops white space: it never joins characters
     across white space, so the ids of a text are those of its words in turn.  Words that were
-    not asked for while ``REMEMBERED_WORDS`` others came in are forgotten.
+    not asked for while ``remembered`` others came in are forgotten.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, remembered: int = REMEMBERED_WORDS):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model = self.tokenizer.model
+        self.remembered = remembered
         self.earlier: dict[bytes, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
         found = self.earlier.get(word) or self._encoded(word)
         if len(word) <= MOST_REMEMBERED_BYTES:
-            if len(self) >= REMEMBERED_WORDS:
+            if len(self) >= self.remembered:
                 self.earlier = dict(self)
                 self.clear()
             self[word] = found
@@ -71,9 +72,9 @@ class WordIds(dict):
 
 
 @lru_cache(maxsize=1)
-def word_ids(tokenizer_json: str) -> WordIds:
+def word_ids(tokenizer_json: str, remembered: int = REMEMBERED_WORDS) -> WordIds:
     """One memory of words for all batches of a worker."""
-    return WordIds(tokenizer_json)
+    return WordIds(tokenizer_json, remembered)
 
 
 def token_pieces(docs: DataFrame, most_tokens: int, tokenizer_path: str | None = None) -> DataFrame:
