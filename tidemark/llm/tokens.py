@@ -18,7 +18,7 @@ END_OF_DOCUMENT = bytes(4)
 #: be printed, as the next one from 256 on.
 BYTE_SIGNS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 #: A worker remembers the ids of up to twice so many words, at about 200 bytes each.
-REMEMBERED_WORDS = 100_000
+REMEMBERED_WORDS = 250_000
 #: Longer words are not remembered.
 MOST_REMEMBERED_BYTES = 64
 
