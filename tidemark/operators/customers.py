@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.events import utc_date
 from tidemark.operators.latest import descending, first_per_key
 
 
@@ -105,20 +106,44 @@ def customer_versions(landed: DataFrame) -> DataFrame:
 def enrich_with_customer_versions(orders: DataFrame, versions: DataFrame) -> DataFrame:
     """Replace name and segment by the version that held at the order's ``event_ts``.
 
-    An order older than every version of its customer keeps what it has.  The
-    versions of a customer don't overlap, so no order is multiplied.
+    An order older than every version of its customer keeps what it has, as does one without
+    customer or instant.  Orders and versions pass together in order of time, and each order takes
+    the last version before it, so no order meets versions that don't concern it.  The work is cut
+    by customer and day: a customer with a large share of all orders spreads over many tasks.  A day
+    opens with the version that held at its midnight, found from one row per customer and day.
     """
-    held = versions.select(
-        F.col("customer_id").alias("_id"),
-        F.struct("customer_name", "customer_segment").alias("_held"),
-        "known_from",
-        "known_until",
-    )
-    at_event = (F.col("event_ts") >= F.col("known_from")) & (
-        F.col("known_until").isNull() | (F.col("event_ts") < F.col("known_until"))
-    )
-    joined = orders.join(held, (F.col("customer_id") == F.col("_id")) & at_event, "left")
-    name, segment = (
-        F.when(F.col("_id").isNull(), F.col(c)).otherwise(F.col("_held")[c]) for c in ("customer_name", "customer_segment")
-    )
-    return joined.withColumns({"customer_name": name, "customer_segment": segment}).select(*orders.columns)
+    held = F.struct("customer_name", "customer_segment").alias("held")
+    changes = versions.select("customer_id", F.col("known_from").alias("at"), F.lit(1).alias("step"), held)
+    dated = orders.select("customer_id", F.col("event_ts").alias("at"), F.lit(2).alias("step"), F.struct(*orders.columns).alias("row"))
+    day = F.col("day")
+    days = dated.select("customer_id", utc_date("at").alias("day")).where(day.isNotNull()).distinct()
+    midnights = days.select("customer_id", F.timestamp_seconds(F.unix_date(day) * 86400).alias("at"), F.lit(0).alias("step"))
+
+    last_held = F.last("held", ignorenulls=True)
+    by_time = lambda *keys: Window.partitionBy(*keys).orderBy("at", "step").rowsBetween(Window.unboundedPreceding, 0)
+    openings = changes.unionByName(midnights, allowMissingColumns=True).withColumn("held", last_held.over(by_time("customer_id")))
+    passing = changes.unionByName(openings.where("step = 0 and held is not null")).unionByName(dated, allowMissingColumns=True)
+    passed = passing.withColumn("held", last_held.over(by_time("customer_id", utc_date("at")))).where("step = 2")
+    value = lambda c: F.when(F.col("held").isNull(), F.col("row")[c]).otherwise(F.col("held")[c])
+    return passed.select(*[(value(c) if c in ("customer_name", "customer_segment") else F.col("row")[c]).alias(c) for c in orders.columns])
+
+
+def next_customer_versions(current: DataFrame, landed: DataFrame) -> DataFrame:
+    """Versions of customers after newer files, from the one version per customer held so far.
+
+    ``current`` has name, segment and ``valid_from`` (null: from the start); ``landed`` holds parsed
+    elements with a later ``landed_at``.  Per customer and landing time the greatest (name, segment)
+    counts, and begins a version only if it differs from the one before.  Returns the versions held
+    so far and the new ones, with ``valid_to`` and ``is_current``.
+    """
+    seen = first_per_key(
+        landed.where("customer_id is not null").select("customer_id", "customer_name", "customer_segment", "landed_at"),
+        ("customer_id", "landed_at"),
+        descending(["customer_name", "customer_segment"]),
+    ).withColumnRenamed("landed_at", "valid_from")
+    by_time = Window.partitionBy("customer_id").orderBy(F.col("valid_from").asc_nulls_first())
+    value = F.struct("customer_name", "customer_segment")
+    both = current.select(*seen.columns).unionByName(seen).withColumn("_before", F.lag(value).over(by_time))
+    begun = both.where(~F.col("_before").eqNullSafe(value)).drop("_before")
+    versions = begun.withColumn("valid_to", F.lead("valid_from").over(by_time))
+    return versions.withColumn("is_current", F.col("valid_to").isNull())

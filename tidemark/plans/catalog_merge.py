@@ -66,6 +66,15 @@ def _partition_statements(
     ]
 
 
+def repoint_dates(spark: SparkSession, table: str, path: str, touched: list[dt.date]) -> None:
+    """Let ``table`` read the ``touched`` dates from ``path``, which holds all their rows."""
+    written = read_curated(spark, path).select(PARTITION_COLUMN).distinct()
+    present = {r[PARTITION_COLUMN] for r in written.collect()}
+    for statement in _partition_statements(table, path, touched, present, set(registered_dates(spark, table))):
+        spark.sql(statement)
+    spark.catalog.refreshTable(table)
+
+
 def touched_dates(current: DataFrame, fresh: DataFrame) -> list[dt.date]:
     """Dates that a merge of ``fresh`` (a valid event per order) may change, ascending."""
     dates = (
@@ -116,12 +125,8 @@ def merge_into_catalog_table(
     merged = upsert_orders(affected.join(keys, "order_id", "left_semi"), fresh, customers, customers_reduced)
     write_curated(affected.join(keys, "order_id", "left_anti").unionByName(merged), version_path)
 
-    written = read_curated(spark, version_path).select(PARTITION_COLUMN).distinct()
-    present = {r[PARTITION_COLUMN] for r in written.collect()}
     merge = None if order_dates is None else order_dates.add(read_curated(spark, version_path).join(keys, "order_id", "left_semi"))
-    for statement in _partition_statements(table, version_path, touched, present, set(registered_dates(spark, table))):
-        spark.sql(statement)
-    spark.catalog.refreshTable(table)
+    repoint_dates(spark, table, version_path, touched)
     if order_dates is not None:
         order_dates.done(merge)
     return touched

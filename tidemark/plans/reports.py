@@ -15,6 +15,7 @@ from tidemark.operators import audit as A
 from tidemark.operators import curate as C
 from tidemark.operators import customers as K
 from tidemark.operators import history as H
+from tidemark.operators import restatement as M
 from tidemark.operators import revenue as R
 from tidemark.operators import sketches as S
 from tidemark.operators.latest import latest_order_state, latest_order_state_as_of
@@ -116,3 +117,13 @@ def curate_orders_with_customer_history(spark: SparkSession, tables_dir: str) ->
     versions = K.customer_versions(parse_customer_files(inputs.customer_files(spark, tables_dir)))
     dated = curated.withColumn("event_ts", event_instant("event_timestamp"))
     return C.project_curated(K.enrich_with_customer_versions(dated, versions))
+
+
+def month_close_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shipped revenue of each month at its close and today, with the reasons for the difference."""
+    return M.month_close_restatement(inputs.events(spark, tables_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers of each month of first purchase buy again later, and for how much."""
+    return M.customer_cohort_retention(_curated(spark, tables_dir, with_customers=False))

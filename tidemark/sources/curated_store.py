@@ -71,13 +71,15 @@ def compact_curated(
     path: str,
     compression: str = "zstd",
     max_rows_per_file: int | None = None,
+    options: dict[str, str] | None = None,
 ) -> None:
     """Rewrite rows to ``path`` as fewer, sorted, compressed files per date.
 
     Rows are rebalanced on the date (adaptive execution sizes the pieces),
     sorted within each task by date, status and customer, and written with
-    the given codec; ``max_rows_per_file`` caps file size further.  The rows
-    themselves are unchanged.
+    the given codec; ``max_rows_per_file`` caps file size further, and
+    ``options`` are passed to the Parquet writer.  The rows themselves are
+    unchanged.
     """
     writer = (
         df.select(*CURATED_COLUMNS)
@@ -87,6 +89,7 @@ def compact_curated(
         .option("partitionOverwriteMode", "static")
         .partitionBy(PARTITION_COLUMN)
         .option("compression", compression)
+        .options(**(options or {}))
     )
     if max_rows_per_file:
         writer = writer.option("maxRecordsPerFile", int(max_rows_per_file))
