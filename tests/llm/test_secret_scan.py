@@ -1,14 +1,18 @@
+import hashlib
+import re
+
 from pyspark.sql import functions as F
 from texts import ODD
 
 from tidemark.llm.guess_cost import guess_bits
-from tidemark.llm.secret_scan import common_words, find_secrets, secret_spans
+from tidemark.llm.secret_scan import LEAST_GUESS_BITS, credential_spans, find_secrets, ranked_words, secret_report
 
 # All credentials below are made up for these tests.
 
 
 def found(text):
-    return [(kind, text[start:end]) for kind, start, end, _ in secret_spans(text)]
+    spans = credential_spans(text)
+    return [(kind, text[start:end]) for kind, start, end, value in spans if kind != "guess" or guess_bits(value) >= LEAST_GUESS_BITS]
 
 
 def test_known_shapes():
@@ -60,4 +64,30 @@ def test_words_of_the_corpus_are_cheap_to_guess(corpus):
     found = {r["doc_id"]: [s["kind"] for s in r["spans"]] for r in find_secrets(corpus(rows)).collect()}
     assert found == {1: [], 2: [], 3: [], 4: ["assign"], 5: ["assign"], 6: ["assign"], 7: ["guess"]}
     docs = corpus([(1, "one two six"), (2, "two six"), (3, "six")])
-    assert common_words(docs) == ["six", "two"] and common_words(docs, 1) == ["six"]
+    assert {tuple(r) for r in ranked_words(docs).collect()} == {("six", 1), ("two", 2)}
+
+
+def test_rare_words_are_known_however_many_there_are(corpus):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    name = lambda i: "".join(letters[i // 26**k % 26] for k in range(4)) + "zqxj"
+    words = " ".join(map(name, range(60_000)))
+    rare = "kvwpzhtrmj"
+    rows = [(1, words), (2, words), (3, words), (4, rare), (5, rare), (6, f"passphrase: {rare}"), (7, "passphrase: kvwpzhtrmq")]
+    found = {r["doc_id"]: [s["kind"] for s in r["spans"]] for r in find_secrets(corpus(rows)).collect()}
+    assert found == {1: [], 2: [], 3: [], 4: [], 5: [], 6: [], 7: ["guess"]}
+
+
+def test_report_matches_a_plain_reading(corpus, tmp_path, spark):
+    made_up = ["Secret: 'abcdefgh12' AKIAABCDEFGHIJKLMN", "token = abc api-key=zzzzzzzzz apikey=zzzzzzzzz " + "0f" * 20, None, "", "passwd=AKIAABCDEFGHIJKLMN"]
+    corpus(list(enumerate(made_up))).write.parquet(f"{tmp_path}/documents.parquet")
+    assign = r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    for r in secret_report(spark, str(tmp_path)).collect():
+        text = made_up[r["doc_id"]] or ""
+        kinds = {
+            "assign": [m.span() for m in re.finditer(assign, text, re.I | re.A) if len(m[1]) >= 8],
+            "access": [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16],
+            "hex": [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32],
+        }
+        listed = sorted((start, list(kinds).index(k), f"{k}:{start}:{end}") for k, spans in kinds.items() for start, end in spans)
+        assert [r["n_assign"], r["n_access"], r["n_hex"]] == [len(s) for s in kinds.values()]
+        assert r["base_sha256"] == hashlib.sha256(",".join(s for *_, s in listed).encode()).hexdigest()

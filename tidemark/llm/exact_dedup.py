@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.storage import documents, stored
+from tidemark.llm.storage import documents, sent_whole_if_small, stored
 
+#: Memory that a hash takes in a table sent to every executor.
+HASH_ROW_BYTES = 64
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -25,8 +27,9 @@ def equal_text_groups(
 
     Texts are grouped by a 128-bit hash and, within a hash, by their bytes, so texts that
     merely share a hash stay apart.  The longest original text stays, then the smallest id.
-    The grouping combines copies in each task before the shuffle: a group that holds much of
-    the corpus arrives as one row per task.
+    Hashes are counted first, and only texts whose hash repeats are compared.  The grouping
+    combines copies in each task before the shuffle: a group that holds much of the corpus
+    arrives as one row per task.
 
     Returns one row per input row: the id, ``keep_id`` (id of the row that stays),
     ``group_size`` (rows), ``kept`` and ``text_sha256`` (of the text without white space).
@@ -44,8 +47,10 @@ def equal_text_groups(
         "exact-dedup",
     )
     first = F.struct((-F.col("characters")).alias("longest"), F.col("id").isNull().alias("no_id"), "id")
+    hashes = stored(content.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"), "repeated-hashes")
+    compared = content.join(sent_whole_if_small(hashes, hashes.count() * HASH_ROW_BYTES), "hash", "left_semi")
     repeated = (
-        content.groupBy("hash", "content")
+        compared.groupBy("hash", "content")
         .agg(F.min(first).alias("first"), F.count(F.lit(1)).alias("rows"))
         .where("rows > 1")
         .select("hash", F.sha2("content", 256).alias("sha256"), F.col("first.id").alias("first_id"), "rows")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
+from collections.abc import Iterator
 
 #: Words that people put into passwords, most frequent first; a word's place is its guess count.
 COMMON_WORDS = """
@@ -30,10 +32,27 @@ _WALKS = [walk for row in KEYBOARD_ROWS for walk in (row, row[::-1])]
 _WALK_STARTS = sum(map(len, KEYBOARD_ROWS))
 
 
-def word_ranks(words: list[str]) -> dict[str, int]:
-    """Guess counts of ``words``, most frequent first, and of the usual password words."""
-    ranks = {word: rank for rank, word in enumerate(words, 1)}
-    return ranks | {word: min(rank, ranks.get(word, rank)) for word, rank in _RANKS.items()}
+def word_ranks(ranks: dict[str, int]) -> dict[str, int]:
+    """Guess counts of given words and of the usual password words; the lower one holds."""
+    return _RANKS | {word: min(rank, _RANKS.get(word, rank)) for word, rank in ranks.items()}
+
+
+def _spellings(value: str) -> tuple[str, str]:
+    """The value in lower case, and with the letters that its digits and signs may stand for."""
+    lower = value.lower()
+    if len(lower) != len(value):  # a few letters grow when lower-cased
+        lower = value
+    return lower, lower.translate(LEET)
+
+
+def possible_words(value: str) -> Iterator[str]:
+    """Every run of letters in the value that may be a word, some of them repeatedly."""
+    shortest, longest = WORD_LETTERS
+    for spelt in set(_spellings(value)):
+        letters = 0  # that end here without a gap
+        for end, c in enumerate(spelt, 1):
+            letters = letters + 1 if c.isalpha() or unicodedata.category(c)[0] == "M" else 0
+            yield from (spelt[end - n : end] for n in range(shortest, min(letters, longest) + 1))
 
 
 def _symbols(text: str) -> int:
@@ -53,10 +72,7 @@ def _repeats(value: str, unit: int) -> list[int]:
 
 def _parts(value: str, ranks: dict[str, int]):
     """Guessable parts (start, end, bits): words, dates, repeats and keyboard walks."""
-    lower = value.lower()
-    if len(lower) != len(value):  # a few letters grow when lower-cased
-        lower = value
-    plain = lower.translate(LEET)
+    lower, plain = _spellings(value)
     n = len(value)
     repeats = [_repeats(value, unit) for unit in (1, 2, 3, 4)]
     for start in range(n):

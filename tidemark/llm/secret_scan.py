@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
+from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.guess_cost import WORD_LETTERS, guess_bits, word_ranks
+from tidemark.llm.guess_cost import WORD_LETTERS, guess_bits, possible_words, word_ranks
 from tidemark.llm.storage import documents, stored
 
 #: Shapes that are secrets wherever they stand; an assigned value needs a least length too.
@@ -32,8 +34,7 @@ CREDENTIAL = re.compile(
 )
 #: Values that take 2 to this power guesses or more count as secrets.
 LEAST_GUESS_BITS = 36.0
-#: So many of the corpus's words are known to the guess cost at most, those in most documents.
-MOST_WORDS = 50_000
+SPANS = "array<struct<kind: string, start: int, end: int, value: string>>"
 
 
 def _covered(credential: re.Match, assigned: list[re.Match], starts: list[int]) -> bool:
@@ -48,67 +49,90 @@ def _covered(credential: re.Match, assigned: list[re.Match], starts: list[int])
     return before > 0 and assigned[before - 1].end() >= start + len(value)
 
 
-def secret_spans(
-    text: str | None, least_guess_bits: float = LEAST_GUESS_BITS, ranks: dict[str, int] = word_ranks([])
-) -> list[tuple[str, int, int, float | None]]:
-    """Spans (kind, start, end, guess bits) of a text in code points, by start and then kind.
+def credential_spans(text: str | None) -> list[tuple[str, int, int, str | None]]:
+    """Spans (kind, start, end, value to be guessed) of a text in code points, by start and then kind.
 
     ``assign``, ``access`` and ``hex`` are found by their shapes, each kind on its own.
-    ``guess`` marks the value after a credential word where no assignment covers it whole and where
-    its cheapest split into words, dates, repeats, keyboard walks and random characters still
-    takes many guesses; placeholders such as ``changeme`` or ``12345678`` don't.  Values of
-    both kinds bear their guess bits, so that real secrets can be told from weak or sample ones.
+    ``guess`` marks the value after a credential word where no assignment covers it whole; whether
+    it is a secret depends on its guess cost.
     """
     text = text or ""
     assigned = [m for m in ASSIGNMENT.finditer(text) if m.end(2) - m.start(2) >= LEAST_ASSIGNED]
-    spans = [("assign", *m.span(), guess_bits(m[2], ranks)) for m in assigned]
+    spans = [("assign", *m.span(), m[2]) for m in assigned]
     spans += [("access", *m.span(), None) for m in ACCESS_KEY.finditer(text)]
     spans += [("hex", *m.span(), None) for m in HEXADECIMAL.finditer(text)]
     starts = [m.start() for m in assigned]
-    for m in CREDENTIAL.finditer(text):
-        if m[1] and not _covered(m, assigned, starts) and (bits := guess_bits(m[1], ranks)) >= least_guess_bits:
-            spans.append(("guess", *m.span(1), bits))
+    spans += [("guess", *m.span(1), m[1]) for m in CREDENTIAL.finditer(text) if m[1] and not _covered(m, assigned, starts)]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def common_words(docs: DataFrame, most_words: int = MOST_WORDS) -> list[str]:
-    """Words in lower case that stand in two documents or more, those in most documents first.
+def ranked_words(docs: DataFrame) -> DataFrame:
+    """Words in lower case that stand in two documents or more, with their ``rank``.
 
-    What follows a colon or an equals sign isn't counted, so that a credential in many copies
-    of a document doesn't become a word.  Of more than ``most_words`` words, those above the
-    document frequency that leaves no more are listed.
+    The rank of a word is one more than the number of words in more documents.  What follows a
+    colon or an equals sign isn't counted, so that a credential in many copies of a document
+    doesn't become a word.
     """
     shortest, longest = WORD_LETTERS
     prose = F.regexp_replace(F.lower("text"), r"""[:=][\s"']*+\S+""", " ")
     words = docs.select(F.explode(F.array_distinct(F.split(prose, r"""[\s.,;!?"'()]+"""))).alias("word"))
     words = words.where(F.length("word").between(shortest, longest)).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     counts = stored(words.where((F.col("n") > 1) & F.col("word").rlike(r"^[\p{L}\p{M}]+$")), "word-counts")
-    least, listed = None, 0
-    for n, size in sorted(counts.groupBy("n").count().collect(), reverse=True):
-        if (listed := listed + size) > most_words:
-            break
-        least = n
-    return [] if least is None else [r["word"] for r in sorted(counts.where(F.col("n") >= least).collect(), key=lambda r: (-r["n"], r["word"]))]
+    above = Window.orderBy(F.col("n").desc()).rowsBetween(Window.unboundedPreceding, -1)  # one row for each count
+    ranks = counts.groupBy("n").agg(F.count(F.lit(1)).alias("words")).select("n", (F.coalesce(F.sum("words").over(above), F.lit(0)) + 1).alias("rank"))
+    return counts.join(ranks, "n").select("word", "rank")
+
+
+def rated_values(values: DataFrame, words: DataFrame) -> DataFrame:
+    """The guess bits of each distinct ``value``, given the ranks of ``words``.
+
+    Only words that may stand in a value are looked up, and each value is rated with its own.
+    """
+
+    def possible(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pairs = ((value, word) for batch in batches for value in batch["value"] for word in possible_words(value))
+        while part := list(islice(pairs, 50_000)):
+            yield pd.DataFrame(part, columns=["value", "word"])
+
+    @F.pandas_udf("double")
+    def rated(values: pd.Series, known: pd.Series) -> pd.Series:
+        ranks = ({w["word"]: w["rank"] for w in row} for row in known)
+        return pd.Series([guess_bits(value, word_ranks(r)) for value, r in zip(values, ranks)], dtype="float64")
+
+    values = values.distinct()
+    known = values.mapInPandas(possible, "value string, word string").join(words, "word")
+    known = known.groupBy("value").agg(F.collect_set(F.struct("word", "rank")).alias("known"))
+    both = values.join(known, "value", "left")
+    return both.select("value", rated("value", F.coalesce("known", F.array().cast("array<struct<word: string, rank: long>>"))).alias("guess_bits"))
 
 
 def find_secrets(docs: DataFrame, least_guess_bits: float = LEAST_GUESS_BITS) -> DataFrame:
-    """All secret spans of every document; only counted words are shuffled, no texts.
+    """All secret spans of every document; only counted words and found values are shuffled, no texts.
 
-    A first pass counts the words of all documents, so that prose after a credential word is
-    cheap to guess in any language; see ``common_words``.
+    Values after credential words are rated by their cheapest split into words, dates, repeats,
+    keyboard walks and random characters; those of kind ``guess`` count only if that takes many
+    guesses, so placeholders such as ``changeme`` or ``12345678`` don't.  The words of all documents
+    are counted, so that prose after a credential word is cheap to guess in any language.
 
     Returns one row per input row: doc_id and ``spans``, an array of (kind, start, end,
-    guess_bits) in code points, end exclusive; see ``secret_spans``.  Null texts have none.  No rows give no rows; other columns
-    are ignored.
+    guess_bits) in code points, end exclusive; see ``credential_spans``.  ``assign`` and ``guess``
+    bear their guess bits, so that real secrets can be told from weak or sample ones.  Null texts
+    have none.  No rows give no rows; other columns are ignored.
     """
 
-    ranks = docs.sparkSession.sparkContext.broadcast(word_ranks(common_words(docs)))
-
-    @F.pandas_udf("array<struct<kind: string, start: int, end: int, guess_bits: double>>")
+    @F.pandas_udf(SPANS)
     def of_batch(texts: pd.Series) -> pd.Series:
-        return pd.Series([[dict(zip(("kind", "start", "end", "guess_bits"), s)) for s in secret_spans(t, least_guess_bits, ranks.value)] for t in texts], dtype=object)
-
-    return docs.select("doc_id", of_batch("text").alias("spans"))
+        return pd.Series([[dict(zip(("kind", "start", "end", "value"), s)) for s in credential_spans(t)] for t in texts], dtype=object)
+
+    found = stored(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), of_batch("text").alias("spans")), "credentials")
+    spans = found.select("row", F.explode("spans").alias("span")).select("row", "span.*")
+    bits = rated_values(spans.where("value is not null").select("value"), ranked_words(docs))
+    secrets = spans.join(bits, "value", "left").where((F.col("kind") != "guess") | (F.col("guess_bits") >= least_guess_bits))
+    place = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).alias("place")
+    listed = secrets.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", place, "kind", "end", "guess_bits"))).alias("spans"))
+    as_spans = F.transform("listed.spans", lambda s: F.struct(*[s[c].alias(c) for c in ("kind", "start", "end", "guess_bits")]))
+    none = F.array().cast("array<struct<kind: string, start: int, end: int, guess_bits: double>>")
+    return found.select("doc_id", "row").join(listed.alias("listed"), "row", "left").select("doc_id", F.coalesce(as_spans, none).alias("spans"))
 
 
 def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
