@@ -81,6 +81,20 @@ def test_dedupe_stream_drops_replayed_rows(spark, scratch):
     assert sum(r.rows for r in W.landing_table(spark, f"{scratch}/quality").current().collect()) == 4 * len(landed) + 3
 
 
+def test_state_is_read_from_the_checkpoint_and_the_stream_resumes(spark, scratch):
+    landed = lambda file, day: frames.landed(spark, [r + (file, dt.datetime(2024, 1, day, 23)) for r in frames.SAMPLE_EVENTS[:4]])
+    run = lambda: W.stream_dedupe_replayed_events(
+        spark, landed_event_stream(spark, f"{scratch}/landing/*"), f"{scratch}/out", f"{scratch}/c"
+    ).awaitTermination()
+    first = landed("f-1", 1).union(landed("f-2", 1))
+    first.union(first).write.parquet(f"{scratch}/landing/a")
+    run()
+    assert _rows(W.state_by_landing_day(spark, f"{scratch}/c")) == [(dt.date(2024, 1, 1), 8, 2)]
+    first.union(landed("f-3", 2)).write.parquet(f"{scratch}/landing/b")
+    run()
+    assert _rows(W.state_by_landing_day(spark, f"{scratch}/c")) == [(dt.date(2024, 1, 1), 8, 2), (dt.date(2024, 1, 2), 4, 1)]
+
+
 def test_retried_batch_rewrites_its_own_version(spark, scratch):
     table = VersionedTable(spark, scratch, CURATED_SCHEMA)
     table.initialise()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType, DoubleType, LongType, StructField, StructType, TimestampType
 
-from tidemark.functions.events import beyond_cents, cents, total_of, valid_amount
+from tidemark.functions.events import beyond_cents, cents, total_of, utc_date, valid_amount
 from tidemark.operators.events import parse_event_time, valid_events_with_instant
 from tidemark.schemas import LANDED_EVENT_COLUMNS
 from tidemark.session import configure
@@ -232,3 +232,15 @@ def stream_dedupe_replayed_events(
 def read_deduplicated(spark: SparkSession, output_path: str) -> DataFrame:
     """The rows written by ``stream_dedupe_replayed_events`` so far."""
     return spark.read.parquet(output_path).select(*LANDED_EVENT_COLUMNS)
+
+
+def state_by_landing_day(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """What ``stream_dedupe_replayed_events`` remembers: rows and source files per UTC landing date.
+
+    Read from the state in the stream's checkpoint, as of its last finished micro-batch, without
+    changing it, so the stream can resume.  Rows are counted per file first, so the count of
+    files needs no second pass over the state.
+    """
+    remembered = spark.read.format("statestore").load(checkpoint).select("key.*")
+    per_file = remembered.groupBy(utc_date("ingested_at").alias("landing_date"), "source_file").agg(F.count(F.lit(1)).alias("n"))
+    return per_file.groupBy("landing_date").agg(F.sum("n").alias("remembered_rows"), F.count("source_file").alias("source_files"))
