@@ -5,7 +5,6 @@ import json
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 import frames
 from planning import plan_text
