@@ -75,6 +75,23 @@ def test_daily_upserts_equal_full_refresh(spark, scratch):
     assert _rows(spark.read.schema(CURATED_SCHEMA).parquet(last)) == _rows(curate_orders(ev, cust))
 
 
+def test_daily_upserts_store_only_what_a_day_changes(spark, scratch):
+    state = lambda n, day: (f"d-{n}", "c-1", f"2031-05-0{day}T08:00:00Z", "CREATED", 5.0, "f", dt.datetime(2031, 5, day, 9))
+    ev = frames.landed(spark, [state(n, 1) for n in range(20)] + [state(0, day) for day in (2, 3, 4)] + [state(1, 1)[:6] + (dt.datetime(2031, 5, 4, 9),)])
+    last = apply_daily_upserts(spark, ev, None, scratch)
+    per_day = {r.landing_day.day: r["count"] for r in spark.read.parquet(f"{scratch}/days").groupBy("landing_day").count().collect()}
+    assert per_day == {1: 20, 2: 1, 3: 1, 4: 1}
+    assert _rows(spark.read.schema(CURATED_SCHEMA).parquet(last)) == _rows(curate_orders(ev, None))
+
+
+def test_daily_upserts_build_on_a_table_whose_rows_win_ties(spark, scratch):
+    start = [("s-1", "c-1", "Kept Name", "SMB", "2031-05-01T08:00:00Z", "CREATED", 5.0, dt.date(2031, 5, 1))]
+    same = ("s-1", "c-1", "2031-05-01T08:00:00Z", "CREATED", 5.0, "f", dt.datetime(2031, 5, 2, 9))
+    cust = frames.customers(spark, [("c-1", "New Name", "Enterprise")])
+    last = apply_daily_upserts(spark, frames.landed(spark, [same]), cust, scratch, spark.createDataFrame(start, CURATED_SCHEMA))
+    assert _rows(spark.read.schema(CURATED_SCHEMA).parquet(last)) == start
+
+
 def test_daily_upserts_of_an_empty_log_give_an_empty_table(spark, scratch):
     last = apply_daily_upserts(spark, frames.landed(spark, []), None, scratch)
     assert spark.read.schema(CURATED_SCHEMA).parquet(last).count() == 0

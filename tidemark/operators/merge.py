@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.events import PRECEDENCE_FIELDS, event_instant, written_date
 from tidemark.operators.curate import shape_curated
+from tidemark.operators.customers import enrich_with_customers
 from tidemark.operators.events import valid_events_with_instant
 from tidemark.operators.latest import WINNER_COLUMNS, descending, first_per_key
 from tidemark.schemas import CURATED_COLUMNS
@@ -69,6 +70,40 @@ def upsert_orders(
     return kept.unionByName(replaced)
 
 
+def upsert_orders_in_turn(
+    new_events: DataFrame, turn: str, customers: DataFrame | None = None, current: DataFrame | None = None
+) -> DataFrame:
+    """What ``upsert_orders`` inserts or replaces when the events of each ``turn`` are merged one after another.
+
+    Curated rows with their ``turn``: an order has one for each turn whose best
+    event outranks its state after all turns before, and after ``current``.
+    All turns pass in one job, as those of different orders are independent;
+    its work follows the events, not the size of the table times the turns.
+    """
+    state = F.struct(*PRECEDENCE_FIELDS)
+    valid = valid_events_with_instant(new_events).select(*WINNER_COLUMNS, turn)
+    contenders = first_per_key(valid, ("order_id", turn), descending(PRECEDENCE_FIELDS))
+    if current is not None:
+        held = current.withColumn("event_ts", event_instant("event_timestamp"))
+        contenders = contenders.unionByName(held.select(*WINNER_COLUMNS), allowMissingColumns=True)
+    earlier = Window.partitionBy("order_id").orderBy(F.col(turn).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = contenders.withColumn("_state", state).withColumn("_before", F.max("_state").over(earlier))
+    changed = ranked.where(F.col(turn).isNotNull() & (F.col("_before").isNull() | (F.col("_state") > F.col("_before"))))
+    dated = changed.withColumn("order_date", written_date("event_timestamp"))
+    return enrich_with_customers(dated, customers).select(*CURATED_COLUMNS, turn)
+
+
+def merge_stored_rows(stored: DataFrame, merge: str) -> DataFrame:
+    """The curated table from the rows that several merges stored, numbered by column ``merge``.
+
+    The rule of ``upsert_orders``: of an order's rows the one that outranks
+    the others counts, and of rows that tie the one stored first.
+    """
+    dated = stored.withColumn("event_ts", event_instant("event_timestamp"))
+    order = [*descending(PRECEDENCE_FIELDS), F.col(merge), *descending(_CARRIED[1:])]
+    return first_per_key(dated, "order_id", order).select(*CURATED_COLUMNS)
+
+
 def partitions_touched_by_upsert(current: DataFrame, merged: DataFrame) -> DataFrame:
     """Rows leaving and entering each date partition between two table versions.
 

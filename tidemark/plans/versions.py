@@ -1,8 +1,9 @@
 """Stored versions of the curated table, one per landing day, and their expiry.
 
-The versions are partitions of a catalog table that owns its files, so dropping a partition
-deletes that version and nothing else.  A version is published at the midnight that ends its day
-and in force until the next one.
+A version is published at the midnight that ends its day and in force until the next one.  The
+versions lie in one catalog table that owns its files.  A day stores the orders that its merge changes,
+and its version is these rows merged into those of earlier days, so versions share all other orders.
+Expiry first stores the oldest version that stays as a whole, and then drops the partitions before it.
 """
 
 from __future__ import annotations
@@ -10,18 +11,18 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.customers import customer_dimension_current
-from tidemark.operators.merge import upsert_orders
+from tidemark.operators.merge import merge_stored_rows, upsert_orders_in_turn
 from tidemark.plans import inputs
-from tidemark.plans.merges import LANDING_DAY, landing_days, stage_by_landing_day
+from tidemark.plans.merges import LANDING_DAY, by_landing_day, landing_days
 from tidemark.schemas import CURATED_COLUMNS, CURATED_SCHEMA
 from tidemark.session import configure, fresh_location
 
 RETENTION_DAYS = 30
 VERSION = "landing_date"
+WHOLE = "whole"
 
 
 class DailyVersions:
@@ -33,27 +34,25 @@ class DailyVersions:
         self.days: list[dt.date] = []
         self.expired: set[dt.date] = set()
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in CURATED_SCHEMA.fields)
-        spark.sql(f"CREATE TABLE {self.table} ({columns}, {VERSION} date) USING parquet PARTITIONED BY ({VERSION})")
+        spark.sql(f"CREATE TABLE {self.table} ({columns}, {VERSION} date, {WHOLE} boolean) USING parquet PARTITIONED BY ({VERSION}, {WHOLE})")
 
     def store(self, events: DataFrame, customers: DataFrame | None) -> None:
-        """Merge each landing day's events into the version before it, and store the result."""
-        staged = stage_by_landing_day(events, f"{self.root}/events")
-        if customers is not None:
-            customer_dimension_current(customers).write.parquet(f"{self.root}/customers")
-            customers = self.spark.read.parquet(f"{self.root}/customers")
-        for day in landing_days(staged):
-            before = self.read(self.days[-1]) if self.days else self.spark.createDataFrame([], CURATED_SCHEMA)
-            merged = upsert_orders(before, staged.where(F.col(LANDING_DAY) == F.lit(day)), customers, customers_reduced=True)
-            merged.select(*CURATED_COLUMNS, F.lit(day).alias(VERSION)).coalesce(8).write.insertInto(self.table)
-            self.days.append(day)
+        """Merge each landing day's events into the version before it, and store what each merge changes."""
+        merged = upsert_orders_in_turn(by_landing_day(events), LANDING_DAY, customers).hint("rebalance", LANDING_DAY)
+        merged.withColumn(WHOLE, F.lit(False)).write.insertInto(self.table)
+        self.days = landing_days(events)
 
     def read(self, day: dt.date) -> DataFrame:
         """The version of one landing day, as stored; no rows once it has expired."""
-        return self.spark.table(self.table).where(F.col(VERSION) == F.lit(day)).select(*CURATED_COLUMNS)
+        return merge_stored_rows(self.spark.table(self.table).where(F.col(VERSION) <= F.lit(day)), VERSION)
 
     def sizes(self) -> DataFrame:
-        """Rows of every version that is still stored."""
-        return self.spark.table(self.table).groupBy(VERSION).agg(F.count(F.lit(1)).alias("curated_rows"))
+        """Rows of every version that is still stored: the orders stored by its day."""
+        kept = self.spark.createDataFrame([(day,) for day in self.days if day not in self.expired], f"{VERSION} date")
+        begun = self.spark.table(self.table).groupBy("order_id").agg(F.min(VERSION).alias(VERSION))
+        new = kept.join(begun.groupBy(VERSION).agg(F.count(F.lit(1)).alias("new")), VERSION, "left")
+        so_far = F.sum("new").over(Window.orderBy(VERSION))  # over one row per day
+        return new.select(VERSION, F.coalesce(so_far, F.lit(0).cast("long")).alias("curated_rows"))
 
     def expire(self, retention_days: int = RETENTION_DAYS) -> list[dt.date]:
         """Delete each version that was not in force at any moment of the last ``retention_days``.
@@ -64,7 +63,9 @@ class DailyVersions:
         followed = list(zip(self.days, self.days[1:]))
         old = [day for day, next_day in followed if (self.days[-1] - next_day).days >= retention_days and day not in self.expired]
         if old:
-            partitions = ", ".join(f"PARTITION ({VERSION} = DATE'{day}')" for day in old)
+            oldest_kept = self.days[self.days.index(old[-1]) + 1]
+            self.read(oldest_kept).select("*", F.lit(oldest_kept), F.lit(True)).write.insertInto(self.table)
+            partitions = ", ".join(f"PARTITION ({VERSION} = DATE'{day}', {WHOLE} = {whole})" for day in old for whole in ("true", "false"))
             self.spark.sql(f"ALTER TABLE {self.table} DROP IF EXISTS {partitions}")
         self.expired.update(old)
         return old
@@ -79,5 +80,4 @@ def expire_old_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     versions.expire()
     listed = spark.createDataFrame([(day, day in versions.expired) for day in versions.days], f"{VERSION} date, expired boolean")
     sizes = spark.read.schema(f"{VERSION} date, curated_rows long").parquet(f"{root}/sizes")
-    rows = F.coalesce("curated_rows", F.lit(0).cast("long")).alias("curated_rows")  # a day may come before any valid event
-    return listed.join(sizes, VERSION, "left").select(VERSION, rows, "expired")
+    return listed.join(sizes, VERSION).select(VERSION, "curated_rows", "expired")
