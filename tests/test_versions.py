@@ -36,3 +36,14 @@ def test_no_landings_give_no_versions(spark, scratch):
     assert versions.expire() == [] and versions.sizes().count() == 0
     merges.apply_daily_upserts(spark, _landed(spark, []), None, f"{scratch}-daily")
     assert merges.read_version(spark, f"{scratch}-daily", merges.LOAD_TIME).count() == 0
+
+
+def test_versions_share_the_orders_that_a_day_leaves_alone(spark, scratch):
+    days = [dt.date(2031, 1, 1) + dt.timedelta(20 * n) for n in range(6)]
+    versions = DailyVersions(spark, scratch)
+    versions.store(_landed(spark, days), None)
+    assert spark.table(versions.table).count() == len(days)
+    sizes = {r.landing_date: r.curated_rows for r in versions.sizes().collect()}
+    assert sizes == {d: versions.read(d).count() for d in days} == dict(zip(days, (1, 1, 2, 2, 3, 3)))
+    assert versions.expire() == days[:3]
+    assert {r.landing_date: r.curated_rows for r in versions.sizes().collect()} == dict(zip(days[3:], (2, 3, 3)))
