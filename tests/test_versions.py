@@ -47,3 +47,11 @@ def test_versions_share_the_orders_that_a_day_leaves_alone(spark, scratch):
     assert sizes == {d: versions.read(d).count() for d in days} == dict(zip(days, (1, 1, 2, 2, 3, 3)))
     assert versions.expire() == days[:3]
     assert {r.landing_date: r.curated_rows for r in versions.sizes().collect()} == dict(zip(days[3:], (2, 3, 3)))
+
+
+def test_a_version_by_load_time_leaves_out_what_landed_later(spark, scratch):
+    days = [dt.date(2024, 2, 12), dt.date(2024, 2, 14), dt.date(2024, 2, 15), dt.date(2024, 2, 20)]
+    merges.apply_daily_upserts(spark, _landed(spark, days), None, scratch)
+    assert spark.read.parquet(f"{scratch}/days").count() == len(days)
+    version = merges.read_version(spark, scratch, merges.LOAD_TIME)
+    assert [(r.order_id, r.event_timestamp) for r in version.collect()] == [("v-0", "2031-01-01T00:00:01Z")]
