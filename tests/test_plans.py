@@ -50,3 +50,9 @@ def test_upsert_reduces_before_its_shuffle(spark, sf001):
 
     plan = plan_text(merges.partitions_touched_by_upsert(spark, sf001))
     assert plan.count("WindowGroupLimit (") >= 2
+
+
+def test_each_column_is_profiled_by_itself(spark, sf001):
+    plan = plan_text(event_log.raw_event_profile(spark, sf001))
+    assert "Expand" not in plan
+    assert "ReadSchema: struct<event_timestamp:string>" in plan

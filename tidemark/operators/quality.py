@@ -144,23 +144,18 @@ def repeated_event_rows(events: DataFrame, columns) -> DataFrame:
 def raw_event_profile(events: DataFrame) -> DataFrame:
     """Per column: table rows, null count and exact distinct non-null values.
 
-    Computed in one aggregation; the distinct counts use Spark's distinct
-    aggregate rewrite, which expands each row once per column and
-    pre-aggregates before the shuffle.  NaN is one value and timestamps
+    Each column is aggregated by itself, so a task holds the distinct values
+    of one column only, and reads no other.  NaN is one value and timestamps
     compare as instants.
     """
-    cols = events.columns
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count(F.when(F.col(c).isNull(), 1)).alias(f"n{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"d{i}"))
-    wide = events.agg(*aggs)
-    stack_args = ", ".join(f"'{c}', n{i}, d{i}" for i, c in enumerate(cols))
-    return wide.selectExpr(
-        f"stack({len(cols)}, {stack_args}) as (column_name, null_count, distinct_values)", "__rows as rows"
-    ).select(
-        "column_name",
-        F.col("rows").cast("bigint"),
-        F.col("null_count").cast("bigint"),
-        F.col("distinct_values").cast("bigint"),
-    )
+    rows = F.count(F.lit(1))
+    profiles = [
+        events.agg(
+            F.lit(c).alias("column_name"),
+            rows.alias("rows"),
+            (rows - F.count(c)).alias("null_count"),
+            F.count_distinct(c).alias("distinct_values"),
+        )
+        for c in events.columns
+    ]
+    return reduce(DataFrame.unionByName, profiles)
