@@ -7,7 +7,7 @@ import pytest
 
 import frames
 from tidemark.operators.curate import curate_orders
-from tidemark.operators.latest import latest_order_state
+from tidemark.operators.latest import WINNER_COLUMNS, latest_order_state
 from tidemark.operators.revenue import shipped_revenue_by_customer
 from tidemark.schemas import CURATED_SCHEMA
 from tidemark.sources.curated_store import create_curated_table
@@ -48,6 +48,28 @@ def test_revenue_stream_retracts_cancelled_orders(spark, scratch, monkeypatch, c
     assert got == expected == [("c-1", 5.0), ("c-2", 1.5), ("c-3", 3.0)]
 
 
+def _counted(spark, df):
+    """``df``, and a count of the rows that were computed of it."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(row):
+        seen.add(1)
+        return row
+
+    return spark.createDataFrame(df.rdd.map(count), df.schema), seen
+
+
+def test_revenue_state_takes_a_batch_in_one_pass(spark):
+    stored = latest_order_state(frames.events(spark, frames.SAMPLE_EVENTS[:4])).select(*WINNER_COLUMNS)
+    batch, seen = _counted(spark, frames.events(spark, frames.SAMPLE_EVENTS[2:]))
+    touched = I._winners_after(stored, batch, complete=False).collect()
+    assert seen.value == len(frames.SAMPLE_EVENTS[2:])
+    former = {r.order_id: (r.customer_id, r.status, r.total_amount) for r in stored.collect()}
+    newest = {r.order_id: r.event_timestamp for r in latest_order_state(frames.events(spark, frames.SAMPLE_EVENTS)).collect()}
+    assert touched and all(r.event_timestamp == newest[r.order_id] for r in touched)
+    assert all((r.former and tuple(r.former)) == former.get(r.order_id) for r in touched)
+
+
 def test_hourly_windows_and_landing_quality(spark, scratch):
     landing = f"{scratch}/landing"
     rows = frames.SAMPLE_EVENTS

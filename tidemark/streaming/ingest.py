@@ -13,15 +13,15 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType, DoubleType, LongType, StringType, StructField, StructType
 
-from tidemark.functions.events import beyond_cents, cents, total_of
+from tidemark.functions.events import PRECEDENCE_FIELDS, beyond_cents, cents, total_of
 from tidemark.operators.customers import customer_dimension_current
 from tidemark.operators.events import valid_events_with_instant
-from tidemark.operators.latest import WINNER_COLUMNS, winners
+from tidemark.operators.latest import WINNER_COLUMNS, descending, winners
 from tidemark.plans.catalog_merge import merge_into_catalog_table
 from tidemark.schemas import CUSTOMER_SCHEMA
 from tidemark.session import configure
@@ -74,10 +74,12 @@ def ingest_order_stream(
     return _start(events, fold, checkpoint, available_now, name)
 
 
-# Per-order state of the revenue stream: the winning event of each order.
+# Per-order state of the revenue stream: the winning event of each order.  In the
+# rows of orders that the batch touches, ``former`` is the winner before it, if any.
 STATE_DDL = (
     "order_id string, customer_id string, event_timestamp string, status string, "
-    "total_amount double, event_ts timestamp, batch long"
+    "total_amount double, event_ts timestamp, touched boolean, "
+    "former struct<customer_id: string, status: string, total_amount: double>, batch long"
 )
 #: Every so many batches the winners of all orders are written, not only changed ones.
 COMPACT_EVERY = 50
@@ -123,6 +125,25 @@ def _state_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
     return log.where(F.col("batch").between(complete, batch_id - 1)).select(*WINNER_COLUMNS)
 
 
+def _winners_after(state: DataFrame, batch: DataFrame, complete: bool) -> DataFrame:
+    """The winner of each order in ``batch``, with the former one; if ``complete``, those of all other orders too.
+
+    Stored and new events meet in one pass, so neither is read or reduced twice.
+    """
+    new = winners(valid_events_with_instant(batch)).withColumn("_new", F.lit(True))
+    both = state.withColumn("_new", F.lit(False)).unionByName(new)
+    order = Window.partitionBy("order_id")
+    best_first = order.orderBy(*descending(PRECEDENCE_FIELDS), "_new")
+    former = F.when(~F.col("_new"), F.struct("customer_id", "status", "total_amount"))
+    ranked = (
+        both.withColumn("_rank", F.row_number().over(best_first))
+        .withColumn("former", F.first(former, ignorenulls=True).over(best_first.rowsBetween(0, Window.unboundedFollowing)))
+        .withColumn("touched", F.max("_new").over(order))
+    )
+    kept = ranked.where(F.col("_rank") == 1)
+    return (kept if complete else kept.where("touched")).select(*WINNER_COLUMNS, "touched", "former")
+
+
 def stream_shipped_revenue_by_customer(
     spark: SparkSession,
     events: DataFrame,
@@ -134,7 +155,7 @@ def stream_shipped_revenue_by_customer(
     """Keep shipped revenue per customer current as event files land.
 
     Each batch reduces its events to per-order winners and compares them
-    with the stored winners of the same orders only.  An order whose winner
+    with the stored winners of the same orders.  An order whose winner
     changes retracts its old contribution (if it was SHIPPED) and adds the
     new one, so cancelled or re-assigned orders stop counting for their
     former customer.  A batch appends the winners of the orders it touches,
@@ -146,15 +167,11 @@ def stream_shipped_revenue_by_customer(
     revenue_table.initialise()
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        incoming = winners(valid_events_with_instant(batch))
-        keys = incoming.select("order_id")
-        state = _state_before(spark, state_path, batch_id)
-        old = winners(state.join(keys, "order_id", "left_semi"))
         path = f"{state_path}/batch={batch_id}"
-        compact = batch_id % COMPACT_EVERY == 0
-        winners((state if compact else old).unionByName(incoming)).write.mode("overwrite").parquet(path)
-        new = spark.read.schema(STATE_DDL).parquet(path).select(*WINNER_COLUMNS).join(keys, "order_id", "left_semi")
-        deltas = _shipped_contribution(old, -1).unionByName(_shipped_contribution(new, 1))
+        state = _state_before(spark, state_path, batch_id)
+        _winners_after(state, batch, complete=batch_id % COMPACT_EVERY == 0).write.mode("overwrite").parquet(path)
+        changed = spark.read.schema(STATE_DDL).parquet(path).where("touched")
+        deltas = _shipped_contribution(changed.select("former.*"), -1).unionByName(_shipped_contribution(changed, 1))
         revenue = (
             revenue_table.before(batch_id)
             .unionByName(deltas)
