@@ -2,7 +2,7 @@
 
 import pytest
 
-from tidemark.session import checkpoint_root, runs_in_one_process
+from tidemark.session import checkpoint_root, configure, runs_in_one_process
 
 
 def test_masters_that_run_in_one_process():
@@ -31,3 +31,14 @@ def test_missing_checkpoint_folder():
     assert checkpoint_root(alone) == alone.folder == checkpoint_root(alone)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_root(Session("yarn"))
+
+
+def test_many_folders_are_listed_in_few_tasks(spark, scratch):
+    configure(spark)
+    spark.range(100).selectExpr("id", "id as day").coalesce(1).write.partitionBy("day").parquet(scratch)
+    spark.sparkContext.setJobGroup("listing", "list the folders")
+    assert "day" in spark.read.parquet(scratch).columns
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for j in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(j).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= 64
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+from decimal import Decimal
 
 import pytest
 
@@ -59,6 +60,18 @@ def _counted(spark, df):
     return spark.createDataFrame(df.rdd.map(count), df.schema), seen
 
 
+def test_a_batch_is_computed_once(spark, scratch):
+    table = W.hourly_table(spark, f"{scratch}/hourly")
+    table.initialise()
+    hours = [dt.datetime(2031, 1, 1, h) for h in range(3)]
+    for batch_id, (first, amount) in enumerate([(0, 5), (1, 7)]):
+        rows = [(h, h, 1, Decimal(amount), None) for h in hours[first : first + 2]]
+        batch, seen = _counted(spark, spark.createDataFrame(rows, W.HOURLY_SCHEMA))
+        W._merge_updates(table, "window_start")(batch, batch_id)
+        assert seen.value == 2
+    assert sorted((r.window_start, int(r.amount)) for r in table.current().collect()) == list(zip(hours, (5, 7, 7)))
+
+
 def test_revenue_state_takes_a_batch_in_one_pass(spark):
     stored = latest_order_state(frames.events(spark, frames.SAMPLE_EVENTS[:4])).select(*WINNER_COLUMNS)
     batch, seen = _counted(spark, frames.events(spark, frames.SAMPLE_EVENTS[2:]))
