@@ -130,6 +130,16 @@ def test_state_is_read_from_the_checkpoint_and_the_stream_resumes(spark, scratch
     assert _rows(W.state_by_landing_day(spark, f"{scratch}/c")) == [(dt.date(2024, 1, 1), 8, 2), (dt.date(2024, 1, 2), 4, 1)]
 
 
+def test_a_batch_stores_only_its_changes_of_the_state(spark, scratch):
+    frames.landed(spark, [r + ("f-1", dt.datetime(2024, 1, 1, 1)) for r in frames.SAMPLE_EVENTS[:4]]).write.parquet(f"{scratch}/landing/a")
+    events = landed_event_stream(spark, f"{scratch}/landing/*")
+    W.stream_dedupe_replayed_events(spark, events, f"{scratch}/out", f"{scratch}/c").awaitTermination()
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{scratch}/c/state").select("path").collect()
+    kinds = {r.path.rsplit(".", 1)[-1] for r in files}
+    assert "changelog" in kinds and "zip" not in kinds
+    assert W.state_by_landing_day(spark, f"{scratch}/c").first().remembered_rows == 4
+
+
 def test_retried_batch_rewrites_its_own_version(spark, scratch):
     table = VersionedTable(spark, scratch, CURATED_SCHEMA)
     table.initialise()
