@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-
+from planning import plan_text
 from tidemark.plans import merges
 from tidemark.plans.versions import DailyVersions
 from tidemark.schemas import LANDED_EVENT_SCHEMA
@@ -55,3 +55,11 @@ def test_a_version_by_load_time_leaves_out_what_landed_later(spark, scratch):
     assert spark.read.parquet(f"{scratch}/days").count() == len(days)
     version = merges.read_version(spark, scratch, merges.LOAD_TIME)
     assert [(r.order_id, r.event_timestamp) for r in version.collect()] == [("v-0", "2031-01-01T00:00:01Z")]
+
+
+def test_a_stored_version_is_read_without_comparing_its_rows(spark, scratch):
+    days = [dt.date(2024, 2, 12), dt.date(2024, 2, 14), dt.date(2024, 2, 15)]
+    versions = DailyVersions(spark, scratch)
+    versions.store(_landed(spark, days), None)
+    version = versions.read(days[1])
+    assert "Exchange" not in plan_text(version) and version.count() == 1

@@ -14,10 +14,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.events import PRECEDENCE_FIELDS, event_instant, written_date
+from tidemark.functions.events import PRECEDENCE_FIELDS, amount_in_range, date_of_valid, event_instant, written_date
 from tidemark.operators.curate import shape_curated
 from tidemark.operators.customers import enrich_with_customers
-from tidemark.operators.events import valid_events_with_instant
+from tidemark.operators.events import parse_event_time, valid_events_with_instant
 from tidemark.operators.latest import WINNER_COLUMNS, descending, first_per_key
 from tidemark.schemas import CURATED_COLUMNS
 
@@ -70,6 +70,10 @@ def upsert_orders(
     return kept.unionByName(replaced)
 
 
+#: In stored rows: the turn whose merge replaces the row, or null.
+REPLACED = "replaced"
+
+
 def upsert_orders_in_turn(
     new_events: DataFrame, turn: str, customers: DataFrame | None = None, current: DataFrame | None = None
 ) -> DataFrame:
@@ -77,31 +81,41 @@ def upsert_orders_in_turn(
 
     Curated rows with their ``turn``: an order has one for each turn whose best
     event outranks its state after all turns before, and after ``current``.
-    All turns pass in one job, as those of different orders are independent;
-    its work follows the events, not the size of the table times the turns.
+    ``replaced`` is the next such turn, so the table after any turn is a plain
+    filter (see ``table_after``).  All turns pass in one job, as those of
+    different orders are independent: the events are shuffled once by order,
+    and sorted by a hash of it, as keys that begin alike are slow to compare.
     """
-    state = F.struct(*PRECEDENCE_FIELDS)
-    valid = valid_events_with_instant(new_events).select(*WINNER_COLUMNS, turn)
-    contenders = first_per_key(valid, ("order_id", turn), descending(PRECEDENCE_FIELDS))
+    # An unreadable instant ranks below all others; it is dropped after the sort, so each string is parsed once.
+    contenders = parse_event_time(new_events.where(F.col("order_id").isNotNull() & amount_in_range())).select(*WINNER_COLUMNS, turn)
     if current is not None:
         held = current.withColumn("event_ts", event_instant("event_timestamp"))
         contenders = contenders.unionByName(held.select(*WINNER_COLUMNS), allowMissingColumns=True)
-    earlier = Window.partitionBy("order_id").orderBy(F.col(turn).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = contenders.withColumn("_state", state).withColumn("_before", F.max("_state").over(earlier))
-    changed = ranked.where(F.col(turn).isNotNull() & (F.col("_before").isNull() | (F.col("_state") > F.col("_before"))))
-    dated = changed.withColumn("order_date", written_date("event_timestamp"))
-    return enrich_with_customers(dated, customers).select(*CURATED_COLUMNS, turn)
+    order = Window.partitionBy("_hash", "order_id")
+    in_turn = order.orderBy(F.col(turn).asc_nulls_first(), *descending(PRECEDENCE_FIELDS))
+    dealt = contenders.repartition("order_id").withColumn("_hash", F.xxhash64("order_id"))
+    ranked = dealt.withColumn("_state", F.struct(*PRECEDENCE_FIELDS)).withColumn(
+        "_before", F.max("_state").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
+    )
+    outranks = F.col("_before").isNull() | (F.col("_state") > F.col("_before"))
+    changed = ranked.where(F.col(turn).isNotNull() & F.col("event_ts").isNotNull() & outranks)
+    followed = changed.withColumn(REPLACED, F.lead(turn).over(order.orderBy(F.col(turn).asc_nulls_first())))
+    dated = followed.withColumn("order_date", date_of_valid("event_timestamp"))
+    return enrich_with_customers(dated, customers).select(*CURATED_COLUMNS, REPLACED, turn)
 
 
-def merge_stored_rows(stored: DataFrame, merge: str) -> DataFrame:
-    """The curated table from the rows that several merges stored, numbered by column ``merge``.
+def until_replaced(current: DataFrame, merged: DataFrame, turn: str) -> DataFrame:
+    """The best row of each order in ``current``, with the first ``turn`` of ``merged`` that replaces it."""
+    dated = current.withColumn("event_ts", event_instant("event_timestamp"))
+    best = first_per_key(dated, "order_id", descending(PRECEDENCE_FIELDS + _CARRIED[1:]))
+    first = merged.groupBy("order_id").agg(F.min(turn).alias(REPLACED))
+    return best.join(first, "order_id", "left").select(*CURATED_COLUMNS, REPLACED)
 
-    The rule of ``upsert_orders``: of an order's rows the one that outranks
-    the others counts, and of rows that tie the one stored first.
-    """
-    dated = stored.withColumn("event_ts", event_instant("event_timestamp"))
-    order = [*descending(PRECEDENCE_FIELDS), F.col(merge), *descending(_CARRIED[1:])]
-    return first_per_key(dated, "order_id", order).select(*CURATED_COLUMNS)
+
+def table_after(stored: DataFrame, turn: str, last) -> DataFrame:
+    """The curated table after turn ``last``, from the rows that ``upsert_orders_in_turn`` gave."""
+    in_force = F.col(REPLACED).isNull() | (F.col(REPLACED) > F.lit(last))
+    return stored.where((F.col(turn) <= F.lit(last)) & in_force)
 
 
 def partitions_touched_by_upsert(current: DataFrame, merged: DataFrame) -> DataFrame:
