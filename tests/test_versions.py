@@ -63,3 +63,10 @@ def test_a_stored_version_is_read_without_comparing_its_rows(spark, scratch):
     versions.store(_landed(spark, days), None)
     version = versions.read(days[1])
     assert "Exchange" not in plan_text(version) and version.count() == 1
+
+
+def test_a_version_by_load_time_is_read_without_comparing_its_rows(spark, scratch):
+    days = [dt.date(2024, 2, 12), dt.date(2024, 2, 14), dt.date(2024, 2, 20)]
+    merges.apply_daily_upserts(spark, _landed(spark, days), None, scratch)
+    version = merges.read_version(spark, scratch, merges.LOAD_TIME)
+    assert "Exchange" not in plan_text(version) and version.count() == 1
