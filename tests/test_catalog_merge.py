@@ -7,7 +7,7 @@ import pytest
 import frames
 from planning import plan_text
 from tidemark.operators.curate import curate_orders
-from tidemark.operators.merge import upsert_orders
+from tidemark.operators.merge import merge_curated, upsert_orders
 from tidemark.plans import catalog_merge
 from tidemark.plans.catalog_merge import merge_into_catalog_table, registered_dates
 from tidemark.sources import curated_store as store
@@ -127,3 +127,14 @@ def test_index_keeps_the_former_date_until_a_merge_is_done(spark, scratch, monke
     assert {r.order_date.day for r in dates.of(moved).collect()} == {8, 9}
     merge_into_catalog_table(spark, table, moved, None, f"{scratch}/v2", order_dates=dates)
     assert _rows(spark.table(table)) == _rows(upsert_orders(base, moved, None))
+
+
+def test_a_merge_passes_all_rows_once_and_keeps_other_orders_as_stored(spark):
+    stored = curate_orders(frames.events(spark, frames.SAMPLE_EVENTS[:8]), None)
+    twice = stored.where("order_id = 'w-71'")
+    new = frames.events(spark, [frames.SAMPLE_EVENTS[8], ("w-72", "shop-oak", "2031-07-04T09:00:00Z", "CANCELLED", 310.4)])
+    merged = merge_curated(stored.union(twice), curate_orders(new, None))
+    assert _rows(merged) == _rows(upsert_orders(stored, new).union(twice))
+    rows = lambda: spark.range(3).selectExpr(*[f"cast(null as {f.dataType.simpleString()}) {f.name}" for f in stored.schema])
+    plan = plan_text(merge_curated(rows(), rows()))
+    assert "Join" not in plan

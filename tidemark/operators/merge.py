@@ -70,6 +70,23 @@ def upsert_orders(
     return kept.unionByName(replaced)
 
 
+def merge_curated(current: DataFrame, fresh: DataFrame) -> DataFrame:
+    """``current`` after a merge of ``fresh``, which holds the best new event of each order as a curated row.
+
+    The rule is that of ``upsert_orders``, but orders without a row in ``fresh``
+    keep theirs as stored.  All rows pass once: no join has to part the orders
+    first.  They are sorted by a hash of the order, as keys that begin alike are
+    slow to compare.
+    """
+    held = current.select(*CURATED_COLUMNS, F.lit(1).alias("held"))
+    both = held.unionByName(fresh.select(*CURATED_COLUMNS, F.lit(0).alias("held"))).repartition("order_id")
+    dealt = both.withColumns({"_hash": F.xxhash64("order_id"), "event_ts": event_instant("event_timestamp")})
+    best_first = Window.partitionBy("_hash", "order_id").orderBy(*descending(PRECEDENCE_FIELDS + _CARRIED))
+    whole = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = dealt.withColumns({"_rank": F.row_number().over(best_first), "_untouched": F.min("held").over(whole) == 1})
+    return ranked.where((F.col("_rank") == 1) | F.col("_untouched")).select(*CURATED_COLUMNS)
+
+
 #: In stored rows: the turn whose merge replaces the row, or null.
 REPLACED = "replaced"
 

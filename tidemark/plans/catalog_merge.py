@@ -32,9 +32,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.events import written_date
+from tidemark.operators.curate import shape_curated
 from tidemark.operators.latest import latest_order_state
-from tidemark.operators.merge import upsert_orders
-from tidemark.schemas import CURATED_COLUMNS, EVENT_FIELDS, EVENT_SCHEMA
+from tidemark.operators.merge import merge_curated, upsert_orders
+from tidemark.schemas import CURATED_COLUMNS, CURATED_SCHEMA, EVENT_SCHEMA
 from tidemark.plans import inputs
 from tidemark.session import configure, fresh_location
 from tidemark.sources.curated_store import PARTITION_COLUMN, read_curated, register_curated_table, write_curated
@@ -99,8 +100,8 @@ def merge_into_catalog_table(
 ) -> list[dt.date]:
     """Upsert ``new_events`` into catalog ``table``, rewriting only touched dates.
 
-    The events are reduced to one winner per order once, and stored next to
-    ``version_path``; all later steps read those.  Orders without new valid
+    The events are reduced to one winner per order once, and stored as curated
+    rows next to ``version_path``; all later steps read those.  Orders without new valid
     events keep their rows as stored; a table written by this library already
     holds one row per order.  ``version_path`` must be a new folder for every
     attempt, as the table may already point into that of a stopped one.
@@ -110,8 +111,8 @@ def merge_into_catalog_table(
     """
     configure(spark)
     events_path = f"{version_path.rstrip('/')}-events"
-    latest_order_state(new_events).select(*EVENT_FIELDS).write.parquet(events_path)
-    fresh = spark.read.schema(EVENT_SCHEMA).parquet(events_path)
+    shape_curated(latest_order_state(new_events), customers, customers_reduced).write.parquet(events_path)
+    fresh = spark.read.schema(CURATED_SCHEMA).parquet(events_path)
     current = spark.table(table).select(*CURATED_COLUMNS)
     keys = fresh.select("order_id")
     touched = touched_dates(current if order_dates is None else order_dates.of(keys), fresh)
@@ -120,10 +121,9 @@ def merge_into_catalog_table(
     if not touched:
         return []
 
-    # Only the touched partitions are read again.
+    # Only the touched partitions are read again, once.
     affected = current.where(F.col(PARTITION_COLUMN).isin(touched))
-    merged = upsert_orders(affected.join(keys, "order_id", "left_semi"), fresh, customers, customers_reduced)
-    write_curated(affected.join(keys, "order_id", "left_anti").unionByName(merged), version_path)
+    write_curated(merge_curated(affected, fresh), version_path)
 
     merge = None if order_dates is None else order_dates.add(read_curated(spark, version_path).join(keys, "order_id", "left_semi"))
     repoint_dates(spark, table, version_path, touched)
