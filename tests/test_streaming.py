@@ -5,6 +5,7 @@ import json
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 import frames
 from tidemark.operators.curate import curate_orders
@@ -140,6 +141,14 @@ def test_a_batch_stores_only_its_changes_of_the_state(spark, scratch):
     assert W.state_by_landing_day(spark, f"{scratch}/c").first().remembered_rows == 4
 
 
+def test_state_is_rebuilt_without_looking_up_its_rows(spark, monkeypatch):
+    key, seen = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", []
+    state = spark.createDataFrame([(("f-1", dt.datetime(2024, 1, 1, 1)),)], "key struct<source_file: string, ingested_at: timestamp>")
+    monkeypatch.setattr(DataFrameReader, "load", lambda *_: seen.append(spark.conf.get(key)) or state)
+    assert _rows(W.state_by_landing_day(spark, "unread")) == [(dt.date(2024, 1, 1), 1, 1)]
+    assert seen == ["false"] and spark.conf.get(key, None) != "false"
+
+
 def test_retried_batch_rewrites_its_own_version(spark, scratch):
     table = VersionedTable(spark, scratch, CURATED_SCHEMA)
     table.initialise()
